@@ -6,12 +6,15 @@ states the result independently of the Spark plan: windows are enumerated per ro
 """
 
 # Valid behaviour rows: five or more comma fields, signed base-10 integers with white space
-# around them allowed, category within 32 bits; ts from epoch seconds.
-BEHAVIOR_ROWS_CTE = r"""
+# around them allowed, category within 32 bits; ts from epoch seconds. ``source`` yields a
+# ``line`` column and any ``extra`` columns to carry along.
+def behavior_rows_cte(source: str = "SELECT line FROM behavior_lines", extra: str = "") -> str:
+    carry = f"{extra}, " if extra else ""
+    return rf"""
 behavior_fields AS (
-  SELECT string_split(line, ',') AS f FROM behavior_lines
+  SELECT {carry}string_split(line, ',') AS f FROM ({source})
 ), behavior_parsed AS (
-  SELECT len(f) AS nf,
+  SELECT {carry}len(f) AS nf,
          TRY_CAST(regexp_extract(f[1], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS user_id,
          TRY_CAST(regexp_extract(f[2], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS item_id,
          TRY_CAST(regexp_extract(f[3], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS category_id,
@@ -19,7 +22,7 @@ behavior_fields AS (
          TRY_CAST(regexp_extract(f[5], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS epoch_s
   FROM behavior_fields
 ), behavior_rows AS (
-  SELECT user_id, item_id, category_id, behavior, epoch_s,
+  SELECT {carry}user_id, item_id, category_id, behavior, epoch_s,
          make_timestamp(epoch_s * 1000000) AS ts
   FROM behavior_parsed
   WHERE nf >= 5 AND user_id IS NOT NULL AND item_id IS NOT NULL
@@ -27,6 +30,9 @@ behavior_fields AS (
 )"""
 
 
+BEHAVIOR_ROWS_CTE = behavior_rows_cte()
+
+
 def _window_rows(where: str, size_s: int, slide_s: int, keys: str) -> str:
     k = size_s // slide_s
     return f"""
