@@ -1,0 +1,251 @@
+"""Event patterns on streams: login bursts, fail sequences and order outcomes.
+
+Each detector is one keyed stateful operator (``applyInPandasWithState`` with event-time
+timeouts). The predicates are evaluated in the JVM first; only the columns a detector
+needs cross to Python, in Arrow batches. Per key the state holds just the rows that can
+still matter:
+
+* bursts keep the failures within one gap of the watermark plus the unsettled ones;
+* sequences keep the events from the oldest failure not yet settled onwards;
+* order outcomes keep the open creates and the pays not yet settled.
+
+Rows wait until the watermark (the largest event time seen minus 1 ms) passes them and
+are then matched in ``(time, seq)`` order, so a result never changes once emitted. A
+row that arrives behind the watermark is dropped by Spark before the operator sees it.
+One timeout per key, at the earliest pending moment, wakes the key when nothing arrives.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+NO_WATERMARK = -(2 ** 62)
+
+
+def _collect(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = [p for p in pdfs if len(p)]
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
+def _set_timeout(state: GroupState, at_ms: int | None, wm: int) -> None:
+    if at_ms is not None:
+        state.setTimeoutTimestamp(int(max(at_ms, wm + 1)))
+
+
+def _watermarked(events: DataFrame, time_ms: Column, end_ms: int | None) -> DataFrame:
+    out = events.withColumn("_ts", F.timestamp_millis(time_ms)).withWatermark("_ts", "1 millisecond")
+    if end_ms is not None:
+        out = out.where(F.when(time_ms < F.lit(end_ms), F.col("_ts")).isNotNull())
+    return out
+
+
+# Login bursts --------------------------------------------------------------------------
+
+BURST_OUT = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("ip", T.StringType()),
+    T.StructField("event_type", T.StringType()), T.StructField("event_time", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+BURST_STATE = T.StructType([
+    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("ips", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("flush", T.ArrayType(T.LongType())), T.StructField("done_wm", T.LongType()),
+])
+
+
+def _burst_fn(gap: int):
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            times, seqs, ips, types, flush, done_wm = state.get
+            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "ip": list(ips),
+                                "event_type": list(types), "flush": [np.nan if f is None else f for f in flush]})
+        else:
+            buf, done_wm = pd.DataFrame(columns=["event_time", "seq", "ip", "event_type", "flush"]), NO_WATERMARK
+        new = None if state.hasTimedOut else _collect(pdfs)
+        if new is not None:
+            new = new[["event_time", "seq", "ip", "event_type"]].assign(flush=np.nan)
+            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
+        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
+        t = buf["event_time"].to_numpy(dtype=np.int64)
+        lo = np.searchsorted(t, t - gap, side="left")
+        provisional = t[lo] + gap
+        known = buf["flush"].to_numpy(dtype=float)
+        final = t <= wm
+        flush = np.where(np.isnan(known), provisional, known).astype(np.int64)
+        buf["flush"] = np.where(final, flush, np.nan)
+        due = final & (flush > done_wm) & (flush <= wm)
+        out = []
+        if due.any():
+            d = buf[due].assign(_f=flush[due])
+            sizes = d.groupby("_f")["event_time"].transform("size")
+            firsts = d[(sizes >= 2) & ~d.duplicated("_f", keep="first")]
+            if len(firsts):
+                out.append(pd.DataFrame({"user_id": key[0], "ip": firsts["ip"], "event_type": firsts["event_type"],
+                                         "event_time": firsts["event_time"], "seq": firsts["seq"]}))
+        keep = ~(final & (flush <= wm) & (t <= wm - gap))
+        buf = buf[keep]
+        pending = flush[keep][flush[keep] > wm]
+        if len(buf):
+            fl = buf["flush"].to_numpy(dtype=float)
+            state.update((buf["event_time"].astype("int64").tolist(), buf["seq"].astype("int64").tolist(),
+                          buf["ip"].tolist(), buf["event_type"].tolist(),
+                          [None if np.isnan(f) else int(f) for f in fl], int(max(wm, done_wm))))
+            _set_timeout(state, int(pending.min()) if len(pending) else None, wm)
+        else:
+            state.remove()
+        for o in out:
+            yield o
+    return step
+
+
+def stream_login_bursts(events: DataFrame, gap_ms: int = 2000, end_ms: int | None = None) -> DataFrame:
+    """Burst alerts on a stream of login events, each emitted once at its flush time."""
+    src = _watermarked(events, F.col("event_time"), end_ms)
+    fails = src.where(F.when(F.col("event_type") == "fail", F.col("_ts")).isNotNull())
+    return (fails.select("user_id", "ip", "event_type", "event_time", "seq", "_ts")
+            .groupBy("user_id")
+            .applyInPandasWithState(_burst_fn(gap_ms), BURST_OUT, BURST_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+# Fail, fail, fail sequences --------------------------------------------------------------
+
+SEQUENCE_OUT = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_ip", T.StringType()),
+    T.StructField("second_ip", T.StringType()), T.StructField("event_type", T.StringType()),
+    T.StructField("first_time", T.LongType()), T.StructField("first_seq", T.LongType()),
+])
+SEQUENCE_STATE = T.StructType([
+    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("ips", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("done_wm", T.LongType()),
+])
+
+
+def _sequence_fn(within: int):
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        cols = ["event_time", "seq", "ip", "event_type"]
+        if state.exists:
+            times, seqs, ips, types, done_wm = state.get
+            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "ip": list(ips),
+                                "event_type": list(types)})
+        else:
+            buf, done_wm = pd.DataFrame(columns=cols), NO_WATERMARK
+        new = None if state.hasTimedOut else _collect(pdfs)
+        if new is not None:
+            buf = pd.concat([buf, new[cols]], ignore_index=True) if len(buf) else new[cols]
+        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
+        t = buf["event_time"].to_numpy(dtype=np.int64)
+        fail = (buf["event_type"] == "fail").to_numpy()
+        n = len(buf)
+        fail_idx = np.flatnonzero(fail)
+        settle_at = t + within - 1
+        due = fail & (settle_at > done_wm) & (settle_at <= wm)
+        out_rows = []
+        for i in np.flatnonzero(due):
+            b = i + 1
+            if b >= n or not fail[b]:
+                continue
+            k = np.searchsorted(fail_idx, b, side="right")
+            if k >= len(fail_idx):
+                continue
+            c = fail_idx[k]
+            if t[c] - t[i] < within:
+                out_rows.append((key[0], buf.at[i, "ip"], buf.at[b, "ip"], buf.at[b, "event_type"],
+                                 int(t[i]), int(buf.at[i, "seq"])))
+        unsettled = fail & (settle_at > wm)
+        cutoff = t[unsettled].min() if unsettled.any() else wm + 1
+        buf = buf[t >= cutoff]
+        if len(buf):
+            state.update((buf["event_time"].astype("int64").tolist(), buf["seq"].astype("int64").tolist(),
+                          buf["ip"].tolist(), buf["event_type"].tolist(), int(max(wm, done_wm))))
+            pending = settle_at[unsettled]
+            _set_timeout(state, int(pending.min()) if len(pending) else None, wm)
+        else:
+            state.remove()
+        if out_rows:
+            yield pd.DataFrame(out_rows, columns=[f.name for f in SEQUENCE_OUT.fields])
+    return step
+
+
+def stream_login_sequences(events: DataFrame, within_ms: int = 2000, end_ms: int | None = None) -> DataFrame:
+    """Fail, fail, fail matches on a stream of login events, each emitted once."""
+    src = _watermarked(events, F.col("event_time"), end_ms)
+    return (src.select("user_id", "ip", "event_type", "event_time", "seq", "_ts")
+            .groupBy("user_id")
+            .applyInPandasWithState(_sequence_fn(within_ms), SEQUENCE_OUT, SEQUENCE_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+# Order outcomes ---------------------------------------------------------------------------
+
+OUTCOME_OUT = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("create_time", T.LongType()), T.StructField("deadline", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+OUTCOME_STATE = T.StructType([
+    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("is_pay", T.ArrayType(T.BooleanType())),
+])
+
+
+def _outcome_fn(bound_s: int):
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            times, seqs, is_pay = state.get
+            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "is_pay": list(is_pay)})
+        else:
+            buf = pd.DataFrame(columns=["event_time", "seq", "is_pay"])
+        new = None if state.hasTimedOut else _collect(pdfs)
+        if new is not None:
+            new = pd.DataFrame({"event_time": new["event_time"], "seq": new["seq"],
+                                "is_pay": new["event_type"] == "pay"})
+            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
+        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
+        out, open_creates, kept = [], [], []
+        for t, s, pay in zip(buf["event_time"].astype("int64"), buf["seq"].astype("int64"), buf["is_pay"]):
+            if not pay:
+                open_creates.append((t, s))
+            elif t * 1000 <= wm:
+                for ct, cs in open_creates:
+                    out.append((key[0], "success" if t - ct < bound_s else "timeout", ct, ct + bound_s, cs))
+                open_creates = []
+            else:
+                kept.append((t, s, True))
+        for ct, cs in open_creates:
+            if (ct + bound_s) * 1000 <= wm:
+                out.append((key[0], "timeout", ct, ct + bound_s, cs))
+            else:
+                kept.append((ct, cs, False))
+        if kept:
+            kept.sort()
+            state.update(([k[0] for k in kept], [k[1] for k in kept], [k[2] for k in kept]))
+            wake = min((k[0] if k[2] else k[0] + bound_s) * 1000 - 1 for k in kept)
+            _set_timeout(state, wake, wm)
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in OUTCOME_OUT.fields])
+    return step
+
+
+def stream_order_outcomes(events: DataFrame, bound_s: int = 900, end_s: int | None = None) -> DataFrame:
+    """Order outcomes on a stream: success when the pay settles, timeout at the deadline."""
+    end_ms = end_s * 1000 if end_s is not None else None
+    src = _watermarked(events, F.col("event_time") * 1000, end_ms)
+    relevant = src.where(F.when(F.col("event_type").isin("create", "pay"), F.col("_ts")).isNotNull())
+    return (relevant.select("order_id", "event_type", "event_time", "seq", "_ts")
+            .groupBy("order_id")
+            .applyInPandasWithState(_outcome_fn(bound_s), OUTCOME_OUT, OUTCOME_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
