@@ -92,22 +92,24 @@ def ranked_window_stream(run: BoundedRun, rows: DataFrame, key: str, where, n: i
 
 
 def hot_items_stream(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "1 hour",
-                     slide: str = "5 minutes", restart: bool = False) -> DataFrame:
+                     slide: str = "5 minutes", restart: bool = False,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Hot items over behaviour lines arriving as a stream; ascending event time assumed."""
     run = BoundedRun(spark, work_dir(spark, "hot-items-stream"))
     schema = SCHEMAS["behavior_lines"]
-    lines = run.with_control(table_stream(spark, tables_dir, "behavior_lines"), schema)
+    lines = run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
     rows = behavior_events(lines, on_error="drop")
     return ranked_window_stream(run, rows, "item_id", F.col("behavior") == "pv", n, size, slide,
                                 "0 seconds", (BEHAVIOR_END_LINE,), schema, restart)
 
 
 def hot_urls_stream(spark: SparkSession, tables_dir: str, n: int = 5, size: str = "1 minute",
-                    slide: str = "5 seconds", disorder: str = "10 seconds", restart: bool = False) -> DataFrame:
+                    slide: str = "5 seconds", disorder: str = "10 seconds", restart: bool = False,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Hot URLs over access-log lines arriving as a stream, allowing ``disorder``."""
     run = BoundedRun(spark, work_dir(spark, "hot-urls-stream"))
     schema = SCHEMAS["access_log_lines"]
-    lines = run.with_control(table_stream(spark, tables_dir, "access_log_lines"), schema)
+    lines = run.with_control(table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger), schema)
     rows = access_log_events(lines, on_error="drop")
     return ranked_window_stream(run, rows, "url", F.col("method") == "GET", n, size, slide,
                                 disorder, (ACCESS_LOG_END_LINE,), schema, restart)
@@ -186,28 +188,30 @@ def _pattern_stream(run: BoundedRun, source: DataFrame, detect, out_schema: T.St
     return {name: read_batches(run.spark, folder, out_schema) for name, (folder, _) in routes.items()}
 
 
-def login_bursts_stream(spark: SparkSession, tables_dir: str, gap: str = "2 seconds") -> DataFrame:
+def login_bursts_stream(spark: SparkSession, tables_dir: str, gap: str = "2 seconds",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Login-burst alerts on a stream; each alert is emitted once, at its flush time."""
     run = BoundedRun(spark, work_dir(spark, "login-bursts-stream"))
     gap_ms = duration_ms(gap)
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events"),
+    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events", max_files_per_trigger),
                           lambda s: stream_login_bursts(s, gap_ms, END_OF_INPUT_MS), BURST_OUT,
                           LOGIN_END_ROW, SCHEMAS["login_events"], False)
     return out["all"]
 
 
-def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, within: str = "2 seconds") -> DataFrame:
+def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, within: str = "2 seconds",
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Fail, fail, fail matches on a stream; each match is emitted once."""
     run = BoundedRun(spark, work_dir(spark, "login-sequences-stream"))
     within_ms = duration_ms(within)
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events"),
+    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events", max_files_per_trigger),
                           lambda s: stream_login_sequences(s, within_ms, END_OF_INPUT_MS), SEQUENCE_OUT,
                           LOGIN_END_ROW, SCHEMAS["login_events"], False)
     return out["all"]
 
 
 def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15 minutes",
-                          restart: bool = False) -> DataFrame:
+                          restart: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order outcomes on a stream: successes to the main output, timeouts to a side output."""
     run = BoundedRun(spark, work_dir(spark, "order-outcomes-stream"))
     bound_s = duration_ms(bound) // 1000
@@ -215,7 +219,7 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15
         "success": (run.output("success"), lambda b: b.where(F.col("status") == "success")),
         "timeout": (run.output("timeout"), lambda b: b.where(F.col("status") == "timeout")),
     }
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "order_events"),
+    out = _pattern_stream(run, table_stream(spark, tables_dir, "order_events", max_files_per_trigger),
                           lambda s: stream_order_outcomes(s, bound_s, END_OF_INPUT_S), OUTCOME_OUT,
                           ORDER_END_ROW, SCHEMAS["order_events"], restart, routes)
     return out["success"].unionByName(out["timeout"])
