@@ -5,7 +5,7 @@ Rules:
 
 * Integers are base-10, optionally signed, with white space around them ignored; anything
   else (fractions, letters, inner blanks, out-of-range values) gives null.
-* Behaviour lines split on ``,``: field 1 user, 2 item, 3 category (32-bit), 4 behaviour as
+* Behaviour lines are separated by ``,``: field 1 user, 2 item, 3 category (32-bit), 4 behaviour as
   written, 5 epoch seconds. Five or more fields; later ones are ignored.
 * Access-log lines split on single spaces (two spaces make an empty field): field 0 ip,
   1 user, 3 ``d/M/yyyy:H:m:s`` read as UTC, 5 method, 6 URL. Seven or more fields.
@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 
 # A signed base-10 integer with optional surrounding white space; group 1 is the number.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+# The layout of a behaviour line: four integer fields around the behaviour text, the
+# fifth field ending at a comma or at the end. Matched once per line, from its start only,
+# so long trailing fields are never scanned.
+_INT = r"\s*[+-]?[0-9]+\s*"
+BEHAVIOR_LINE_PATTERN = rf"^{_INT},{_INT},{_INT},[^,]*,{_INT}(?:,|\z)"
+# Seven or more space-separated fields (six spaces), with the time in the fourth.
+ACCESS_LOG_LINE_PATTERN = r"^[^ ]* [^ ]* [^ ]* [0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [^ ]* [^ ]* "
 # Day, month, hour, minute and second take one or two digits, the year four.
 LOG_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 LOG_TIME_FORMAT = "d/M/yyyy:H:m:sZ"
@@ -25,8 +32,6 @@ LOG_TIME_FORMAT = "d/M/yyyy:H:m:sZ"
 MIN_EPOCH_S = -62135596800
 MAX_EPOCH_S = 253402300799
 
-BEHAVIOR_FIELDS = 5
-ACCESS_LOG_FIELDS = 7
 
 
 def strict_integer(c: Column, type_name: str = "bigint") -> Column:
@@ -39,16 +44,25 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
     return F.when(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(seconds))
 
 
+def field(line: Column, sep: str, k: int) -> Column:
+    """Field ``k`` (from 1) of a separated line, cut out of the UTF-8 bytes without
+    splitting the rest of the line (a correct field only when the line has ``k`` or more)."""
+    return F.substring_index(F.substring_index(line, sep, k), sep, -1)
+
+
 def behavior_struct(line: Column) -> Column:
-    """Parse one behaviour line into a struct; ``valid`` tells whether all fields parsed."""
-    parts = F.split(line, ",", BEHAVIOR_FIELDS + 1)
-    user_id = strict_integer(F.get(parts, 0))
-    item_id = strict_integer(F.get(parts, 1))
-    category_id = strict_integer(F.get(parts, 2), "int")
-    behavior = F.get(parts, 3)
-    seconds = strict_integer(F.get(parts, 4))
+    """Parse one behaviour line into a struct; ``valid`` tells whether all fields parsed.
+
+    The layout is checked by one anchored regular expression; the casts then only have
+    to reject numbers out of range (their trimming matches the pattern's white space).
+    """
+    user_id = field(line, ",", 1).try_cast("bigint")
+    item_id = field(line, ",", 2).try_cast("bigint")
+    category_id = field(line, ",", 3).try_cast("int")
+    behavior = field(line, ",", 4)
+    seconds = field(line, ",", 5).try_cast("bigint")
     ts = epoch_seconds_to_ts(seconds)
-    valid = (F.size(parts) >= BEHAVIOR_FIELDS) & user_id.isNotNull() & item_id.isNotNull() \
+    valid = line.rlike(BEHAVIOR_LINE_PATTERN) & user_id.isNotNull() & item_id.isNotNull() \
         & category_id.isNotNull() & ts.isNotNull()
     return F.struct(
         user_id.alias("user_id"), item_id.alias("item_id"), category_id.alias("category_id"),
@@ -63,12 +77,11 @@ def log_time_to_ts(text: Column) -> Column:
 
 def access_log_struct(line: Column) -> Column:
     """Parse one access-log line into a struct; ``valid`` tells whether it parsed."""
-    parts = F.split(line, " ", ACCESS_LOG_FIELDS + 1)
-    ts = log_time_to_ts(F.get(parts, 3))
-    valid = (F.size(parts) >= ACCESS_LOG_FIELDS) & ts.isNotNull()
+    ts = log_time_to_ts(field(line, " ", 4))
+    valid = line.rlike(ACCESS_LOG_LINE_PATTERN) & ts.isNotNull()
     return F.struct(
-        F.get(parts, 0).alias("ip"), F.get(parts, 1).alias("user_id"), ts.alias("ts"),
-        F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"),
+        field(line, " ", 1).alias("ip"), field(line, " ", 2).alias("user_id"), ts.alias("ts"),
+        field(line, " ", 6).alias("method"), field(line, " ", 7).alias("url"),
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
 

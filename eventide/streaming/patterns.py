@@ -29,11 +29,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 NO_WATERMARK = -(2 ** 62)
 
 
-def _collect(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [p for p in pdfs if len(p)]
-    return pd.concat(frames, ignore_index=True) if frames else None
-
-
 def _set_timeout(state: GroupState, at_ms: int | None, wm: int) -> None:
     if at_ms is not None:
         state.setTimeoutTimestamp(int(max(at_ms, wm + 1)))
@@ -60,49 +55,55 @@ BURST_STATE = T.StructType([
 ])
 
 
+def _rows_of(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
+    """The rows of all input batches of one key, as plain tuples."""
+    rows: list[tuple] = []
+    for p in pdfs:
+        if len(p):
+            rows.extend(zip(*(p[c].tolist() for c in cols)))
+    return rows
+
+
 def _burst_fn(gap: int):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
+        # Buffer rows: (event_time, seq, ip, event_type, flush or None while not final).
         if state.exists:
             times, seqs, ips, types, flush, done_wm = state.get
-            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "ip": list(ips),
-                                "event_type": list(types), "flush": [np.nan if f is None else f for f in flush]})
+            buf = list(zip(times, seqs, ips, types, flush))
         else:
-            buf, done_wm = pd.DataFrame(columns=["event_time", "seq", "ip", "event_type", "flush"]), NO_WATERMARK
-        new = None if state.hasTimedOut else _collect(pdfs)
-        if new is not None:
-            new = new[["event_time", "seq", "ip", "event_type"]].assign(flush=np.nan)
-            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
-        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
-        t = buf["event_time"].to_numpy(dtype=np.int64)
+            buf, done_wm = [], NO_WATERMARK
+        if not state.hasTimedOut:
+            buf.extend(r + (None,) for r in _rows_of(pdfs, ["event_time", "seq", "ip", "event_type"]))
+        buf.sort(key=lambda r: (r[0], r[1]))
+        t = np.fromiter((r[0] for r in buf), dtype=np.int64, count=len(buf))
         lo = np.searchsorted(t, t - gap, side="left")
         provisional = t[lo] + gap
-        known = buf["flush"].to_numpy(dtype=float)
-        final = t <= wm
-        flush = np.where(np.isnan(known), provisional, known).astype(np.int64)
-        buf["flush"] = np.where(final, flush, np.nan)
-        due = final & (flush > done_wm) & (flush <= wm)
-        out = []
-        if due.any():
-            d = buf[due].assign(_f=flush[due])
-            sizes = d.groupby("_f")["event_time"].transform("size")
-            firsts = d[(sizes >= 2) & ~d.duplicated("_f", keep="first")]
-            if len(firsts):
-                out.append(pd.DataFrame({"user_id": key[0], "ip": firsts["ip"], "event_type": firsts["event_type"],
-                                         "event_time": firsts["event_time"], "seq": firsts["seq"]}))
-        keep = ~(final & (flush <= wm) & (t <= wm - gap))
-        buf = buf[keep]
-        pending = flush[keep][flush[keep] > wm]
-        if len(buf):
-            fl = buf["flush"].to_numpy(dtype=float)
-            state.update((buf["event_time"].astype("int64").tolist(), buf["seq"].astype("int64").tolist(),
-                          buf["ip"].tolist(), buf["event_type"].tolist(),
-                          [None if np.isnan(f) else int(f) for f in fl], int(max(wm, done_wm))))
-            _set_timeout(state, int(pending.min()) if len(pending) else None, wm)
+        out, kept, pending = [], [], []
+        groups: dict[int, list] = {}
+        for i, r in enumerate(buf):
+            final = r[0] <= wm
+            f = r[4] if r[4] is not None else int(provisional[i])
+            if final and done_wm < f <= wm:
+                groups.setdefault(f, []).append(r)
+            if final and f <= wm and r[0] <= wm - gap:
+                continue
+            kept.append((r[0], r[1], r[2], r[3], f if final else None))
+            if f > wm:
+                pending.append(f)
+        for members in groups.values():
+            if len(members) >= 2:
+                first = members[0]
+                out.append((key[0], first[2], first[3], first[0], first[1]))
+        if kept:
+            cols = list(zip(*kept))
+            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]),
+                          int(max(wm, done_wm))))
+            _set_timeout(state, min(pending) if pending else None, wm)
         else:
             state.remove()
-        for o in out:
-            yield o
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in BURST_OUT.fields])
     return step
 
 
@@ -133,47 +134,49 @@ SEQUENCE_STATE = T.StructType([
 def _sequence_fn(within: int):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
-        cols = ["event_time", "seq", "ip", "event_type"]
+        # Buffer rows: (event_time, seq, ip, event_type).
         if state.exists:
             times, seqs, ips, types, done_wm = state.get
-            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "ip": list(ips),
-                                "event_type": list(types)})
+            buf = list(zip(times, seqs, ips, types))
         else:
-            buf, done_wm = pd.DataFrame(columns=cols), NO_WATERMARK
-        new = None if state.hasTimedOut else _collect(pdfs)
-        if new is not None:
-            buf = pd.concat([buf, new[cols]], ignore_index=True) if len(buf) else new[cols]
-        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
-        t = buf["event_time"].to_numpy(dtype=np.int64)
-        fail = (buf["event_type"] == "fail").to_numpy()
+            buf, done_wm = [], NO_WATERMARK
+        if not state.hasTimedOut:
+            buf.extend(_rows_of(pdfs, ["event_time", "seq", "ip", "event_type"]))
+        buf.sort(key=lambda r: (r[0], r[1]))
         n = len(buf)
-        fail_idx = np.flatnonzero(fail)
-        settle_at = t + within - 1
-        due = fail & (settle_at > done_wm) & (settle_at <= wm)
-        out_rows = []
-        for i in np.flatnonzero(due):
-            b = i + 1
-            if b >= n or not fail[b]:
+        fail = [r[3] == "fail" for r in buf]
+        next_fail = [None] * n
+        nxt = None
+        for i in range(n - 1, -1, -1):
+            next_fail[i] = nxt
+            if fail[i]:
+                nxt = i
+        out, pending, cutoff = [], [], None
+        for i, a in enumerate(buf):
+            if not fail[i]:
+                continue
+            settle_at = a[0] + within - 1
+            if settle_at > wm:
+                pending.append(settle_at)
+                cutoff = a[0] if cutoff is None else min(cutoff, a[0])
                 continue
-            k = np.searchsorted(fail_idx, b, side="right")
-            if k >= len(fail_idx):
+            if settle_at <= done_wm or i + 1 >= n or not fail[i + 1]:
                 continue
-            c = fail_idx[k]
-            if t[c] - t[i] < within:
-                out_rows.append((key[0], buf.at[i, "ip"], buf.at[b, "ip"], buf.at[b, "event_type"],
-                                 int(t[i]), int(buf.at[i, "seq"])))
-        unsettled = fail & (settle_at > wm)
-        cutoff = t[unsettled].min() if unsettled.any() else wm + 1
-        buf = buf[t >= cutoff]
-        if len(buf):
-            state.update((buf["event_time"].astype("int64").tolist(), buf["seq"].astype("int64").tolist(),
-                          buf["ip"].tolist(), buf["event_type"].tolist(), int(max(wm, done_wm))))
-            pending = settle_at[unsettled]
-            _set_timeout(state, int(pending.min()) if len(pending) else None, wm)
+            c = next_fail[i + 1]
+            if c is not None and buf[c][0] - a[0] < within:
+                b = buf[i + 1]
+                out.append((key[0], a[2], b[2], b[3], a[0], a[1]))
+        if cutoff is None:
+            cutoff = wm + 1
+        kept = [r for r in buf if r[0] >= cutoff]
+        if kept:
+            cols = list(zip(*kept))
+            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), int(max(wm, done_wm))))
+            _set_timeout(state, min(pending) if pending else None, wm)
         else:
             state.remove()
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=[f.name for f in SEQUENCE_OUT.fields])
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in SEQUENCE_OUT.fields])
     return step
 
 
@@ -202,19 +205,13 @@ OUTCOME_STATE = T.StructType([
 def _outcome_fn(bound_s: int):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            times, seqs, is_pay = state.get
-            buf = pd.DataFrame({"event_time": list(times), "seq": list(seqs), "is_pay": list(is_pay)})
-        else:
-            buf = pd.DataFrame(columns=["event_time", "seq", "is_pay"])
-        new = None if state.hasTimedOut else _collect(pdfs)
-        if new is not None:
-            new = pd.DataFrame({"event_time": new["event_time"], "seq": new["seq"],
-                                "is_pay": new["event_type"] == "pay"})
-            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
-        buf = buf.sort_values(["event_time", "seq"], kind="mergesort").reset_index(drop=True)
+        # Buffer rows: (event_time, seq, is_pay).
+        buf = list(zip(*state.get)) if state.exists else []
+        if not state.hasTimedOut:
+            buf.extend((t, s, e == "pay") for t, s, e in _rows_of(pdfs, ["event_time", "seq", "event_type"]))
+        buf.sort()
         out, open_creates, kept = [], [], []
-        for t, s, pay in zip(buf["event_time"].astype("int64"), buf["seq"].astype("int64"), buf["is_pay"]):
+        for t, s, pay in buf:
             if not pay:
                 open_creates.append((t, s))
             elif t * 1000 <= wm:
