@@ -28,8 +28,8 @@ def duration_us(text: str | int) -> int:
         if unit not in _UNITS_US:
             raise ValueError(f"unknown time unit in {text!r}")
         total += int(num) * _UNITS_US[unit]
-    if total <= 0:
-        raise ValueError(f"not a positive duration: {text!r}")
+    if total < 0 or not re.search(r"\d", text):
+        raise ValueError(f"not a duration: {text!r}")
     return total
 
 

@@ -84,6 +84,35 @@ def window_distinct_users(rows: DataFrame, size: str = "1 hour", slide: str = "5
                     F.hll_sketch_estimate("sk").alias("users_est")))
 
 
+def hot_items_approx(rows: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
+                     max_items: int = 10000, candidates: int = 50) -> DataFrame:
+    """Hot items from bounded-memory frequent-item sketches instead of exact counts.
+
+    Each pane gets one sketch tracking at most ``max_items`` items (built with partial
+    aggregation, so a hot pane is sketched map-side); a window combines the sketches of
+    its panes and estimates its top ``candidates``, which are then ranked by estimate,
+    ties by item. The estimate of an item is within about ``3.5 / max_items`` of the
+    window's total page views.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    views = rows.where(F.col("behavior") == PAGE_VIEW)
+    pane = floor_to(F.unix_micros("ts"), slide_us)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item_id"), F.lit(max_items))
+    panes = views.groupBy(pane.alias("pane_us")).agg(sketch.alias("sk"))
+    ends = F.sequence(F.col("pane_us") + slide_us, F.col("pane_us") + size_us, F.lit(slide_us))
+    combined = (panes.select(F.explode(ends).alias("end_us"), "sk").groupBy("end_us")
+                .agg(F.call_function("approx_top_k_combine", F.col("sk"), F.lit(max_items)).alias("sk")))
+    top = combined.select(F.timestamp_micros("end_us").alias("window_end"),
+                          F.explode(F.call_function("approx_top_k_estimate", F.col("sk"), F.lit(candidates)))
+                          .alias("e"))
+    est = top.select("window_end", F.col("e.item").cast("bigint").alias("item_id"),
+                     F.col("e.count").cast("bigint").alias("cnt"))
+    return (top_n(est, "window_end", "item_id", n)
+            .select("window_end", "rank", "item_id", F.col("cnt").alias("est_cnt")))
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Distinct raw lines that occur two or more times, with how often."""
     return (lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
@@ -140,6 +169,10 @@ def run_hot_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items_daily(behaviors(spark, tables_dir))
 
 
+def run_hot_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_items_approx(behaviors(spark, tables_dir))
+
+
 def run_window_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_distinct_users(behaviors(spark, tables_dir))
 

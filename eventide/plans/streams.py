@@ -23,17 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.timefmt import duration_ms
+from eventide.functions.timefmt import duration_ms, duration_us, floor_to
 from eventide.operators.ingest import (access_log_events, behavior_events, topic_behavior_events,
                                        topic_rejects)
-from eventide.operators.windows import streaming_window_counts, top_n
+from eventide.operators.windows import sliding_counts, streaming_window_counts, top_n
 from eventide.plans.landing import merge_by_key, read_merged
 from eventide.session import work_dir
-from eventide.sources.tables import SCHEMAS, table_path
+from eventide.sources.tables import SCHEMAS, read_table, table_path
 from eventide.sources.topic import from_exported_records
 from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, BoundedRun, dropped_as_late, streamable_path
 from eventide.streaming.patterns import (BURST_OUT, OUTCOME_OUT, SEQUENCE_OUT, stream_login_bursts,
                                          stream_login_sequences, stream_order_outcomes)
+from eventide.streaming.late import late_rows_sink
 from eventide.streaming.sinks import per_batch, read_batches, split_per_batch
 
 log = logging.getLogger(__name__)
@@ -225,6 +226,94 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15
     return out["success"].unionByName(out["timeout"])
 
 
+LATE_ROWS = T.StructType([
+    T.StructField("job", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("key", T.StringType()), T.StructField("lost_windows", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
+
+
+def _window_job_with_late_rows(run: BoundedRun, rows: DataFrame, key: str, where, size: str, slide: str,
+                               delay: str, end_row: tuple, schema: T.StructType):
+    """Run a windowed count stream and, on the same micro-batches, its late-row tracker."""
+    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
+    counted, late = run.output("counts"), run.output("late")
+    count_run = BoundedRun(run.spark, os.path.join(run.root, "count-job"))
+    late_run = BoundedRun(run.spark, os.path.join(run.root, "late-job"))
+
+    def count_writer(checkpoint: str):
+        return (counts.writeStream.foreachBatch(per_batch(counted)).outputMode("append")
+                .option("checkpointLocation", checkpoint))
+
+    tracker = late_rows_sink(run.spark, late, size=size, slide=slide, delay=delay)
+
+    def late_writer(checkpoint: str):
+        return rows.writeStream.foreachBatch(tracker).option("checkpointLocation", checkpoint)
+
+    for job_run, writer in ((count_run, count_writer), (late_run, late_writer)):
+        job_run.start(writer)
+    run.end_input(end_row, schema)
+    for job_run, writer in ((count_run, count_writer), (late_run, late_writer)):
+        job_run.start(writer)
+    late_rows = read_batches(run.spark, os.path.join(late, "rows"), rows.schema.add("lost_windows", T.LongType())
+                             .add("batch", T.LongType()))
+    return read_batches(run.spark, counted, counts.schema), late_rows.where(where)
+
+
+def late_window_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1,
+                       size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
+    """Per window and item: page views the stream counted, and those it lost as late.
+
+    The input is replayed with ``max_files_per_trigger`` files per micro-batch, so the
+    split into micro-batches, and with it what arrives late, is fixed by the input files.
+    ``lost`` is the batch count over the same input minus the stream's count, so
+    ``cnt + lost`` is always the full count; ``late_rows`` holds the late rows themselves.
+    Returns ``window_end, item_id, cnt, lost, late_rows``.
+    """
+    run = BoundedRun(spark, work_dir(spark, "late-window-counts"))
+    schema = SCHEMAS["behavior_lines"]
+    lines = run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
+    rows = behavior_events(lines, on_error="drop")
+    pv = F.col("behavior") == "pv"
+    counts, late = _window_job_with_late_rows(run, rows, "item_id", pv, size, slide, "0 seconds",
+                                              (BEHAVIOR_END_LINE,), schema)
+    slide_us = duration_us(slide)
+    pane = floor_to(F.unix_micros("ts"), slide_us)
+    late_per_window = (late.select("item_id", F.explode(F.sequence(pane + slide_us,
+                                                                   pane + F.col("lost_windows") * slide_us,
+                                                                   F.lit(slide_us))).alias("end_us"))
+                       .groupBy(F.timestamp_micros("end_us").alias("window_end"), "item_id")
+                       .agg(F.count(F.lit(1)).alias("late_rows")))
+    full = sliding_counts(behavior_events(read_table(spark, tables_dir, "behavior_lines"), on_error="drop"),
+                          "item_id", size=size, slide=slide, where=pv).withColumnRenamed("cnt", "full")
+    return (full.join(counts, ["window_end", "item_id"], "left")
+            .join(late_per_window, ["window_end", "item_id"], "left")
+            .select("window_end", "item_id", F.coalesce("cnt", F.lit(0)).alias("cnt"),
+                    (F.col("full") - F.coalesce("cnt", F.lit(0))).alias("lost"),
+                    F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
+
+
+def late_rows_side_output(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The rows that the hot-items and hot-URL stream jobs drop as late, with what they lost."""
+    out = []
+    item_run = BoundedRun(spark, work_dir(spark, "late-rows-items"))
+    schema = SCHEMAS["behavior_lines"]
+    lines = item_run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
+    _, late = _window_job_with_late_rows(item_run, behavior_events(lines, on_error="drop"), "item_id",
+                                         F.col("behavior") == "pv", "1 hour", "5 minutes", "0 seconds",
+                                         (BEHAVIOR_END_LINE,), schema)
+    out.append(late.select(F.lit("hot_items").alias("job"), "ts", F.col("item_id").cast("string").alias("key"),
+                           "lost_windows", "batch"))
+    url_run = BoundedRun(spark, work_dir(spark, "late-rows-urls"))
+    schema = SCHEMAS["access_log_lines"]
+    lines = url_run.with_control(table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger), schema)
+    _, late = _window_job_with_late_rows(url_run, access_log_events(lines, on_error="drop"), "url",
+                                         F.col("method") == "GET", "1 minute", "5 seconds", "10 seconds",
+                                         (ACCESS_LOG_END_LINE,), schema)
+    out.append(late.select(F.lit("hot_urls").alias("job"), "ts", F.col("url").alias("key"), "lost_windows", "batch"))
+    return out[0].unionByName(out[1])
+
+
 def run_hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items_stream(spark, tables_dir)
 

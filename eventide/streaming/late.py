@@ -1,0 +1,73 @@
+"""The rows a streaming window job drops as late, as a side output.
+
+Spark drops a row from every window that the watermark has already closed, and keeps
+no record of it. This module replays the same rule on the same micro-batches in a second
+query over the same source. Spark checks lateness against the watermark of the previous
+micro-batch, so in batch ``b`` the limit is the largest event time of batches
+``0 .. b-2`` minus the allowed delay, and a row loses every window whose end is at or
+before it. Each late row is written with how many of its windows it
+lost, so that it can be counted or reprocessed.
+
+The running maximum is kept per batch id in the job's folder, so a replayed batch sees
+the same watermark as the first time.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventide.functions.timefmt import duration_us, floor_to
+from eventide.streaming.sinks import write_batch
+
+MARK_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_us", T.LongType())])
+
+
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def lost_windows(ts_us, watermark_us: int, size_us: int, slide_us: int):
+    """How many of a row's sliding windows end at or before the watermark."""
+    pane = floor_to(ts_us, slide_us)
+    k = size_us // slide_us
+    closed = F.floor((F.lit(watermark_us) - pane) / F.lit(slide_us)).cast("long")
+    return F.greatest(F.lit(0), F.least(F.lit(k), closed))
+
+
+def late_rows_sink(spark: SparkSession, folder: str, ts: str = "ts", size: str = "1 hour",
+                   slide: str = "5 minutes", delay: str = "0 seconds"):
+    """A ``foreachBatch`` function writing each batch's late rows to ``folder/rows``.
+
+    Output columns: the input columns plus ``lost_windows`` (1 to size/slide) and
+    ``batch`` (the micro-batch it arrived in).
+    """
+    size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
+    marks, rows_out = os.path.join(folder, "marks"), os.path.join(folder, "rows")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            prior = None
+            if _folder_exists(spark, marks):
+                prior = (spark.read.schema(MARK_SCHEMA).parquet(marks).where(F.col("batch") < batch_id - 1)
+                         .agg(F.max("max_us")).first()[0])
+            this = batch.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
+            running = max(v for v in (prior, this) if v is not None) if (prior or this) is not None else None
+            spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("overwrite").parquet(
+                os.path.join(marks, f"b={batch_id}"))
+            if prior is None:
+                late = batch.limit(0).withColumn("lost_windows", F.lit(0).cast("long"))
+            else:
+                wm = prior - delay_us
+                late = (batch.withColumn("lost_windows", lost_windows(F.unix_micros(F.col(ts)), wm, size_us, slide_us))
+                        .where(F.col("lost_windows") > 0))
+            write_batch(late.withColumn("batch", F.lit(batch_id).cast("long")), rows_out, batch_id)
+        finally:
+            batch.unpersist()
+    return sink
