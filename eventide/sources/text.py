@@ -30,3 +30,13 @@ def to_console(df: DataFrame, rows: int = 20, truncate: bool = False):
                 .option("truncate", str(truncate).lower()).option("numRows", rows).start())
     df.show(rows, truncate=truncate)
     return None
+
+
+def print_reports(reports: DataFrame, text_col: str = "report", order_col: str = "window_end") -> None:
+    """Print report text blocks in window order, as written (newlines kept).
+
+    Rows reach the driver one partition at a time, so only one partition of reports is
+    held there at once.
+    """
+    for row in reports.orderBy(order_col).select(text_col).toLocalIterator():
+        print(row[0], end="")
