@@ -57,10 +57,11 @@ def bursts(events: DataFrame, key: str, is_hit: Column, gap: int | None, time: s
         copies = F.when(near_end, F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx")),
                                           F.struct((start + blen).alias("b"), F.lit(True).alias("ctx"))))
         copies = copies.otherwise(F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx"))))
-        spread = hits.select(*cols, F.explode(copies).alias("_c"))
-        w = Window.partitionBy(key, F.col("_c.b")).orderBy(F.col(time)).rangeBetween(-gap, 0)
+        spread = (hits.select(*cols, F.explode(copies).alias("_c"))
+                  .select(*cols, F.col("_c.b").alias("_b"), F.col("_c.ctx").alias("_ctx")))
+        w = Window.partitionBy(key, "_b").orderBy(F.col(time)).rangeBetween(-gap, 0)
         flushed = (spread.withColumn("_flush", F.min(F.col(time)).over(w) + gap)
-                   .where(~F.col("_c.ctx")))
+                   .where(~F.col("_ctx")))
         grouped = flushed.groupBy(key, "_flush")
     agg = grouped.agg(F.count(F.lit(1)).alias("hits"), F.min_by(row, order).alias("_first"))
     return agg.where(F.col("hits") >= min_count).select(*[F.col(f"_first.{c}").alias(c) for c in cols], "hits")
@@ -84,14 +85,15 @@ def repeated_sequence(events: DataFrame, key: str, is_hit: Column, within: int,
     copies = F.when(near_start, F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx")),
                                         F.struct((start - blen).alias("b"), F.lit(True).alias("ctx"))))
     copies = copies.otherwise(F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx"))))
-    spread = events.select(*cols, is_hit.alias("_hit"), F.explode(copies).alias("_c"))
-    spread = spread.withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
-    w = Window.partitionBy(key, F.col("_c.b")).orderBy(F.col(time), F.col(seq))
+    spread = (events.select(*cols, F.coalesce(is_hit, F.lit(False)).alias("_hit"), F.explode(copies).alias("_c"))
+              .select(*cols, "_hit", F.col("_c.b").alias("_b"), F.col("_c.ctx").alias("_ctx")))
+    # Both windows share one partitioning and order, so the second needs no new shuffle or sort.
+    w = Window.partitionBy(key, "_b").orderBy(F.col(time), F.col(seq))
     row = F.struct(*[F.col(c) for c in cols])
     marked = spread.withColumn("_next_hit", F.lead("_hit", 1).over(w))
     hits = marked.where(F.col("_hit")).select(
         "*", F.lead(row, 1).over(w).alias("second"), F.lead(F.col(time), 2).over(w).alias("third_time"))
-    found = hits.where(~F.col("_c.ctx") & F.col("_next_hit") & F.col("third_time").isNotNull()
+    found = hits.where(~F.col("_ctx") & F.col("_next_hit") & F.col("third_time").isNotNull()
                        & (F.col("third_time") - F.col(time) < within))
     return found.select(row.alias("first"), "second", "third_time")
 
@@ -123,12 +125,14 @@ def nearest_target(events: DataFrame, key: str, is_anchor: Column, is_target: Co
     anchors = local.where(F.col("_a"))
 
     # Anchors whose bucket holds no target on their side look at the nearest bucket that
-    # has one, through one summary row per (key, bucket).
-    marks = (rel.groupBy(key, "_b")
-             .agg(pick(target_pos).alias("_edge"), F.max(F.col("_a").cast("int")).alias("_has_anchor")))
+    # has one, through one summary row per (key, bucket). The summary is taken from the
+    # already partitioned rows, so the input is scanned and shuffled once.
+    unsolved = (F.col("_a") & F.col("_near").isNull()).cast("int")
+    marks = (local.groupBy(key, "_b")
+             .agg(pick(target_pos).alias("_edge"), F.max(unsolved).alias("_unsolved")))
     wb = Window.partitionBy(key).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     lookup = (marks.withColumn("_beyond", F.last("_edge", ignorenulls=True).over(wb))
-              .where((F.col("_has_anchor") == 1) & F.col("_beyond").isNotNull())
+              .where((F.col("_unsolved") == 1) & F.col("_beyond").isNotNull())
               .select(key, "_b", "_beyond"))
     joined = anchors.join(lookup, [key, "_b"], "left")
     near = F.coalesce(F.col("_near"), F.col("_beyond"))
