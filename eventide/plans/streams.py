@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.timefmt import duration_ms, duration_us, floor_to
+from eventide.functions.timefmt import duration_ms, duration_us, floor_to, utc_date
 from eventide.operators.ingest import (access_log_events, behavior_events, topic_behavior_events,
                                        topic_rejects)
 from eventide.operators.windows import sliding_counts, streaming_window_counts, top_n
@@ -166,7 +166,7 @@ def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str
     table = run.output("item_window_counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table, key=["window_end", "item_id"])
+        merge_by_key(batch, table, key=["window_end", "item_id"], part=utc_date(F.col("window_end")))
 
     def writer(checkpoint: str):
         return counts.writeStream.foreachBatch(upsert).outputMode("update").option("checkpointLocation", checkpoint)
