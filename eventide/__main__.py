@@ -25,6 +25,7 @@ JOBS = {
     "hot_items": items.run_hot_items,
     "hot_items_report": items.run_hot_items_report,
     "hot_items_approx": items.run_hot_items_approx,
+    "item_conversion_daily": items.run_item_conversion_daily,
     "item_window_counts": items.run_item_window_counts,
     "hot_items_bought": items.run_hot_items_bought,
     "hot_categories": items.run_hot_categories,
@@ -56,6 +57,7 @@ JOBS = {
     "late_paid_orders": orders.run_late_paid_orders,
     "order_timeout_rate": orders.run_order_timeout_rate,
     "unmatched_pays": orders.run_unmatched_pays,
+    "pay_latency_quantiles": orders.run_pay_latency_quantiles,
     "order_status_upsert": landing.run_order_status_upsert,
     "behavior_lines_to_table": landing.run_behavior_lines_to_table,
     "access_log_to_table": landing.run_access_log_to_table,

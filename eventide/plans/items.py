@@ -113,6 +113,20 @@ def hot_items_approx(rows: DataFrame, n: int = 3, size: str = "1 hour", slide: s
             .select("window_end", "rank", "item_id", F.col("cnt").alias("est_cnt")))
 
 
+def item_conversion_daily(rows: DataFrame) -> DataFrame:
+    """Per UTC day and item: views, carts, favourites, buys and buys per view.
+
+    Only the exact behaviour values count; a row per day and item with any of them.
+    ``buy_per_view`` is null for an item bought without being viewed that day.
+    """
+    b = F.col("behavior")
+    counted = (rows.where(b.isin(PAGE_VIEW, "cart", "fav", BUY))
+               .groupBy(utc_date(F.col("ts")).alias("day"), "item_id")
+               .agg(F.count_if(b == PAGE_VIEW).alias("views"), F.count_if(b == "cart").alias("carts"),
+                    F.count_if(b == "fav").alias("favs"), F.count_if(b == BUY).alias("buys")))
+    return counted.withColumn("buy_per_view", F.when(F.col("views") > 0, F.col("buys") / F.col("views")))
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Distinct raw lines that occur two or more times, with how often."""
     return (lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
@@ -173,6 +187,10 @@ def run_hot_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items_approx(behaviors(spark, tables_dir))
 
 
+def run_item_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_conversion_daily(behaviors(spark, tables_dir))
+
+
 def run_window_distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_distinct_users(behaviors(spark, tables_dir))
 

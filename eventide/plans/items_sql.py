@@ -109,3 +109,11 @@ FROM ranked WHERE rn <= 3 GROUP BY end_s"""
 
 BEHAVIOR_REPEATED_LINES_SQL = """SELECT line, count(*) AS copies FROM behavior_lines
 GROUP BY line HAVING count(*) >= 2"""
+
+ITEM_CONVERSION_DAILY_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT CAST(make_timestamp((epoch_s // 86400) * 86400 * 1000000) AS DATE) AS day, item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS views, count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs, count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS buy_per_view
+FROM behavior_rows WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL"""

@@ -88,6 +88,21 @@ def order_timeout_rate(events: DataFrame, bound: str = "15 minutes") -> DataFram
                     (F.col("timeouts") / F.col("creates")).alias("timeout_share")))
 
 
+def pay_latency_quantiles(events: DataFrame, bound: str = "15 minutes", accuracy: int = 10000) -> DataFrame:
+    """Per UTC hour of creation: how many creates were paid in time, and the median,
+    90th and 99th percentile of their payment latency in seconds.
+
+    Percentiles come from mergeable quantile summaries built with partial aggregation;
+    their rank error is at most ``1 / accuracy``.
+    """
+    paid = order_pay_latency(events, bound)
+    hour = F.timestamp_seconds(F.col("create_time") - F.pmod("create_time", F.lit(HOUR_S)))
+    q = F.percentile_approx("latency_s", [0.5, 0.9, 0.99], accuracy)
+    return (paid.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("paid"), q.alias("q"))
+            .select("hour_start", "paid", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p90_s"),
+                    F.col("q")[2].alias("p99_s")))
+
+
 def unmatched_pays(events: DataFrame) -> DataFrame:
     """Pays with no create of the same order before them."""
     rows = events.select("order_id", "event_type", "event_time", "seq")
@@ -124,5 +139,9 @@ def run_order_timeout_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_timeout_rate(orders(spark, tables_dir))
 
 
+def run_pay_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay_latency_quantiles(orders(spark, tables_dir))
+
+
 def run_unmatched_pays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_pays(orders(spark, tables_dir))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
-from eventide.plans import items, urls
+from eventide.plans import items, orders, urls
 from eventide.plans.items_sql import ITEM_WINDOW_COUNTS_SQL
 from eventide.plans.urls_sql import URL_DISTINCT_IPS_EXACT_SQL
 from tests.oracle import duck
@@ -56,3 +57,19 @@ def test_url_distinct_ips_within_bounds(spark, sf01_dir):
         if v <= 100:
             assert got[k] == v
         assert abs(got[k] - v) <= 0.10 * v
+
+
+def test_pay_latency_quantiles_rank_error(spark, sf01_dir):
+    lat = defaultdict(list)
+    for r in orders.run_order_pay_latency(spark, sf01_dir).collect():
+        lat[r.create_time - r.create_time % 3600].append(r.latency_s)
+    got = orders.run_pay_latency_quantiles(spark, sf01_dir).collect()
+    assert len(got) == len(lat)
+    for r in got:
+        values = sorted(lat[int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp())])
+        assert r.paid == len(values)
+        for q, v in ((0.5, r.p50_s), (0.9, r.p90_s), (0.99, r.p99_s)):
+            below = sum(x < v for x in values)
+            at_most = sum(x <= v for x in values)
+            target = q * len(values)
+            assert below - 1 <= target <= at_most + 1

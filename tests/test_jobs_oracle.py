@@ -26,6 +26,7 @@ BATCH = [
     (items.run_hot_viewers, items_sql.HOT_VIEWERS_SQL),
     (items.run_hot_items_daily, items_sql.HOT_ITEMS_DAILY_SQL),
     (items.run_behavior_repeated_lines, items_sql.BEHAVIOR_REPEATED_LINES_SQL),
+    (items.run_item_conversion_daily, items_sql.ITEM_CONVERSION_DAILY_SQL),
     (urls.run_access_log_ingest, urls_sql.ACCESS_LOG_INGEST_SQL),
     (urls.run_access_log_rejects, urls_sql.ACCESS_LOG_REJECTS_SQL),
     (urls.run_hot_urls, urls_sql.HOT_URLS_SQL),
