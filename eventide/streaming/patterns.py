@@ -1,9 +1,14 @@
 """Event patterns on streams: login bursts, fail sequences and order outcomes.
 
-Each detector is one keyed stateful operator (``applyInPandasWithState`` with event-time
+Each detector is one stateful operator (``applyInPandasWithState`` with event-time
 timeouts). The predicates are evaluated in the JVM first; only the columns a detector
-needs cross to Python, in Arrow batches. Per key the state holds just the rows that can
-still matter:
+needs cross to Python, in Arrow batches.
+
+State is kept per *bucket* of keys (a hash of the user or order id), not per key: PySpark
+pays a fixed cost per group and call, which for millions of small keys would dwarf the
+matching itself. Each call settles every key of its bucket, and one timeout per bucket, at
+its earliest pending moment, wakes it when nothing arrives. Per key the state holds just
+the rows that can still matter:
 
 * bursts keep the failures within one gap of the watermark plus the unsettled ones;
 * sequences keep the events from the oldest failure not yet settled onwards;
@@ -12,12 +17,13 @@ still matter:
 Rows wait until the watermark (the largest event time seen minus 1 ms) passes them and
 are then matched in ``(time, seq)`` order, so a result never changes once emitted. A
 row that arrives behind the watermark is dropped by Spark before the operator sees it.
-One timeout per key, at the earliest pending moment, wakes the key when nothing arrives.
+One key's rows all land in one bucket, so a single very hot key still has one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 NO_WATERMARK = -(2 ** 62)
+DEFAULT_BUCKETS = 1024
 
 
 def _set_timeout(state: GroupState, at_ms: int | None, wm: int) -> None:
@@ -41,22 +48,8 @@ def _watermarked(events: DataFrame, time_ms: Column, end_ms: int | None) -> Data
     return out
 
 
-# Login bursts --------------------------------------------------------------------------
-
-BURST_OUT = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("ip", T.StringType()),
-    T.StructField("event_type", T.StringType()), T.StructField("event_time", T.LongType()),
-    T.StructField("seq", T.LongType()),
-])
-BURST_STATE = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("ips", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType())),
-    T.StructField("flush", T.ArrayType(T.LongType())), T.StructField("done_wm", T.LongType()),
-])
-
-
 def _rows_of(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
-    """The rows of all input batches of one key, as plain tuples."""
+    """The rows of all input batches of one group, as plain tuples."""
     rows: list[tuple] = []
     for p in pdfs:
         if len(p):
@@ -64,21 +57,72 @@ def _rows_of(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> list[tuple]:
     return rows
 
 
-def _burst_fn(gap: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _state_schema(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in fields]
+                        + [T.StructField("done_wm", T.LongType())])
+
+
+def _bucket_step(per_key: Callable, in_cols: list[str], to_row: Callable, out_schema: T.StructType):
+    """A state function over a bucket of keys, settling each key with ``per_key``.
+
+    Rows are tuples whose first three fields are ``(key, time, seq)``; ``per_key(key,
+    rows, wm, done_wm)`` gets one key's rows sorted by ``(time, seq)`` without the key and
+    returns ``(results, rows to keep, next wake-up time or None)``.
+    """
+    out_cols = [f.name for f in out_schema.fields]
+
+    def step(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
-        # Buffer rows: (event_time, seq, ip, event_type, flush or None while not final).
         if state.exists:
-            times, seqs, ips, types, flush, done_wm = state.get
-            buf = list(zip(times, seqs, ips, types, flush))
+            *columns, done_wm = state.get
+            rows = list(zip(*columns))
         else:
-            buf, done_wm = [], NO_WATERMARK
+            rows, done_wm = [], NO_WATERMARK
         if not state.hasTimedOut:
-            buf.extend(r + (None,) for r in _rows_of(pdfs, ["event_time", "seq", "ip", "event_type"]))
-        buf.sort(key=lambda r: (r[0], r[1]))
+            rows.extend(to_row(r) for r in _rows_of(pdfs, in_cols))
+        rows.sort(key=lambda r: (r[0], r[1], r[2]))
+        out, kept, wakes = [], [], []
+        for key, group in itertools.groupby(rows, key=lambda r: r[0]):
+            results, keep, wake = per_key(key, [r[1:] for r in group], wm, done_wm)
+            out.extend(results)
+            kept.extend((key,) + r for r in keep)
+            if wake is not None:
+                wakes.append(wake)
+        if kept:
+            state.update(tuple(list(c) for c in zip(*kept)) + (int(max(wm, done_wm)),))
+            _set_timeout(state, min(wakes) if wakes else None, wm)
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=out_cols)
+    return step
+
+
+def _grouped(df: DataFrame, key: str, buckets: int, step, out_schema: T.StructType,
+             state_schema: T.StructType) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
+    return (df.select(bucket, "*").groupBy("_bucket")
+            .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+# Login bursts --------------------------------------------------------------------------
+
+BURST_OUT = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("ip", T.StringType()),
+    T.StructField("event_type", T.StringType()), T.StructField("event_time", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+BURST_STATE = _state_schema([
+    T.StructField("keys", T.LongType()), T.StructField("times", T.LongType()), T.StructField("seqs", T.LongType()),
+    T.StructField("ips", T.StringType()), T.StructField("types", T.StringType()), T.StructField("flush", T.LongType()),
+])
+
+
+def _burst_key(gap: int):
+    def settle(key, buf, wm, done_wm):
+        # buf rows: (event_time, seq, ip, event_type, flush or None while not final).
         t = np.fromiter((r[0] for r in buf), dtype=np.int64, count=len(buf))
-        lo = np.searchsorted(t, t - gap, side="left")
-        provisional = t[lo] + gap
+        provisional = t[np.searchsorted(t, t - gap, side="left")] + gap
         out, kept, pending = [], [], []
         groups: dict[int, list] = {}
         for i, r in enumerate(buf):
@@ -94,27 +138,20 @@ def _burst_fn(gap: int):
         for members in groups.values():
             if len(members) >= 2:
                 first = members[0]
-                out.append((key[0], first[2], first[3], first[0], first[1]))
-        if kept:
-            cols = list(zip(*kept))
-            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]),
-                          int(max(wm, done_wm))))
-            _set_timeout(state, min(pending) if pending else None, wm)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in BURST_OUT.fields])
-    return step
+                out.append((key, first[2], first[3], first[0], first[1]))
+        return out, kept, (min(pending) if pending else None)
+    return settle
 
 
-def stream_login_bursts(events: DataFrame, gap_ms: int = 2000, end_ms: int | None = None) -> DataFrame:
+def stream_login_bursts(events: DataFrame, gap_ms: int = 2000, end_ms: int | None = None,
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Burst alerts on a stream of login events, each emitted once at its flush time."""
     src = _watermarked(events, F.col("event_time"), end_ms)
     fails = src.where(F.when(F.col("event_type") == "fail", F.col("_ts")).isNotNull())
-    return (fails.select("user_id", "ip", "event_type", "event_time", "seq", "_ts")
-            .groupBy("user_id")
-            .applyInPandasWithState(_burst_fn(gap_ms), BURST_OUT, BURST_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    step = _bucket_step(_burst_key(gap_ms), ["user_id", "event_time", "seq", "ip", "event_type"],
+                        lambda r: r + (None,), BURST_OUT)
+    return _grouped(fails.select("user_id", "ip", "event_type", "event_time", "seq", "_ts"), "user_id",
+                    buckets, step, BURST_OUT, BURST_STATE)
 
 
 # Fail, fail, fail sequences --------------------------------------------------------------
@@ -124,29 +161,18 @@ SEQUENCE_OUT = T.StructType([
     T.StructField("second_ip", T.StringType()), T.StructField("event_type", T.StringType()),
     T.StructField("first_time", T.LongType()), T.StructField("first_seq", T.LongType()),
 ])
-SEQUENCE_STATE = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("ips", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType())),
-    T.StructField("done_wm", T.LongType()),
+SEQUENCE_STATE = _state_schema([
+    T.StructField("keys", T.LongType()), T.StructField("times", T.LongType()), T.StructField("seqs", T.LongType()),
+    T.StructField("ips", T.StringType()), T.StructField("types", T.StringType()),
 ])
 
 
-def _sequence_fn(within: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        # Buffer rows: (event_time, seq, ip, event_type).
-        if state.exists:
-            times, seqs, ips, types, done_wm = state.get
-            buf = list(zip(times, seqs, ips, types))
-        else:
-            buf, done_wm = [], NO_WATERMARK
-        if not state.hasTimedOut:
-            buf.extend(_rows_of(pdfs, ["event_time", "seq", "ip", "event_type"]))
-        buf.sort(key=lambda r: (r[0], r[1]))
+def _sequence_key(within: int):
+    def settle(key, buf, wm, done_wm):
+        # buf rows: (event_time, seq, ip, event_type).
         n = len(buf)
         fail = [r[3] == "fail" for r in buf]
-        next_fail = [None] * n
-        nxt = None
+        next_fail, nxt = [None] * n, None
         for i in range(n - 1, -1, -1):
             next_fail[i] = nxt
             if fail[i]:
@@ -165,28 +191,20 @@ def _sequence_fn(within: int):
             c = next_fail[i + 1]
             if c is not None and buf[c][0] - a[0] < within:
                 b = buf[i + 1]
-                out.append((key[0], a[2], b[2], b[3], a[0], a[1]))
-        if cutoff is None:
-            cutoff = wm + 1
-        kept = [r for r in buf if r[0] >= cutoff]
-        if kept:
-            cols = list(zip(*kept))
-            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), int(max(wm, done_wm))))
-            _set_timeout(state, min(pending) if pending else None, wm)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in SEQUENCE_OUT.fields])
-    return step
+                out.append((key, a[2], b[2], b[3], a[0], a[1]))
+        cutoff = wm + 1 if cutoff is None else cutoff
+        return out, [r for r in buf if r[0] >= cutoff], (min(pending) if pending else None)
+    return settle
 
 
-def stream_login_sequences(events: DataFrame, within_ms: int = 2000, end_ms: int | None = None) -> DataFrame:
+def stream_login_sequences(events: DataFrame, within_ms: int = 2000, end_ms: int | None = None,
+                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Fail, fail, fail matches on a stream of login events, each emitted once."""
     src = _watermarked(events, F.col("event_time"), end_ms)
-    return (src.select("user_id", "ip", "event_type", "event_time", "seq", "_ts")
-            .groupBy("user_id")
-            .applyInPandasWithState(_sequence_fn(within_ms), SEQUENCE_OUT, SEQUENCE_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    step = _bucket_step(_sequence_key(within_ms), ["user_id", "event_time", "seq", "ip", "event_type"],
+                        lambda r: r, SEQUENCE_OUT)
+    return _grouped(src.select("user_id", "ip", "event_type", "event_time", "seq", "_ts"), "user_id",
+                    buckets, step, SEQUENCE_OUT, SEQUENCE_STATE)
 
 
 # Order outcomes ---------------------------------------------------------------------------
@@ -196,53 +214,43 @@ OUTCOME_OUT = T.StructType([
     T.StructField("create_time", T.LongType()), T.StructField("deadline", T.LongType()),
     T.StructField("seq", T.LongType()),
 ])
-OUTCOME_STATE = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())), T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("is_pay", T.ArrayType(T.BooleanType())),
+OUTCOME_STATE = _state_schema([
+    T.StructField("keys", T.LongType()), T.StructField("times", T.LongType()), T.StructField("seqs", T.LongType()),
+    T.StructField("is_pay", T.BooleanType()),
 ])
 
 
-def _outcome_fn(bound_s: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        # Buffer rows: (event_time, seq, is_pay).
-        buf = list(zip(*state.get)) if state.exists else []
-        if not state.hasTimedOut:
-            buf.extend((t, s, e == "pay") for t, s, e in _rows_of(pdfs, ["event_time", "seq", "event_type"]))
-        buf.sort()
+def _outcome_key(bound_s: int):
+    def settle(key, buf, wm, done_wm):
+        # buf rows: (event_time in seconds, seq, is_pay); wm is in milliseconds.
         out, open_creates, kept = [], [], []
         for t, s, pay in buf:
             if not pay:
                 open_creates.append((t, s))
             elif t * 1000 <= wm:
                 for ct, cs in open_creates:
-                    out.append((key[0], "success" if t - ct < bound_s else "timeout", ct, ct + bound_s, cs))
+                    out.append((key, "success" if t - ct < bound_s else "timeout", ct, ct + bound_s, cs))
                 open_creates = []
             else:
                 kept.append((t, s, True))
         for ct, cs in open_creates:
             if (ct + bound_s) * 1000 <= wm:
-                out.append((key[0], "timeout", ct, ct + bound_s, cs))
+                out.append((key, "timeout", ct, ct + bound_s, cs))
             else:
                 kept.append((ct, cs, False))
-        if kept:
-            kept.sort()
-            state.update(([k[0] for k in kept], [k[1] for k in kept], [k[2] for k in kept]))
-            wake = min((k[0] if k[2] else k[0] + bound_s) * 1000 - 1 for k in kept)
-            _set_timeout(state, wake, wm)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in OUTCOME_OUT.fields])
-    return step
+        kept.sort()
+        wake = min(((k[0] if k[2] else k[0] + bound_s) * 1000 - 1 for k in kept), default=None)
+        return out, kept, wake
+    return settle
 
 
-def stream_order_outcomes(events: DataFrame, bound_s: int = 900, end_s: int | None = None) -> DataFrame:
+def stream_order_outcomes(events: DataFrame, bound_s: int = 900, end_s: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Order outcomes on a stream: success when the pay settles, timeout at the deadline."""
     end_ms = end_s * 1000 if end_s is not None else None
     src = _watermarked(events, F.col("event_time") * 1000, end_ms)
     relevant = src.where(F.when(F.col("event_type").isin("create", "pay"), F.col("_ts")).isNotNull())
-    return (relevant.select("order_id", "event_type", "event_time", "seq", "_ts")
-            .groupBy("order_id")
-            .applyInPandasWithState(_outcome_fn(bound_s), OUTCOME_OUT, OUTCOME_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    step = _bucket_step(_outcome_key(bound_s), ["order_id", "event_time", "seq", "event_type"],
+                        lambda r: (r[0], r[1], r[2], r[3] == "pay"), OUTCOME_OUT)
+    return _grouped(relevant.select("order_id", "event_type", "event_time", "seq", "_ts"), "order_id",
+                    buckets, step, OUTCOME_OUT, OUTCOME_STATE)
