@@ -14,5 +14,5 @@ REPEATED_EVENTS_SQL = """WITH t AS (
 SELECT table_name, seq, count(*) AS copies, min(event_time) AS event_time
 FROM t GROUP BY table_name, seq HAVING count(*) >= 2"""
 
-TOPIC_REDELIVERED_VALUES_SQL = """SELECT msg_value, count(*) AS copies, min(msg_ts) AS first_ts
+TOPIC_REDELIVERED_VALUES_SQL = """SELECT msg_value, count(*) AS copies, timezone('UTC', min(msg_ts)) AS first_ts
 FROM behavior_messages GROUP BY msg_value HAVING count(*) >= 2"""

@@ -136,7 +136,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 # Runners over a tables folder -------------------------------------------------------
 
 def run_behavior_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed behaviour rows of all valid lines."""
+    """Typed behaviour rows of all valid lines; the invalid ones go to a quarantine."""
+    quarantine_behavior_lines(spark, tables_dir)
     return behaviors(spark, tables_dir)
 
 

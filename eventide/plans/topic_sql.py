@@ -4,8 +4,8 @@ from eventide.plans.items_sql import BEHAVIOR_ROWS_CTE, behavior_rows_cte
 from eventide.plans.urls_sql import LOG_ROWS_CTE
 
 # Records whose value is valid UTF-8 become lines; try(decode(...)) is null otherwise.
-_TOPIC_LINES = ("SELECT topic_partition, msg_offset, msg_ts, try(decode(msg_value)) AS line "
-                "FROM behavior_messages")
+_TOPIC_LINES = ("SELECT topic_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, "
+                "try(decode(msg_value)) AS line FROM behavior_messages")
 TOPIC_ROWS_CTE = behavior_rows_cte(_TOPIC_LINES, "topic_partition, msg_offset, msg_ts")
 
 BEHAVIOR_TOPIC_DECODE_SQL = f"""WITH {TOPIC_ROWS_CTE}

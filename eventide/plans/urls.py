@@ -58,7 +58,8 @@ def url_distinct_ips(rows: DataFrame, method: str = GET, lg_k: int = 14) -> Data
 # Runners over a tables folder -------------------------------------------------------
 
 def run_access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request rows of all valid lines."""
+    """Typed request rows of all valid lines; the invalid ones go to a quarantine."""
+    quarantine_access_log_lines(spark, tables_dir)
     return requests(spark, tables_dir)
 
 
