@@ -110,26 +110,27 @@ def nearest_target(events: DataFrame, key: str, is_anchor: Column, is_target: Co
     if direction not in ("after", "before"):
         raise ValueError("direction must be 'after' or 'before'")
     cols = events.columns
-    rel = (events.select(*cols, F.coalesce(is_anchor, F.lit(False)).alias("_a"),
-                         F.coalesce(is_target, F.lit(False)).alias("_t"))
-           .where(F.col("_a") | F.col("_t"))
-           .withColumn("_b", floor_to(F.col(time), bucket)))
+    # The target position is computed once, below the shuffle, and both branches below use
+    # only it, so they share one scan and one exchange.
     pos = F.struct(F.col(time).alias("t"), F.col(seq).alias("s"))
-    target_pos = F.when(F.col("_t"), pos)
+    rel = (events.where(F.col(key).isNotNull())
+           .select(*cols, F.coalesce(is_anchor, F.lit(False)).alias("_a"),
+                   F.when(F.coalesce(is_target, F.lit(False)), pos).alias("_tp"))
+           .where(F.col("_a") | F.col("_tp").isNotNull())
+           .withColumn("_b", floor_to(F.col(time), bucket)))
     if direction == "after":
         order, bucket_order, pick = [F.col(time).desc(), F.col(seq).desc()], F.col("_b").desc(), F.min
     else:
         order, bucket_order, pick = [F.col(time).asc(), F.col(seq).asc()], F.col("_b").asc(), F.max
     w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = rel.withColumn("_near", F.last(target_pos, ignorenulls=True).over(w))
+    local = rel.withColumn("_near", F.last("_tp", ignorenulls=True).over(w))
     anchors = local.where(F.col("_a"))
 
     # Anchors whose bucket holds no target on their side look at the nearest bucket that
-    # has one, through one summary row per (key, bucket). The summary is taken from the
-    # already partitioned rows, so the input is scanned and shuffled once.
+    # has one, through one summary row per (key, bucket), taken from the same partitioned rows.
     unsolved = (F.col("_a") & F.col("_near").isNull()).cast("int")
     marks = (local.groupBy(key, "_b")
-             .agg(pick(target_pos).alias("_edge"), F.max(unsolved).alias("_unsolved")))
+             .agg(pick("_tp").alias("_edge"), F.max(unsolved).alias("_unsolved")))
     wb = Window.partitionBy(key).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     lookup = (marks.withColumn("_beyond", F.last("_edge", ignorenulls=True).over(wb))
               .where((F.col("_unsolved") == 1) & F.col("_beyond").isNotNull())
