@@ -30,7 +30,7 @@ from eventide.operators.windows import sliding_counts, streaming_window_counts,
 from eventide.plans.landing import merge_by_key, read_merged
 from eventide.session import work_dir
 from eventide.sources.tables import SCHEMAS, read_table, table_path
-from eventide.sources.topic import from_exported_records
+from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, BoundedRun, dropped_as_late, streamable_path
 from eventide.streaming.patterns import (BURST_OUT, OUTCOME_OUT, SEQUENCE_OUT, stream_login_bursts,
                                          stream_login_sequences, stream_order_outcomes)
@@ -116,21 +116,29 @@ def hot_urls_stream(spark: SparkSession, tables_dir: str, n: int = 5, size: str
                                 disorder, (ACCESS_LOG_END_LINE,), schema, restart)
 
 
-def hot_items_from_topic(spark: SparkSession, tables_dir: str, n: int = 3, restart: bool = False) -> DataFrame:
-    """Hot items fed by topic records (exported topic table replayed as a stream)."""
+def hot_items_from_topic(spark: SparkSession, tables_dir: str, n: int = 3, restart: bool = False,
+                         topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Hot items fed by the records of ``topic`` (an exported topic table replayed as a stream).
+
+    A live subscription would use :func:`eventide.sources.topic.read_topic` as the source;
+    the rest of the job is the same.
+    """
     run = BoundedRun(spark, work_dir(spark, "hot-items-topic"))
     schema = SCHEMAS["behavior_messages"]
     raw = run.with_control(table_stream(spark, tables_dir, "behavior_messages"), schema)
-    rows = topic_behavior_events(from_exported_records(raw), on_error="drop")
-    end = ("hotitems", -1, -1, None, None, BEHAVIOR_END_LINE.encode("utf-8"))
+    records = from_exported_records(raw).where(F.col("topic") == topic)
+    rows = topic_behavior_events(records, on_error="drop")
+    end = (topic, -1, -1, None, None, BEHAVIOR_END_LINE.encode("utf-8"))
     return ranked_window_stream(run, rows, "item_id", F.col("behavior") == "pv", n, "1 hour", "5 minutes",
                                 "0 seconds", end, schema, restart)
 
 
-def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True) -> DataFrame:
+def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True,
+                            topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Land decoded topic records in a table, exactly once per record across restarts."""
     run = BoundedRun(spark, work_dir(spark, "topic-table"))
-    records = from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
+    records = (from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
+               .where(F.col("topic") == topic))
     table, quarantine = run.output("behavior"), run.output("rejects")
     cols = ["topic_partition", "msg_offset", "msg_ts", "user_id", "item_id", "category_id", "behavior", "ts"]
     sink = split_per_batch({

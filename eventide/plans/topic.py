@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.functions.report import ITEMS_FROM_TOPIC
 from eventide.operators.ingest import topic_behavior_events, topic_rejects, write_quarantine
@@ -17,12 +18,13 @@ from eventide.operators.windows import ranking_report
 from eventide.plans.items import hot_items
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
-from eventide.sources.topic import from_exported_records
+from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 
 
-def exported_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records of ``behavior_messages`` in Kafka's column layout."""
-    return from_exported_records(read_table(spark, tables_dir, "behavior_messages"))
+def exported_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Records of ``topic`` in the exported ``behavior_messages`` table, in Kafka's layout."""
+    records = from_exported_records(read_table(spark, tables_dir, "behavior_messages"))
+    return records.where(F.col("topic") == topic)
 
 
 def decode_behavior_records(records: DataFrame) -> DataFrame:
