@@ -10,16 +10,23 @@ ignored by the outcome job and reported by :func:`unmatched_pays`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.timefmt import duration_us
 from eventide.operators.patterns import nearest_target
+from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 CREATE = "create"
 PAY = "pay"
 OUTCOME_COLUMNS = ["order_id", "status", "create_time", "deadline", "seq"]
+OUTCOME_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("create_time", T.LongType()),
+                               T.StructField("deadline", T.LongType()), T.StructField("seq", T.LongType()),
+                               T.StructField("status", T.StringType())])
 HOUR_S = 3600
 
 
@@ -59,6 +66,19 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (outcomes.where(F.col("status") == "success"), outcomes.where(F.col("status") == "timeout"))
 
 
+def write_outcomes(outcomes: DataFrame, folder: str) -> tuple[str, str]:
+    """Write successes and timeouts to two separate outputs in one pass over the input.
+
+    The outputs are ``folder/status=success`` and ``folder/status=timeout``.
+    """
+    outcomes.write.mode("overwrite").partitionBy("status").parquet(folder)
+    return os.path.join(folder, "status=success"), os.path.join(folder, "status=timeout")
+
+
+def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(folder).select(*OUTCOME_COLUMNS)
+
+
 def order_pay_latency(events: DataFrame, bound: str = "15 minutes") -> DataFrame:
     """For every create paid within the bound, how long the payment took."""
     b = _bound_s(bound)
@@ -116,7 +136,10 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_outcomes(orders(spark, tables_dir))
+    """Outcomes written to a success output and a timeout output, read back together."""
+    folder = os.path.join(work_dir(spark, "order-outcomes"), "outcomes")
+    write_outcomes(order_outcomes(orders(spark, tables_dir)), folder)
+    return read_outcomes(spark, folder)
 
 
 def run_order_outcomes_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +147,11 @@ def run_order_outcomes_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_order_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_timeouts(orders(spark, tables_dir))
+    """The timeout output, written apart from the successes."""
+    folder = os.path.join(work_dir(spark, "order-outcomes"), "outcomes")
+    write_outcomes(order_outcomes(orders(spark, tables_dir)), folder)
+    return read_outcomes(spark, folder).where(F.col("status") == "timeout").select(
+        "order_id", "create_time", "deadline", "seq")
 
 
 def run_order_pay_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
