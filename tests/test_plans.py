@@ -11,7 +11,7 @@ JOBS = [
     items.run_behavior_window_counts, items.run_hot_items_daily, items.run_window_distinct_users_approx,
     items.run_hot_items_approx, urls.run_hot_urls, urls.run_hot_ips, urls.run_url_distinct_ips_approx,
     logins.run_login_bursts, logins.run_login_fail_sequences, logins.run_login_alert_summary,
-    orders.run_order_outcomes, orders.run_unmatched_pays, orders.run_order_timeout_rate,
+    orders.run_order_timeout_rate, orders.run_unmatched_pays,
     topic.run_hot_items_from_topic_report, audits.run_event_type_profile,
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -28,7 +28,8 @@ def test_no_python_in_batch_plans(spark, sf_dir, job):
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):
-    plan = plan_text(orders.run_order_outcomes(spark, sf_dir))
+    from eventide.sources.tables import read_table
+    plan = plan_text(orders.order_outcomes(read_table(spark, sf_dir, "order_events")))
     assert "ReadSchema: struct<order_id:bigint,event_type:string,event_time:bigint,seq:bigint>" in plan
     plan = plan_text(logins.run_login_bursts(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,fail)]" in plan
