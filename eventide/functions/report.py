@@ -13,10 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.timefmt import utc_text
-
-# Window ends print like java.sql.Timestamp, for example 2026-03-02 01:05:00.0
-END_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
+from eventide.functions.timefmt import utc_timestamp_text
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,10 @@ URLS = ReportStyle("=" * 45 + "\n", "时间： ", "No%d:  URL=%s  流量=%d\n",
 
 
 def report_text(window_end: Column, ranked: Column, key_field: str, style: ReportStyle) -> Column:
-    """Fold a sorted array of ``struct(rank, <key_field>, cnt)`` into one report string."""
+    """Fold a sorted array of ``struct(rank, <key_field>, cnt)`` into one report string.
+
+    The time line shows the window end in UTC, for example ``2026-03-02 01:05:00.0``.
+    """
     lines = F.transform(ranked, lambda r: F.format_string(style.rank_line, r["rank"], r[key_field], r["cnt"]))
-    return F.concat(F.lit(style.header), F.lit(style.time_label), utc_text(window_end, END_FORMAT),
+    return F.concat(F.lit(style.header), F.lit(style.time_label), utc_timestamp_text(window_end),
                     F.lit("\n"), F.array_join(lines, ""), F.lit(style.footer))

@@ -45,14 +45,23 @@ def floor_to(us: Column, step_us: int) -> Column:
     return us - F.pmod(us, F.lit(step_us))
 
 
-def utc_text(ts: Column, fmt: str) -> Column:
-    """Format a TIMESTAMP as UTC wall-clock text, whatever the session time zone.
+def utc_timestamp_text(ts: Column) -> Column:
+    """A TIMESTAMP as UTC text ``yyyy-MM-dd HH:mm:ss.S``, whatever the session time zone.
 
-    ``date_format`` renders in the session zone; shifting the instant by the session
-    zone's offset first makes the rendered wall clock the UTC one.
+    Built from the epoch value with integer arithmetic, so daylight-saving gaps of the
+    session zone cannot shift it. The last digit is the tenth of a second.
     """
-    zone = F.current_timezone()
-    return F.date_format(F.to_utc_timestamp(ts, zone), fmt)
+    us = F.unix_micros(ts)
+    secs = F.floor(us / 1_000_000).cast("long")
+    day_secs = F.pmod(secs, F.lit(86400))
+    date = F.date_from_unix_date(F.floor(secs / 86400).cast("int")).cast("string")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(date, F.lit(" "), two(F.floor(day_secs / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(day_secs, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(day_secs, F.lit(60))),
+                    F.lit("."), F.floor(F.pmod(us, F.lit(1_000_000)) / 100_000).cast("string"))
 
 
 def utc_date(ts: Column) -> Column:

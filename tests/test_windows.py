@@ -114,6 +114,20 @@ def test_report_is_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_report_time_inside_a_daylight_saving_gap(spark):
+    # 2026-03-08 02:30 UTC falls where New York clocks jump from 02:00 to 03:00 local.
+    ranked = hot_items(behaviors(spark, ["1,10,100,pv,1772937000"]))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        texts = [r.report for r in ranking_report(ranked, "item_id", ITEMS).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    times = sorted(t.split("\n")[1] for t in texts)
+    assert times[0] == "时间：2026-03-08 02:35:00.0" and times[-1] == "时间：2026-03-08 03:30:00.0"
+    assert len(times) == 12
+
+
 def test_plan_prunes_columns_and_limits_before_shuffle(spark, sf_dir):
     from eventide.plans.items import run_hot_items
     plan = run_hot_items(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
