@@ -1,8 +1,8 @@
 """Ingest of raw lines and topic records into typed rows, with a quarantine.
 
 Each ingest function parses in one ``select`` of JVM expressions (see
-:mod:`eventide.functions.parsing`), so the scan, the split and the casts run inside one
-whole-stage-codegen span and only the ``line`` column is read.
+:mod:`eventide.functions.parsing`), so the scan, the field cuts and the casts run inside
+one whole-stage-codegen span and only the ``line`` column is read.
 
 ``on_error`` decides what happens to a line that does not parse:
 
@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 
 BEHAVIOR_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 ACCESS_LOG_COLUMNS = ["ip", "user_id", "ts", "method", "url"]
-TOPIC_POSITION = ["topic_partition", "msg_offset"]
 
 
 def _check_mode(on_error: str) -> None:
@@ -101,9 +100,15 @@ def topic_rejects(records: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write rejected input to ``path`` (Parquet) and return how many rows it holds."""
+    """Write rejected input to ``path`` (Parquet) and return how many rows it holds.
+
+    The count is also written beside it, to ``<path>_count`` (JSON), for monitoring.
+    """
+    spark = rejects.sparkSession
     rejects.write.mode(mode).parquet(path)
-    count = rejects.sparkSession.read.parquet(path).count()
+    count = spark.read.parquet(path).count()
+    spark.createDataFrame([(path, count)], "quarantine string, rows long").coalesce(1) \
+        .write.mode("overwrite").json(path.rstrip("/") + "_count")
     if count:
         log.warning("quarantined %d rows at %s", count, path)
     return count
