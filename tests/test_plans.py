@@ -27,6 +27,12 @@ def test_no_python_in_batch_plans(spark, sf_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_no_single_partition_stage(spark, sf_dir, job):
+    plan = plan_text(job(spark, sf_dir))
+    assert "SinglePartition" not in plan and "Exchange SinglePartition" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf_dir):
     from eventide.sources.tables import read_table
     plan = plan_text(orders.order_outcomes(read_table(spark, sf_dir, "order_events")))
