@@ -127,12 +127,22 @@ def hot_items_from_topic(spark: SparkSession, tables_dir: str, n: int = 3, resta
     schema = SCHEMAS["behavior_messages"]
     raw = run.with_control(table_stream(spark, tables_dir, "behavior_messages"), schema)
     records = from_exported_records(raw).where(F.col("topic") == topic)
+    quarantine_topic_stream(run, records)
     rows = topic_behavior_events(records, on_error="drop")
     end = (topic, -1, -1, None, None, BEHAVIOR_END_LINE.encode("utf-8"))
     return ranked_window_stream(run, rows, "item_id", F.col("behavior") == "pv", n, "1 hour", "5 minutes",
                                 "0 seconds", end, schema, restart)
 
 
+def quarantine_topic_stream(run: BoundedRun, records: DataFrame) -> str:
+    """Write the unusable records of a topic stream, with their position, to a quarantine."""
+    folder = run.output("rejects")
+    quarantine = BoundedRun(run.spark, os.path.join(run.root, "reject-job"))
+    quarantine.start(lambda ck: topic_rejects(records).writeStream.foreachBatch(per_batch(folder))
+                     .option("checkpointLocation", ck))
+    return folder
+
+
 def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True,
                             topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Land decoded topic records in a table, exactly once per record across restarts."""
