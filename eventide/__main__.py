@@ -43,6 +43,7 @@ JOBS = {
     "hot_urls_wide": urls.run_hot_urls_wide,
     "hot_ips": urls.run_hot_ips,
     "url_distinct_ips_approx": urls.run_url_distinct_ips_approx,
+    "url_sessions": urls.run_url_sessions,
     "login_bursts": logins.run_login_bursts,
     "login_repeat_failures": logins.run_login_repeat_failures,
     "login_bursts_wide": logins.run_login_bursts_wide,

@@ -138,3 +138,37 @@ def nearest_target(events: DataFrame, key: str, is_anchor: Column, is_target: Co
     joined = anchors.join(lookup, [key, "_b"], "left")
     near = F.coalesce(F.col("_near"), F.col("_beyond"))
     return joined.select(*cols, near["t"].alias("target_time"), near["s"].alias("target_seq"))
+
+
+def sessions(events: DataFrame, key: str, time: str, tie: str, gap: int, bucket: int) -> DataFrame:
+    """Number each key's events into sessions split by ``gap`` of inactivity.
+
+    Events are ordered by ``(time, tie)``; an event starts a new session when the key's
+    previous event is ``gap`` or more before it (or there is none). Returns the input rows
+    plus ``session_no`` (1, 2, ... per key in time order).
+
+    A key's time line is cut into buckets of length ``bucket`` (at least ``gap``): the
+    previous event is found inside the bucket, with the events of the last ``gap`` before
+    the bucket copied in as context, and session numbers are carried across buckets by a
+    running sum over one summary row per (key, bucket).
+    """
+    if bucket < gap:
+        raise ValueError("bucket must be at least the gap")
+    cols = events.columns
+    start = floor_to(F.col(time), bucket)
+    near_end = F.col(time) - start >= bucket - gap
+    copies = F.when(near_end, F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx")),
+                                      F.struct((start + bucket).alias("b"), F.lit(True).alias("ctx"))))
+    copies = copies.otherwise(F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx"))))
+    spread = (events.select(*cols, F.explode(copies).alias("_c"))
+              .select(*cols, F.col("_c.b").alias("_b"), F.col("_c.ctx").alias("_ctx")))
+    w = Window.partitionBy(key, "_b").orderBy(F.col(time), F.col(tie))
+    prev = F.lag(F.col(time), 1).over(w)
+    marked = (spread.withColumn("_start", (prev.isNull() | (F.col(time) - prev >= gap)).cast("int"))
+              .where(~F.col("_ctx")))
+    local = marked.withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = local.groupBy(key, "_b").agg(F.sum("_start").alias("_n"))
+    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(key, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    return (local.join(before, [key, "_b"])
+            .select(*cols, (F.col("_before") + F.col("_local")).cast("long").alias("session_no")))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.report import URLS, ReportStyle
-from eventide.functions.timefmt import utc_date
+from eventide.functions.timefmt import duration_us, utc_date
+from eventide.operators.patterns import sessions
 from eventide.operators.windows import ranking_report, sliding_counts, top_n
 from eventide.plans.common import quarantine_access_log_lines, requests
 
@@ -55,6 +56,24 @@ def url_distinct_ips(rows: DataFrame, method: str = GET, lg_k: int = 14) -> Data
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).alias("ips_est")))
 
 
+def url_sessions(rows: DataFrame, gap: str = "30 minutes", bucket: str = "1 day") -> DataFrame:
+    """Request sessions per client IP, split by ``gap`` of inactivity.
+
+    Every valid request counts, whatever its method. Requests are ordered by time, ties
+    by URL; a request ``gap`` or more after the IP's previous one starts a new session.
+    One row per session: ``ip, session_no, session_start, session_end`` (first and last
+    request times), ``requests``, ``first_url`` and ``last_url``.
+    """
+    order = F.struct(F.col("_us"), F.col("url"))
+    numbered = sessions(rows.select("ip", "url", F.unix_micros("ts").alias("_us")), "ip", "_us", "url",
+                        duration_us(gap), duration_us(bucket))
+    return (numbered.groupBy("ip", "session_no")
+            .agg(F.timestamp_micros(F.min("_us")).alias("session_start"),
+                 F.timestamp_micros(F.max("_us")).alias("session_end"),
+                 F.count(F.lit(1)).alias("requests"),
+                 F.min_by("url", order).alias("first_url"), F.max_by("url", order).alias("last_url")))
+
+
 # Runners over a tables folder -------------------------------------------------------
 
 def run_access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,5 +109,9 @@ def run_hot_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_ips(requests(spark, tables_dir))
 
 
+def run_url_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return url_sessions(requests(spark, tables_dir))
+
+
 def run_url_distinct_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_distinct_ips(requests(spark, tables_dir))

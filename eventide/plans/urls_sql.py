@@ -71,3 +71,20 @@ FROM ranked WHERE rn <= 5 GROUP BY end_s"""
 URL_DISTINCT_IPS_EXACT_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT CAST(ts AS DATE) AS day, url, count(DISTINCT ip) AS ips_est
 FROM log_rows WHERE method = 'GET' GROUP BY ALL"""
+
+# Sessions per IP with window functions over the whole time line of each IP.
+URL_SESSIONS_SQL = f"""WITH {LOG_ROWS_CTE},
+ordered AS (
+  SELECT ip, url, epoch_us(ts) AS us,
+         lag(epoch_us(ts)) OVER (PARTITION BY ip ORDER BY epoch_us(ts), url) AS prev_us
+  FROM log_rows
+), flagged AS (
+  SELECT *, CASE WHEN prev_us IS NULL OR us - prev_us >= 1800000000 THEN 1 ELSE 0 END AS is_start FROM ordered
+), numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY ip ORDER BY us, url ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM flagged
+)
+SELECT ip, CAST(session_no AS BIGINT) AS session_no, make_timestamp(min(us)) AS session_start,
+       make_timestamp(max(us)) AS session_end, count(*) AS requests,
+       arg_min(url, (us, url)) AS first_url, arg_max(url, (us, url)) AS last_url
+FROM numbered GROUP BY ip, session_no"""

@@ -34,6 +34,7 @@ BATCH = [
     (urls.run_url_window_counts, urls_sql.URL_WINDOW_COUNTS_SQL),
     (urls.run_hot_urls_wide, urls_sql.HOT_URLS_WIDE_SQL),
     (urls.run_hot_ips, urls_sql.HOT_IPS_SQL),
+    (urls.run_url_sessions, urls_sql.URL_SESSIONS_SQL),
     (logins.run_login_bursts, logins_sql.LOGIN_BURSTS_SQL),
     (logins.run_login_repeat_failures, logins_sql.LOGIN_REPEAT_FAILURES_SQL),
     (logins.run_login_bursts_wide, logins_sql.LOGIN_BURSTS_WIDE_SQL),
