@@ -51,6 +51,7 @@ JOBS = {
     "login_fail_sequences": logins.run_login_fail_sequences,
     "login_fail_sequences_wide": logins.run_login_fail_sequences_wide,
     "login_alert_summary": logins.run_login_alert_summary,
+    "login_takeover_suspects": logins.run_login_takeover_suspects,
     "order_outcomes": orders.run_order_outcomes,
     "order_outcomes_wide": orders.run_order_outcomes_wide,
     "order_timeouts": orders.run_order_timeouts,

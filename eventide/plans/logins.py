@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import duration_ms
-from eventide.operators.patterns import bursts, repeated_sequence
+from eventide.operators.patterns import bursts, nearest_target, repeated_sequence
 from eventide.sources.tables import read_table
 
 FAIL = "fail"
@@ -65,6 +65,29 @@ def login_alert_summary(events: DataFrame, gap: str = "2 seconds", within: str =
                     F.coalesce("sequences", F.lit(0)).alias("sequences")))
 
 
+def login_takeover_suspects(events: DataFrame, gap: str = "2 seconds", within: str = "10 minutes") -> DataFrame:
+    """Bursts of failures followed, within ``within``, by a success from another IP.
+
+    For each burst alert (the burst's first failure), the user's first successful login
+    after it in ``(event_time, seq)`` order is looked up; the alert is kept when that
+    success comes at most ``within`` later from a known IP other than the alert's. Returns
+    ``user_id, burst_time, burst_ip, success_time, success_ip``.
+    """
+    within_ms = duration_ms(within)
+    alerts = login_bursts(events, gap)
+    successes = events.where(F.col("event_type") == "success").select("user_id", "ip", "event_time", "seq")
+    marked = (alerts.select("user_id", "event_time", "seq", F.lit(True).alias("_alert"))
+              .unionByName(successes.select("user_id", "event_time", "seq", F.lit(False).alias("_alert"))))
+    found = nearest_target(marked, "user_id", F.col("_alert"), ~F.col("_alert"), "after")
+    near = found.where(F.col("target_time").isNotNull() & (F.col("target_time") - F.col("event_time") <= within_ms))
+    success_ip = successes.select("user_id", F.col("seq").alias("target_seq"), F.col("ip").alias("success_ip"),
+                                  F.col("event_time").alias("success_time")).dropDuplicates(["user_id", "target_seq"])
+    burst_ip = alerts.select("user_id", "seq", F.col("ip").alias("burst_ip")).dropDuplicates(["user_id", "seq"])
+    return (near.join(success_ip, ["user_id", "target_seq"]).join(burst_ip, ["user_id", "seq"])
+            .where(F.col("success_ip").isNotNull() & ~F.col("success_ip").eqNullSafe(F.col("burst_ip")))
+            .select("user_id", F.col("event_time").alias("burst_time"), "burst_ip", "success_time", "success_ip"))
+
+
 def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "login_events")
 
@@ -93,5 +116,9 @@ def run_login_fail_sequences_wide(spark: SparkSession, tables_dir: str) -> DataF
     return login_fail_sequences(logins(spark, tables_dir), within="24 hours")
 
 
+def run_login_takeover_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return login_takeover_suspects(logins(spark, tables_dir))
+
+
 def run_login_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_alert_summary(logins(spark, tables_dir))

@@ -59,3 +59,16 @@ s AS (SELECT user_id, count(*) AS sequences FROM seqs GROUP BY user_id)
 SELECT coalesce(b.user_id, s.user_id) AS user_id, coalesce(bursts, 0) AS bursts,
        coalesce(sequences, 0) AS sequences
 FROM b FULL OUTER JOIN s ON b.user_id = s.user_id"""
+
+LOGIN_TAKEOVER_SUSPECTS_SQL = f"""WITH bursts AS ({LOGIN_BURSTS_SQL}),
+s AS (SELECT * FROM login_events WHERE event_type = 'success'),
+nexts AS (
+  SELECT b.user_id, b.event_time, b.ip,
+         (SELECT arg_min(struct_pack(t := s.event_time, ip := s.ip), struct_pack(t := s.event_time, q := s.seq))
+          FROM s WHERE s.user_id = b.user_id
+            AND (s.event_time > b.event_time OR (s.event_time = b.event_time AND s.seq > b.seq))) AS nxt
+  FROM bursts b
+)
+SELECT user_id, event_time AS burst_time, ip AS burst_ip, nxt.t AS success_time, nxt.ip AS success_ip
+FROM nexts
+WHERE nxt.t IS NOT NULL AND nxt.t - event_time <= 600000 AND nxt.ip IS NOT NULL AND nxt.ip IS DISTINCT FROM ip"""

@@ -42,6 +42,7 @@ BATCH = [
     (logins.run_login_fail_sequences, logins_sql.LOGIN_FAIL_SEQUENCES_SQL),
     (logins.run_login_fail_sequences_wide, logins_sql.LOGIN_FAIL_SEQUENCES_WIDE_SQL),
     (logins.run_login_alert_summary, logins_sql.LOGIN_ALERT_SUMMARY_SQL),
+    (logins.run_login_takeover_suspects, logins_sql.LOGIN_TAKEOVER_SUSPECTS_SQL),
     (orders.run_order_outcomes, orders_sql.ORDER_OUTCOMES_SQL),
     (orders.run_order_outcomes_wide, orders_sql.ORDER_OUTCOMES_WIDE_SQL),
     (orders.run_order_timeouts, orders_sql.ORDER_TIMEOUTS_SQL),
