@@ -168,14 +168,15 @@ def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool
     return read_batches(spark, table, schema)
 
 
-def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Page views per item and window, upserted into a table after every micro-batch.
 
     Without a ``lateness`` limit no window is ever closed, so the state keeps every
     window; set one to bound it (rows later than that are then dropped).
     """
     run = BoundedRun(spark, work_dir(spark, "item-window-live"))
-    rows = behavior_events(table_stream(spark, tables_dir, "behavior_lines"), on_error="drop")
+    rows = behavior_events(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), on_error="drop")
     if lateness:
         rows = rows.withWatermark("ts", lateness)
     counts = (rows.where(F.col("behavior") == "pv")
@@ -194,11 +195,17 @@ def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str
 
 
 def _pattern_stream(run: BoundedRun, source: DataFrame, detect, out_schema: T.StructType,
-                    end_row: tuple, schema: T.StructType, restart: bool, routes: dict | None = None):
+                    end_row: tuple, schema: T.StructType, restart: bool, routes: dict | None = None,
+                    after_batch=None):
     stream = detect(run.with_control(source, schema))
     if routes is None:
         routes = {"all": (run.output("all"), lambda b: b)}
-    sink = split_per_batch(routes)
+    write_routes = split_per_batch(routes)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_routes(batch, batch_id)
+        if after_batch is not None:
+            after_batch(batch, batch_id)
 
     def writer(checkpoint: str):
         return stream.writeStream.foreachBatch(sink).outputMode("append").option("checkpointLocation", checkpoint)
@@ -230,17 +237,29 @@ def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, within: st
 
 
 def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15 minutes",
-                          restart: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order outcomes on a stream: successes to the main output, timeouts to a side output."""
+                          restart: bool = False, max_files_per_trigger: int | None = None,
+                          status_table: str | None = None) -> DataFrame:
+    """Order outcomes on a stream: successes to the main output, timeouts to a side output.
+
+    With ``status_table``, every micro-batch's outcomes are also merged into that table,
+    keyed by the create's ``seq`` (see :func:`eventide.plans.landing.merge_by_key`); a
+    replayed micro-batch merges to the same rows.
+    """
     run = BoundedRun(spark, work_dir(spark, "order-outcomes-stream"))
     bound_s = duration_ms(bound) // 1000
     routes = {
         "success": (run.output("success"), lambda b: b.where(F.col("status") == "success")),
         "timeout": (run.output("timeout"), lambda b: b.where(F.col("status") == "timeout")),
     }
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch.select("order_id", "seq", "status", "create_time", "deadline"), status_table,
+                     part=F.date_from_unix_date(F.floor(F.col("create_time") / 86400).cast("int")))
+
     out = _pattern_stream(run, table_stream(spark, tables_dir, "order_events", max_files_per_trigger),
                           lambda s: stream_order_outcomes(s, bound_s, END_OF_INPUT_S), OUTCOME_OUT,
-                          ORDER_END_ROW, SCHEMAS["order_events"], restart, routes)
+                          ORDER_END_ROW, SCHEMAS["order_events"], restart, routes,
+                          after_batch=upsert if status_table else None)
     return out["success"].unionByName(out["timeout"])
 
 

@@ -134,3 +134,28 @@ def test_order_stream_restart_equals_batch(spark, tmp_path):
     batch = spark.createDataFrame(rows, SCHEMAS["order_events"])
     got = streams.order_outcomes_stream(spark, folder, restart=True, max_files_per_trigger=1)
     assert bag(got.collect()) == bag(order_outcomes(batch).collect())
+
+
+def test_order_stream_upserts_status_table(spark, tmp_path):
+    from eventide.plans.landing import read_merged
+    rows = order_rows(6)
+    rows += rows[:20]  # redelivered events keep their seq
+    folder = write_parts(str(tmp_path), "order_events", chunks(rows, 4))
+    table = str(tmp_path / "status")
+    streams.order_outcomes_stream(spark, folder, max_files_per_trigger=1, status_table=table)
+    batch = order_outcomes(spark.createDataFrame(rows, SCHEMAS["order_events"]))
+    want = {(r.order_id, r.seq, r.status, r.create_time, r.deadline) for r in batch.collect()}
+    got = [tuple(r) for r in read_merged(spark, table).select("order_id", "seq", "status", "create_time",
+                                                               "deadline").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_live_window_counts_upserted_over_micro_batches(spark, tmp_path):
+    from eventide.plans.items import window_counts
+    lines = behavior_lines(7)
+    folder = write_parts(str(tmp_path), "behavior_lines", chunks(lines, 5))
+    got = streams.item_window_counts_live(spark, folder, max_files_per_trigger=1)
+    want = window_counts(ingest.behavior_events(spark.createDataFrame(lines, "line string"), on_error="drop"))
+    rows = got.collect()
+    assert len(rows) == len({(r.window_end, r.item_id) for r in rows})
+    assert bag(rows) == bag(want.select("window_end", "item_id", "cnt").collect())
