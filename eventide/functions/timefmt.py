@@ -67,8 +67,3 @@ def utc_timestamp_text(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a TIMESTAMP."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """The start of the UTC clock hour holding a TIMESTAMP."""
-    return F.timestamp_seconds(floor_to(F.unix_seconds(ts), 3600))

@@ -21,7 +21,6 @@ from eventide.sources.tables import read_table
 
 FAIL = "fail"
 ALERT_COLUMNS = ["user_id", "ip", "event_type", "event_time", "seq"]
-SEQUENCE_COLUMNS = ["user_id", "first_ip", "second_ip", "event_type", "first_time", "first_seq"]
 
 
 def is_failure():

@@ -263,13 +263,6 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15
     return out["success"].unionByName(out["timeout"])
 
 
-LATE_ROWS = T.StructType([
-    T.StructField("job", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("key", T.StringType()), T.StructField("lost_windows", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
-
-
 def _window_job_with_late_rows(run: BoundedRun, rows: DataFrame, key: str, where, size: str, slide: str,
                                delay: str, end_row: tuple, schema: T.StructType):
     """Run a windowed count stream and, on the same micro-batches, its late-row tracker."""
