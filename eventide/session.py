@@ -7,7 +7,6 @@ every executor sees them and a lost executor can be replaced without losing stat
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,38 +54,26 @@ def build_session(app_name: str = "eventide", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, with its scheme.
 
     When the setting is missing on a local session (as in unit tests), a fresh folder is
-    made and registered; on a cluster a missing setting is an error, because a folder local
-    to the driver machine would not be visible to executors.
+    made and registered with the Spark context; on a cluster a missing setting is an error,
+    because a folder local to one machine would not be visible to the others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="eventide-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"file://{tempfile.mkdtemp(prefix='eventide-')}"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of one job under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = os.path.join(_strip_scheme(root), "eventide", f"{name}-{uuid.uuid4().hex[:12]}")
-    if _is_local_path(root):
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """The path of a new folder for one run of one job under the shared checkpoint folder.
 
-
-def _is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+    Spark's writers create it, on whatever file system it names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/eventide/{name}-{uuid.uuid4().hex[:12]}"
