@@ -31,6 +31,7 @@ from eventide.llm.chunks import Memory, chunk_numbers
 from eventide.llm.tables import id_and_text, read_table, slices
 
 MODEL_FILE = "word_bpe_49k.json"
+CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 
 
 def default_model() -> str:
@@ -160,6 +161,10 @@ class Bpe:
         """
         return chunk_numbers(texts, self.chunks)
 
+    def count(self, text: str) -> int:
+        """The number of ids of one short text."""
+        return sum(map(len, map(self.chunks.__getitem__, CHUNK.findall(text)))) // 4
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens of ``ids`` joined by one space, in UTF-8."""
         starts, ends = self.offsets[ids].tolist(), self.offsets[ids + 1].tolist()

@@ -8,6 +8,7 @@ around them since no token reaches over it, and corrects the sums on the way up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,13 @@ class CountedText:
     An emptied segment stays as an empty leaf, and one that grows is kept whole.
     """
 
-    def __init__(self, text: str, bpe: Bpe):
+    def __init__(self, segments: list[str], counts: np.ndarray, bpe: Bpe):
         self.bpe = bpe
-        self.segments = segments_of(text)
-        self.leaves = 1 << (len(self.segments) - 1).bit_length()
-        ids, ends = bpe.encode(pa.array(self.segments))
+        self.segments = segments
+        self.leaves = 1 << (len(segments) - 1).bit_length()
         self.tokens, self.characters = np.zeros((2, 2 * self.leaves), np.int64)
-        self.tokens[self.leaves:self.leaves + len(ends)] = np.diff(ends, prepend=0)
-        self.characters[self.leaves:self.leaves + len(ends)] = [len(s) for s in self.segments]
+        self.tokens[self.leaves:self.leaves + len(segments)] = counts
+        self.characters[self.leaves:self.leaves + len(segments)] = [len(s) for s in segments]
         for level in range(self.leaves.bit_length() - 2, -1, -1):
             nodes = np.arange(1 << level, 2 << level)
             for sums in (self.tokens, self.characters):
@@ -84,12 +84,12 @@ class CountedText:
         while last + 1 < len(self.segments) and not (text and text[-1] in SPACES) and not self._starts_with_space(last + 1):
             last += 1
             text += self.segments[last]
-        ids, _ = self.bpe.encode(pa.array([text]))
+        tokens = self.bpe.count(text)
         self.encoded += len(text)
         for segment in range(first, last + 1):
             own = text if segment == first else ""
             self.segments[segment] = own
-            self._put(segment, len(ids) if segment == first else 0, len(own))
+            self._put(segment, tokens if segment == first else 0, len(own))
 
     def _ends_in_space(self, segment: int) -> bool:
         return self.segments[segment][-1:] in tuple(SPACES)
@@ -126,8 +126,11 @@ def edited_counts(docs: DataFrame, edits: DataFrame, model: str | None = None, i
         bpe = load(path)
         for batch in slices(batches, 1):
             rows = []
-            for doc_id, text, changes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counted = CountedText(text, bpe)
+            segments = [segments_of(text) for text in batch.column(1).to_pylist()]
+            _, ends = bpe.encode(pa.array(list(chain.from_iterable(segments)), pa.string()))
+            counts = np.split(np.diff(ends, prepend=0), np.cumsum([len(s) for s in segments])[:-1])
+            for doc_id, changes, own, each in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), segments, counts, strict=True):
+                counted = CountedText(own, each, bpe)
                 before = counted.count
                 for change in changes or []:
                     counted.edit(change["start"], change["end"], change["new_text"])
