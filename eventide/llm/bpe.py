@@ -19,11 +19,11 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +86,7 @@ class Bpe:
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         self.blob = b"".join(pieces)
 
-        self.compatible = Memory(lambda pair: self._compatible(*pair), 2_000_000)
+        self.compatible = Memory(lambda pair: self._compatible(pair >> 16, pair & 0xFFFF), 1_000_000)
         self.words = Memory(self._encode_word)
         self.chunks = Memory(self._encode_chunk)
 
@@ -112,27 +112,18 @@ class Bpe:
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
         symbols = data[:-1].decode("latin-1") + chr(data[-1] + 256)
-        taken = [token for _, token in self.automaton.iter_long(symbols)]
-        if not all(map(self.compatible.__getitem__, pairwise(taken))):
-            taken = self._backtrack(symbols)
-        return array("I", taken).tobytes()
-
-    def _backtrack(self, symbols: str) -> list[int]:
-        length, shorter, compatible = self.length, self.shorter, self.compatible
-        longest = [0] * len(symbols)
-        for end, token in self.automaton.iter(symbols):  # of one end, the longest token comes first
-            start = end - length[token] + 1
-            longest[start] = token  # a later end is a longer token
-        closed = set()
+        size, length, shorter, compatible = len(symbols), self.length, self.shorter, self.compatible
+        longest = self.automaton.iter_long  # its first match from a place on is the longest token there
+        closed = set()  # places from which the rest cannot be encoded
         taken: list[int] = []
-        at, last, token = 0, None, longest[0]
+        at, last, token = 0, None, next(longest(symbols))[1]
         while True:
             end = at + length[token]
-            if end not in closed and (last is None or compatible[last, token]):
+            if end not in closed and (last is None or compatible[last << 16 | token]):
                 taken.append(token)
-                if end == len(symbols):
-                    return taken
-                at, last, token = end, token, longest[end]
+                if end == size:
+                    return array("I", taken).tobytes()
+                at, last, token = end, token, next(longest(symbols, end))[1]
                 continue
             token = shorter[token]
             while token is None:
@@ -142,23 +133,32 @@ class Bpe:
                 last = taken[-1] if taken else None
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk and chunk.isascii():
+            low = chunk.lower()
+            if low.isalpha():
+                return self.words[low]
+            if low[-1] in ",." and low[:-1].isalpha():
+                return self.words[low[:-1]] + self.words[low[-1]]
         out = []
         for part in self.special_pattern.split(chunk):
             if part in self.special:
-                out.append(np.array([self.special[part]], "<u4").tobytes())
+                out.append(array("I", [self.special[part]]).tobytes())
                 continue
-            if part.isascii():
-                part = part.lower()
-            else:  # character by character: a capital sigma at a word's end has no special form
-                part = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
+            part = unicodedata.normalize("NFC", part)
+            # Character by character, as a capital sigma at a word's end has no special form.
+            part = "".join(map(str.lower, part)) if "\u03a3" in part else part.lower()
             out.extend(map(self.words.__getitem__, self.word_pattern.findall(part)))
         return b"".join(out)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every text in turn, as unsigned 32-bit numbers, and each text's end in them.
 
-        No token reaches over ASCII white space, so texts are encoded chunk by chunk.
+        No token reaches over ASCII white space, so texts are encoded chunk by chunk. Letters
+        are lower-cased first, which makes fewer different chunks, unless a special token,
+        which has a fixed case, may occur.
         """
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
         return chunk_numbers(texts, self.chunks)
 
     def count(self, text: str) -> int:

@@ -8,29 +8,44 @@ import pyarrow.compute as pc
 
 
 class Memory(dict):
-    """Results of ``compute`` by key, emptied when it holds ``most`` entries."""
+    """Results of ``compute`` by key, for about the last ``most`` keys or more, at most twice as many."""
 
-    def __init__(self, compute, most: int = 500_000):
+    def __init__(self, compute, most: int = 350_000):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of other than ASCII white space of every text in turn, and each text's end in them."""
+    trimmed = pc.ascii_trim(texts, " \t\n\v\f\r")
+    words = pc.ascii_split_whitespace(trimmed)
+    # An empty text is split into one empty word.
+    counts = words.value_lengths().to_numpy() - (pc.binary_length(trimmed).to_numpy() == 0)
+    words = words.flatten()
+    if counts.sum() < len(words):
+        words = words.filter(pc.greater(pc.binary_length(words), 0))
+    return words, np.cumsum(counts, dtype=np.int64)
+
+
 def chunk_numbers(texts: pa.Array, numbers: Memory) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of every text in turn, and each text's end in them.
 
     Texts are cut at ASCII white space; ``numbers`` gives a chunk's numbers as the bytes of
     unsigned 32-bit values.
     """
-    chunks = pc.ascii_split_whitespace(texts)
-    coded = chunks.flatten().dictionary_encode()
-    known = list(map(numbers.__getitem__, coded.dictionary.to_pylist()))
+    chunks, cuts = words_of(texts)
+    coded = chunks.dictionary_encode()
+    known = list(map(numbers.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
     values = np.frombuffer(b"".join(known), "<u4")
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
     starts = np.cumsum(sizes) - sizes
@@ -39,5 +54,4 @@ def chunk_numbers(texts: pa.Array, numbers: Memory) -> tuple[np.ndarray, np.ndar
     ends = np.concatenate([[0], np.cumsum(each)])
     source = np.repeat(starts[which] - ends[:-1], each)
     source += np.arange(len(source))
-    cuts = chunks.offsets.to_numpy()
-    return values[source], ends[cuts[1:] - cuts[0]]
+    return values[source], ends[cuts]

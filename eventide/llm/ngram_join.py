@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.chunks import words_of
 from eventide.llm.components import components
 from eventide.llm.tables import id_and_text, read_table, slices, written
 
@@ -49,17 +51,16 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     Letters A-Z are lower-cased; words are runs of other than ASCII white space. A text of
     fewer than ``n`` words has its whole word sequence as one n-gram, one without words none.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = words.flatten().dictionary_encode()
+    words, ends = words_of(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
     names = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(names, categorize=False) if len(names) else np.zeros(0, np.uint64)
     each = hashes[coded.indices.to_numpy()]
-    ends = words.offsets.to_numpy() - words.offsets[0].as_py()
     grams = np.full(max(0, len(each) - n + 1), n, np.uint64)
     for k in range(n):
         grams = mixed(grams * LIGHT + each[k:len(each) - n + 1 + k])
     sets = []
-    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+    for start, end in pairwise([0, *ends.tolist()]):
         if end - start >= n:
             found = np.sort(grams[start:end - n + 1])
             found = found[np.concatenate([[True], found[1:] != found[:-1]])]

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.chunks import words_of
 from eventide.llm.tables import id_and_text, id_remainder, read_table, slices
 
 LABELLED = 6000  # labelled documents that are learned from, at most
@@ -32,8 +33,8 @@ BLOCK = 512  # documents compared at once
 
 def term_counts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Term names, the term of every word and repeat, and the text that each is in."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
+    words, ends = words_of(texts)
+    coded = words.dictionary_encode()
     shapes = coded.dictionary
     for pattern, sign in ((r"[\p{Ll}\p{Lo}\p{Lm}]+", "x"), (r"\p{Lu}+", "X"), (r"\p{N}+", "9")):
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
@@ -41,7 +42,7 @@ def term_counts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     which = coded.indices.to_numpy()
     terms = shapes.indices.to_numpy()[which].astype(np.int64)
     names = shapes.dictionary.to_pylist()
-    owner = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
     all_terms, owners = [terms], [owner]
     for distance in range(1, REPEATS + 1):
         again = np.flatnonzero((which[distance:] == which[:-distance]) & (owner[distance:] == owner[:-distance]))
