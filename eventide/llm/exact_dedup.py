@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import id_and_text, read_table, written
 from eventide.session import work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = "spark.sql.streaming.stateStore"
+STATE_CONF = {
+    f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE}.rocksdb.allowFAllocate": "false",  # else each partition's store reserves disk it does not need
+}
 LOG_SCHEMA = "doc_id long, text_sha256 string, key string, locator string"
 Key = Callable[[Column], Column]
 
@@ -42,7 +47,8 @@ def log_arrivals(docs: DataFrame, folder: str, key: Key) -> DataFrame:
 def update_known(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Run the log's unread rows through the state; every known key with what is kept for it."""
     own = spark.newSession()
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE_CONF.items():
+        own.conf.set(name, value)
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     log = own.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/log/*")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "locator"))
