@@ -26,7 +26,8 @@ LEVELS = 5
 FIRST_LEVEL = 2  # phrases of the first level are a few characters and say little,
 SHORT = 60  # except in texts of fewer characters
 SLICE_CHARACTERS = 1 << 20
-BUCKET_ROWS = 5000  # documents that are neighbours in one task
+BUCKET_ROWS = 1000  # documents that follow each other in one bucket
+MOST_BUCKETS = 100_000  # beyond, buckets grow; they are read as a stream, so memory does not
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LOWEST = -(1 << 63)
 
@@ -118,8 +119,8 @@ def in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST)).alias("place"), F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows, least = docs.agg(F.count("*"), F.min("place")).first()
-    buckets = rows // BUCKET_ROWS + 1
-    cuts = docs.agg(F.percentile_approx("place", [i / buckets for i in range(1, buckets)] or [0.0], 10_000)).first()[0]
+    buckets = min(rows // BUCKET_ROWS + 1, MOST_BUCKETS)
+    cuts = docs.agg(F.percentile_approx("place", [i / buckets for i in range(1, buckets)] or [0.0], 10 * buckets)).first()[0]
     borders = np.array(sorted({least, *(cuts or [])} - {None}), np.int64)
 
     @F.pandas_udf("array<int>")
