@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed base-10 integer with optional surrounding white space; group 1 is the number.
-INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # The layout of a behaviour line: four integer fields around the behaviour text, the
 # fifth field ending at a comma or at the end. Matched once per line, from its start only,
 # so long trailing fields are never scanned.
@@ -28,19 +26,12 @@ ACCESS_LOG_LINE_PATTERN = r"^[^ ]* [^ ]* [^ ]* [0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0
 # Day, month, hour, minute and second take one or two digits, the year four.
 LOG_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 LOG_TIME_FORMAT = "d/M/yyyy:H:m:sZ"
-# Epoch seconds that a TIMESTAMP can hold: 0001-01-01 to 9999-12-31.
-MIN_EPOCH_S = -62135596800
-MAX_EPOCH_S = 253402300799
-
-
-
-def strict_integer(c: Column, type_name: str = "bigint") -> Column:
-    """The integer written in ``c``, or null unless the whole text is one in range."""
-    return F.regexp_extract(c, INTEGER_PATTERN, 1).try_cast(type_name)
-
+# Epoch seconds that a TIMESTAMP can hold, as 64-bit microseconds.
+MAX_EPOCH_S = (2 ** 63 - 1) // 1_000_000
+MIN_EPOCH_S = -MAX_EPOCH_S
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds to TIMESTAMP, null outside the representable years."""
+    """Epoch seconds to TIMESTAMP, null where it cannot hold them."""
     return F.when(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(seconds))
 
 

@@ -59,9 +59,17 @@ def bursts(events: DataFrame, key: str, is_hit: Column, gap: int | None, time: s
         copies = copies.otherwise(F.array(F.struct(start.alias("b"), F.lit(False).alias("ctx"))))
         spread = (hits.select(*cols, F.explode(copies).alias("_c"))
                   .select(*cols, F.col("_c.b").alias("_b"), F.col("_c.ctx").alias("_ctx")))
-        w = Window.partitionBy(key, "_b").orderBy(F.col(time)).rangeBetween(-gap, 0)
-        flushed = (spread.withColumn("_flush", F.min(F.col(time)).over(w) + gap)
-                   .where(~F.col("_ctx")))
+        # A hit's earliest neighbour is the first hit at or after ``t - gap``. Each hit marks its
+        # own time and asks at ``t - gap``; going back in time, the answer is the last mark
+        # passed, so one sorted scan serves a key however many hits its gap holds.
+        sides = F.array(F.struct(F.col(time).alias("at"), F.lit(False).alias("asks")),
+                        F.struct((F.col(time) - gap).alias("at"), F.lit(True).alias("asks")))
+        scan = (Window.partitionBy(key, "_b").orderBy(F.col("_s.at").desc(), F.col("_s.asks"))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        mark = F.when(~F.col("_s.asks"), F.col(time))
+        flushed = (spread.withColumn("_s", F.explode(sides)).where(~(F.col("_ctx") & F.col("_s.asks")))
+                   .withColumn("_flush", F.last(mark, ignorenulls=True).over(scan) + gap)
+                   .where(F.col("_s.asks")))
         grouped = flushed.groupBy(key, "_flush")
     agg = grouped.agg(F.count(F.lit(1)).alias("hits"), F.min_by(row, order).alias("_first"))
     return agg.where(F.col("hits") >= min_count).select(*[F.col(f"_first.{c}").alias(c) for c in cols], "hits")

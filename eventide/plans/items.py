@@ -85,15 +85,17 @@ def window_distinct_users(rows: DataFrame, size: str = "1 hour", slide: str = "5
 
 
 def hot_items_approx(rows: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
-                     max_items: int = 10000, candidates: int = 50) -> DataFrame:
+                     max_items: int = 10000, candidates: int | None = None) -> DataFrame:
     """Hot items from bounded-memory frequent-item sketches instead of exact counts.
 
     Each pane gets one sketch tracking at most ``max_items`` items (built with partial
     aggregation, so a hot pane is sketched map-side); a window combines the sketches of
-    its panes and estimates its top ``candidates``, which are then ranked by estimate,
-    ties by item. The estimate of an item is within about ``3.5 / max_items`` of the
+    its panes and estimates its top ``candidates`` (``n`` and 50 more, if not given), which
+    are then ranked by estimate, ties by item. The estimate of an item is within about ``3.5 / max_items`` of the
     window's total page views.
     """
+    candidates = max(candidates or n + 50, n)
+    max_items = max(max_items, candidates)
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")

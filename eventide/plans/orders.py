@@ -61,17 +61,13 @@ def order_timeouts(events: DataFrame, bound: str = "15 minutes") -> DataFrame:
             .select("order_id", "create_time", "deadline", "seq"))
 
 
-def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The main output (successes) and the side output (timeouts) of the order job."""
-    return (outcomes.where(F.col("status") == "success"), outcomes.where(F.col("status") == "timeout"))
-
-
 def write_outcomes(outcomes: DataFrame, folder: str) -> tuple[str, str]:
     """Write successes and timeouts to two separate outputs in one pass over the input.
 
-    The outputs are ``folder/status=success`` and ``folder/status=timeout``.
+    The outputs are ``folder/status=success`` and ``folder/status=timeout``. Both are replaced
+    whole, also when one of them gets no row, so an order paid late leaves the timeouts.
     """
-    outcomes.write.mode("overwrite").partitionBy("status").parquet(folder)
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(folder)
     return os.path.join(folder, "status=success"), os.path.join(folder, "status=timeout")
 
 

@@ -41,7 +41,7 @@ log = logging.getLogger(__name__)
 
 # End-of-input rows: valid events with the far-future time, of a type no job counts.
 BEHAVIOR_END_LINE = f"0,0,0,end-of-input,{END_OF_INPUT_S}"
-ACCESS_LOG_END_LINE = "0.0.0.0 - - 1/1/9999:00:00:00 +0000 END /end-of-input"
+ACCESS_LOG_END_LINE = "0.0.0.0 - - 31/12/9999:23:59:59 +0000 END /end-of-input"
 LOGIN_END_ROW = (0, None, "end-of-input", END_OF_INPUT_MS, -1)
 ORDER_END_ROW = (0, "end-of-input", END_OF_INPUT_S, -1)
 
@@ -143,12 +143,10 @@ def quarantine_topic_stream(run: BoundedRun, records: DataFrame) -> str:
     return folder
 
 
-def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True,
-                            topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Land decoded topic records in a table, exactly once per record across restarts."""
+def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True) -> DataFrame:
+    """Land the decoded records of all topics in a table, exactly once per record across restarts."""
     run = BoundedRun(spark, work_dir(spark, "topic-table"))
-    records = (from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
-               .where(F.col("topic") == topic))
+    records = from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
     table, quarantine = run.output("behavior"), run.output("rejects")
     cols = ["topic_partition", "msg_offset", "msg_ts", "user_id", "item_id", "category_id", "behavior", "ts"]
     sink = split_per_batch({

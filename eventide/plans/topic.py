@@ -21,10 +21,10 @@ from eventide.sources.tables import read_table
 from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 
 
-def exported_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records of ``topic`` in the exported ``behavior_messages`` table, in Kafka's layout."""
+def exported_records(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Records of ``topic``, or of all topics, in the exported ``behavior_messages`` table, in Kafka's layout."""
     records = from_exported_records(read_table(spark, tables_dir, "behavior_messages"))
-    return records.where(F.col("topic") == topic)
+    return records if topic is None else records.where(F.col("topic") == topic)
 
 
 def decode_behavior_records(records: DataFrame) -> DataFrame:
@@ -46,5 +46,5 @@ def run_behavior_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_hot_items_from_topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report text of the topic-fed hot-items job over the whole topic."""
-    ranked = hot_items_from_records(exported_records(spark, tables_dir))
+    ranked = hot_items_from_records(exported_records(spark, tables_dir, DEFAULT_TOPIC))
     return ranking_report(ranked, "item_id", ITEMS_FROM_TOPIC)

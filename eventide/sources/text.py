@@ -23,15 +23,6 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path).select(F.col("value").alias("line"))
 
 
-def to_console(df: DataFrame, rows: int = 20, truncate: bool = False):
-    """Print results: ``show`` for a batch frame, an append-mode console query for a stream."""
-    if df.isStreaming:
-        return (df.writeStream.format("console").outputMode("append")
-                .option("truncate", str(truncate).lower()).option("numRows", rows).start())
-    df.show(rows, truncate=truncate)
-    return None
-
-
 def print_reports(reports: DataFrame, text_col: str = "report", order_col: str = "window_end") -> None:
     """Print report text blocks in window order, as written (newlines kept).
 

@@ -25,8 +25,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
-# The end-of-input time: 9999-01-01 00:00:00 UTC, in epoch seconds and milliseconds.
-END_OF_INPUT_S = 253370764800
+# The end-of-input time in epoch seconds and milliseconds: in the last centuries that a
+# TIMESTAMP holds (about the year 293,500), with room for windows and timers after it.
+END_OF_INPUT_S = 9_200_000_000_000
 END_OF_INPUT_MS = END_OF_INPUT_S * 1000
 
 
@@ -79,6 +80,8 @@ class BoundedRun:
 
         ``once`` processes a single micro-batch, which stops the job part way.
         """
+        # Progress is kept for every micro-batch, as rows dropped as late are summed from it.
+        self.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
         w = writer(self.checkpoint)
         w = w.trigger(once=True) if once else w.trigger(availableNow=True)
         query = w.start()
@@ -87,7 +90,7 @@ class BoundedRun:
 
 
 def dropped_as_late(queries: list[StreamingQuery]) -> int:
-    """Rows the stateful operators dropped as late, over the recent batches of ``queries``."""
+    """Rows the stateful operators dropped as late, over all batches of ``queries``."""
     total = 0
     for q in queries:
         for p in q.recentProgress:

@@ -73,3 +73,9 @@ def test_pay_latency_quantiles_rank_error(spark, sf01_dir):
             at_most = sum(x <= v for x in values)
             target = q * len(values)
             assert below - 1 <= target <= at_most + 1
+
+
+def test_approximate_ranking_is_as_long_as_asked(spark):
+    rows = spark.range(200).selectExpr("id AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior",
+                                       "TIMESTAMP '2026-03-02 10:00:00' AS ts")
+    assert {r["count"] for r in items.hot_items_approx(rows, n=120).groupBy("window_end").count().collect()} == {120}

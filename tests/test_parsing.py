@@ -86,3 +86,9 @@ def test_topic_values(spark):
     assert [(r.topic_partition, r.msg_offset, r.item_id) for r in good] == [(0, 1, 10)]
     bad = {(r.topic_partition, r.msg_offset): r.reason for r in ingest.topic_rejects(recs).collect()}
     assert bad == {(0, 2): "invalid utf-8", (1, 1): "empty value", (1, 2): "invalid line"}
+
+
+def test_times_after_the_year_9999_are_valid(spark):
+    lines = spark.createDataFrame([("1,2,3,pv,1772409600000",), ("1,2,3,pv,9300000000000",)], "line string")
+    rows = ingest.behavior_events(lines, on_error="drop").select(F.unix_micros("ts")).collect()
+    assert [r[0] for r in rows] == [1772409600000 * 1_000_000]
