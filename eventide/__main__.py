@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventide.plans import audits, items, landing, logins, orders, streams, topic, urls
+from eventide.plans import audits, items, landing, logins, orders, streams, topic, urls, users
 from eventide.session import build_session
 from eventide.sources.text import print_reports
 
@@ -44,6 +44,9 @@ JOBS = {
     "hot_ips": urls.run_hot_ips,
     "url_distinct_ips_approx": urls.run_url_distinct_ips_approx,
     "url_sessions": urls.run_url_sessions,
+    "session_conversion": urls.run_session_conversion,
+    "user_retention": users.run_user_retention,
+    "item_purchase_funnel": users.run_item_purchase_funnel,
     "login_bursts": logins.run_login_bursts,
     "login_repeat_failures": logins.run_login_repeat_failures,
     "login_bursts_wide": logins.run_login_bursts_wide,

@@ -1,9 +1,13 @@
 """Streaming jobs: the rankings, detectors and landing jobs on Structured Streaming.
 
-Every job reads its input table as a file stream, runs until all available input is
-processed, then signals end of input (see :mod:`eventide.streaming.bounded`) so that
-the last windows and timers close. Results are written by exactly-once per-batch sinks
-into the job's folder under the shared checkpoint directory and read back.
+Each ``*_job`` function takes any streaming source in the right layout (files, a live
+topic) and a job folder. It starts the job there, or goes on with the one that an earlier
+process left, and passes further arguments, such as ``trigger``, to
+:meth:`eventide.streaming.bounded.StreamJob.start`. Results are written by exactly-once
+per-batch sinks into the job's folder.
+
+The ``*_stream`` functions run these jobs over a whole input table in a new folder, then
+signal end of input so that the last windows and timers close, and return the results.
 
 Window rankings are two steps: the streaming aggregate emits each (window, key) count
 once, when the watermark closes the window (append mode, state evicted), and each
@@ -16,34 +20,36 @@ checkpoint, which is how a job survives a driver restart or a redeploy.
 
 from __future__ import annotations
 
-import logging
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.report import ReportStyle
 from eventide.functions.timefmt import duration_ms, duration_us, floor_to, utc_date
 from eventide.operators.ingest import (access_log_events, behavior_events, topic_behavior_events,
                                        topic_rejects)
-from eventide.operators.windows import sliding_counts, streaming_window_counts, top_n
+from eventide.operators.windows import ranking_report, sliding_counts, streaming_window_counts, top_n
 from eventide.plans.landing import merge_by_key, read_merged
 from eventide.session import work_dir
 from eventide.sources.tables import SCHEMAS, read_table, table_path
+from eventide.sources.text import print_reports
 from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
-from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, BoundedRun, dropped_as_late, streamable_path
+from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, StreamJob, run_to_end, streamable_path
 from eventide.streaming.patterns import (BURST_OUT, OUTCOME_OUT, SEQUENCE_OUT, stream_login_bursts,
                                          stream_login_sequences, stream_order_outcomes)
 from eventide.streaming.late import late_rows_sink
-from eventide.streaming.sinks import per_batch, read_batches, split_per_batch
-
-log = logging.getLogger(__name__)
+from eventide.streaming.sinks import batch_folder, per_batch, read_batches, split_per_batch
 
 # End-of-input rows: valid events with the far-future time, of a type no job counts.
 BEHAVIOR_END_LINE = f"0,0,0,end-of-input,{END_OF_INPUT_S}"
-ACCESS_LOG_END_LINE = "0.0.0.0 - - 31/12/9999:23:59:59 +0000 END /end-of-input"
-LOGIN_END_ROW = (0, None, "end-of-input", END_OF_INPUT_MS, -1)
-ORDER_END_ROW = (0, "end-of-input", END_OF_INPUT_S, -1)
+BEHAVIOR_END_ROW = {"line": BEHAVIOR_END_LINE}
+BEHAVIOR_END_RECORD = {"topic": DEFAULT_TOPIC, "value": BEHAVIOR_END_LINE.encode("utf-8")}
+ACCESS_LOG_END_ROW = {"line": "0.0.0.0 - - 31/12/9999:23:59:59 +0000 END /end-of-input"}
+LOGIN_END_ROW = {"user_id": 0, "event_type": "end-of-input", "event_time": END_OF_INPUT_MS, "seq": -1}
+ORDER_END_ROW = {"order_id": 0, "event_type": "end-of-input", "event_time": END_OF_INPUT_S, "seq": -1}
 
 RANKED = {
     "item_id": T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("rank", T.IntegerType()),
@@ -60,232 +66,217 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(streamable_path(spark, table_path(tables_dir, name)))
 
 
-def _ranked_sink(out: str, key: str, n: int):
-    cols = [f.name for f in RANKED[key].fields]
-    return per_batch(out, lambda b: top_n(b, "window_end", key, n).select(*cols))
+def ranked_windows(job: StreamJob, key: str) -> DataFrame:
+    """All rows that a ranking job has written to its folder so far."""
+    return read_batches(job.spark, job.output("ranked"), RANKED[key])
 
 
-def _run_phases(run: BoundedRun, writer, end_row: tuple, schema: T.StructType, restart: bool) -> list:
-    queries = [run.start(writer, once=restart)]
-    if restart:
-        queries.append(run.start(writer))
-    run.end_input(end_row, schema)
-    queries.append(run.start(writer))
-    return queries
+def ranked_window_job(job: StreamJob, rows: DataFrame, key: str, where, n: int, size: str, slide: str,
+                      delay: str, style: ReportStyle | None = None, **start) -> StreamJob:
+    """Rank the windows of a stream of typed rows as they close; with a ``style``, print their reports."""
+    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
+    out, schema = job.output("ranked"), RANKED[key]
+    write = per_batch(out, lambda b: top_n(b, "window_end", key, n).select(*schema.fieldNames()))
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if style is not None:
+            ranked = job.spark.read.schema(schema).parquet(batch_folder(out, batch_id))
+            print_reports(ranking_report(ranked, key, style))
 
-def ranked_window_stream(run: BoundedRun, rows: DataFrame, key: str, where, n: int, size: str, slide: str,
-                         delay: str, end_row: tuple, schema: T.StructType, restart: bool) -> DataFrame:
-    """Run a windowed top-N stream to the end of its input and return the ranked rows."""
-    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
-    out = run.output("ranked")
-
-    def writer(checkpoint: str):
-        return (counts.writeStream.foreachBatch(_ranked_sink(out, key, n)).outputMode("append")
-                .option("checkpointLocation", checkpoint))
-
-    queries = _run_phases(run, writer, end_row, schema, restart)
-    late = dropped_as_late(queries)
-    log.warning("rows dropped as late: %d", late)
-    run.spark.createDataFrame([(late,)], "rows_dropped_as_late long").write.mode("overwrite").json(
-        os.path.join(run.root, "late_rows"))
-    return read_batches(run.spark, out, RANKED[key])
-
-
-def hot_items_stream(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "1 hour",
-                     slide: str = "5 minutes", restart: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hot items over behaviour lines arriving as a stream; ascending event time assumed."""
-    run = BoundedRun(spark, work_dir(spark, "hot-items-stream"))
-    schema = SCHEMAS["behavior_lines"]
-    lines = run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
-    rows = behavior_events(lines, on_error="drop")
-    return ranked_window_stream(run, rows, "item_id", F.col("behavior") == "pv", n, size, slide,
-                                "0 seconds", (BEHAVIOR_END_LINE,), schema, restart)
+    job.start(counts, sink, **start)
+    return job
 
 
-def hot_urls_stream(spark: SparkSession, tables_dir: str, n: int = 5, size: str = "1 minute",
-                    slide: str = "5 seconds", disorder: str = "10 seconds", restart: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hot URLs over access-log lines arriving as a stream, allowing ``disorder``."""
-    run = BoundedRun(spark, work_dir(spark, "hot-urls-stream"))
-    schema = SCHEMAS["access_log_lines"]
-    lines = run.with_control(table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger), schema)
-    rows = access_log_events(lines, on_error="drop")
-    return ranked_window_stream(run, rows, "url", F.col("method") == "GET", n, size, slide,
-                                disorder, (ACCESS_LOG_END_LINE,), schema, restart)
+def hot_items_job(lines: DataFrame, folder: str, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
+                  **start) -> StreamJob:
+    """Hot items over a stream of behaviour lines; ascending event time assumed."""
+    job = StreamJob(lines.sparkSession, folder)
+    rows = behavior_events(job.with_control(lines), on_error="drop")
+    return ranked_window_job(job, rows, "item_id", F.col("behavior") == "pv", n, size, slide, "0 seconds", **start)
 
 
-def hot_items_from_topic(spark: SparkSession, tables_dir: str, n: int = 3, restart: bool = False,
-                         topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Hot items fed by the records of ``topic`` (an exported topic table replayed as a stream).
+def hot_urls_job(lines: DataFrame, folder: str, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
+                 disorder: str = "10 seconds", **start) -> StreamJob:
+    """Hot URLs over a stream of access-log lines, allowing ``disorder``."""
+    job = StreamJob(lines.sparkSession, folder)
+    rows = access_log_events(job.with_control(lines), on_error="drop")
+    return ranked_window_job(job, rows, "url", F.col("method") == "GET", n, size, slide, disorder, **start)
 
-    A live subscription would use :func:`eventide.sources.topic.read_topic` as the source;
-    the rest of the job is the same.
+
+def hot_items_topic_job(records: DataFrame, folder: str, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
+                        style: ReportStyle | None = None, **start) -> StreamJob:
+    """Hot items over a stream of topic records in Kafka's layout, such as a live subscription.
+
+    Unusable records go to a quarantine, ``rejects`` among the outputs, with their position.
     """
-    run = BoundedRun(spark, work_dir(spark, "hot-items-topic"))
-    schema = SCHEMAS["behavior_messages"]
-    raw = run.with_control(table_stream(spark, tables_dir, "behavior_messages"), schema)
-    records = from_exported_records(raw).where(F.col("topic") == topic)
-    quarantine_topic_stream(run, records)
-    rows = topic_behavior_events(records, on_error="drop")
-    end = (topic, -1, -1, None, None, BEHAVIOR_END_LINE.encode("utf-8"))
-    return ranked_window_stream(run, rows, "item_id", F.col("behavior") == "pv", n, "1 hour", "5 minutes",
-                                "0 seconds", end, schema, restart)
-
-
-def quarantine_topic_stream(run: BoundedRun, records: DataFrame) -> str:
-    """Write the unusable records of a topic stream, with their position, to a quarantine."""
-    folder = run.output("rejects")
-    quarantine = BoundedRun(run.spark, os.path.join(run.root, "reject-job"))
-    quarantine.start(lambda ck: topic_rejects(records).writeStream.foreachBatch(per_batch(folder))
-                     .option("checkpointLocation", ck))
-    return folder
-
-
-def behavior_topic_to_table(spark: SparkSession, tables_dir: str, restart: bool = True) -> DataFrame:
-    """Land the decoded records of all topics in a table, exactly once per record across restarts."""
-    run = BoundedRun(spark, work_dir(spark, "topic-table"))
-    records = from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
-    table, quarantine = run.output("behavior"), run.output("rejects")
-    cols = ["topic_partition", "msg_offset", "msg_ts", "user_id", "item_id", "category_id", "behavior", "ts"]
-    sink = split_per_batch({
-        "rows": (table, lambda b: topic_behavior_events(b, on_error="drop", with_msg_ts=True).select(*cols)),
-        "rejects": (quarantine, topic_rejects),
-    })
-
-    def writer(checkpoint: str):
-        return records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-
-    run.start(writer, once=restart)
-    run.start(writer)
-    schema = T.StructType([T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+    job = StreamJob(records.sparkSession, folder)
+    job.part("reject-job").start(topic_rejects(records), per_batch(job.output("rejects")), **start)
+    rows = topic_behavior_events(job.with_control(records), on_error="drop")
+    return ranked_window_job(job, rows, "item_id", F.col("behavior") == "pv", n, size, slide, "0 seconds", style,
+                             **start)
+
+
+def hot_items_stream(spark: SparkSession, tables_dir: str, restart: bool = False,
+                     max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """Hot items over the whole table of behaviour lines, arriving as a stream."""
+    lines = table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger)
+    start = partial(hot_items_job, lines, work_dir(spark, "hot-items-stream"), **options)
+    return ranked_windows(run_to_end(start, lines, BEHAVIOR_END_ROW, restart), "item_id")
+
+
+def hot_urls_stream(spark: SparkSession, tables_dir: str, restart: bool = False,
+                    max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """Hot URLs over the whole table of access-log lines, arriving as a stream."""
+    lines = table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger)
+    start = partial(hot_urls_job, lines, work_dir(spark, "hot-urls-stream"), **options)
+    return ranked_windows(run_to_end(start, lines, ACCESS_LOG_END_ROW, restart), "url")
+
+
+def hot_items_from_topic(spark: SparkSession, tables_dir: str, restart: bool = False,
+                         topic: str = DEFAULT_TOPIC, **options) -> DataFrame:
+    """Hot items over all records of ``topic`` in an exported topic table, replayed as a stream."""
+    records = from_exported_records(table_stream(spark, tables_dir, "behavior_messages")).where(F.col("topic") == topic)
+    start = partial(hot_items_topic_job, records, work_dir(spark, "hot-items-topic"), **options)
+    return ranked_windows(run_to_end(start, records, BEHAVIOR_END_RECORD, restart), "item_id")
+
+
+TOPIC_ROWS = T.StructType([T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
                            T.StructField("msg_ts", T.TimestampType()), T.StructField("user_id", T.LongType()),
                            T.StructField("item_id", T.LongType()), T.StructField("category_id", T.IntegerType()),
                            T.StructField("behavior", T.StringType()), T.StructField("ts", T.TimestampType())])
-    return read_batches(spark, table, schema)
 
 
-def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_table_job(records: DataFrame, folder: str, **start) -> StreamJob:
+    """Land the usable records of a topic stream in a table, exactly once, and the others in a quarantine."""
+    job = StreamJob(records.sparkSession, folder)
+    job.start(records, split_per_batch({
+        "rows": (job.output("behavior"), lambda b: topic_behavior_events(b, on_error="drop", with_msg_ts=True)
+                 .select(*TOPIC_ROWS.fieldNames())),
+        "rejects": (job.output("rejects"), topic_rejects),
+    }), **start)
+    return job
+
+
+def behavior_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the decoded records of all topics in a table, stopping and resuming on the way."""
+    records = from_exported_records(table_stream(spark, tables_dir, "behavior_messages"))
+    start = partial(topic_table_job, records, work_dir(spark, "topic-table"))
+    start(stop_after=1)
+    return read_batches(spark, start().output("behavior"), TOPIC_ROWS)
+
+
+def item_window_counts_job(lines: DataFrame, folder: str, lateness: str | None = None, **start) -> StreamJob:
     """Page views per item and window, upserted into a table after every micro-batch.
 
     Without a ``lateness`` limit no window is ever closed, so the state keeps every
     window; set one to bound it (rows later than that are then dropped).
     """
-    run = BoundedRun(spark, work_dir(spark, "item-window-live"))
-    rows = behavior_events(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), on_error="drop")
+    job = StreamJob(lines.sparkSession, folder)
+    rows = behavior_events(lines, on_error="drop")
     if lateness:
         rows = rows.withWatermark("ts", lateness)
     counts = (rows.where(F.col("behavior") == "pv")
               .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id").count()
               .select(F.col("w.end").alias("window_end"), "item_id", F.col("count").alias("cnt")))
-    table = run.output("item_window_counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table, key=["window_end", "item_id"], part=utc_date(F.col("window_end")))
+        merge_by_key(batch, job.output("item_window_counts"), key=["window_end", "item_id"],
+                     part=utc_date(F.col("window_end")))
 
-    def writer(checkpoint: str):
-        return counts.writeStream.foreachBatch(upsert).outputMode("update").option("checkpointLocation", checkpoint)
+    job.start(counts, upsert, mode="update", **start)
+    return job
 
-    run.start(writer)
-    return read_merged(spark, table).select("window_end", "item_id", "cnt")
 
+def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live table of page views per item and window after the whole table of lines."""
+    lines = table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger)
+    job = item_window_counts_job(lines, work_dir(spark, "item-window-live"), lateness)
+    return read_merged(spark, job.output("item_window_counts")).select("window_end", "item_id", "cnt")
 
-def _pattern_stream(run: BoundedRun, source: DataFrame, detect, out_schema: T.StructType,
-                    end_row: tuple, schema: T.StructType, restart: bool, routes: dict | None = None,
-                    after_batch=None):
-    stream = detect(run.with_control(source, schema))
-    if routes is None:
-        routes = {"all": (run.output("all"), lambda b: b)}
-    write_routes = split_per_batch(routes)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_routes(batch, batch_id)
-        if after_batch is not None:
-            after_batch(batch, batch_id)
-
-    def writer(checkpoint: str):
-        return stream.writeStream.foreachBatch(sink).outputMode("append").option("checkpointLocation", checkpoint)
-
-    _run_phases(run, writer, end_row, schema, restart)
-    return {name: read_batches(run.spark, folder, out_schema) for name, (folder, _) in routes.items()}
-
-
-def login_bursts_stream(spark: SparkSession, tables_dir: str, gap: str = "2 seconds",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Login-burst alerts on a stream; each alert is emitted once, at its flush time."""
-    run = BoundedRun(spark, work_dir(spark, "login-bursts-stream"))
-    gap_ms = duration_ms(gap)
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events", max_files_per_trigger),
-                          lambda s: stream_login_bursts(s, gap_ms, END_OF_INPUT_MS), BURST_OUT,
-                          LOGIN_END_ROW, SCHEMAS["login_events"], False)
-    return out["all"]
-
-
-def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, within: str = "2 seconds",
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fail, fail, fail matches on a stream; each match is emitted once."""
-    run = BoundedRun(spark, work_dir(spark, "login-sequences-stream"))
-    within_ms = duration_ms(within)
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "login_events", max_files_per_trigger),
-                          lambda s: stream_login_sequences(s, within_ms, END_OF_INPUT_MS), SEQUENCE_OUT,
-                          LOGIN_END_ROW, SCHEMAS["login_events"], False)
-    return out["all"]
-
-
-def order_outcomes_stream(spark: SparkSession, tables_dir: str, bound: str = "15 minutes",
-                          restart: bool = False, max_files_per_trigger: int | None = None,
-                          status_table: str | None = None) -> DataFrame:
+def login_bursts_job(events: DataFrame, folder: str, gap: str = "2 seconds", **start) -> StreamJob:
+    """Login-burst alerts on a stream of login events; each alert is emitted once, at its flush time."""
+    job = StreamJob(events.sparkSession, folder)
+    job.start(stream_login_bursts(job.with_control(events), duration_ms(gap), END_OF_INPUT_MS),
+              per_batch(job.output("alerts")), **start)
+    return job
+
+
+def login_fail_sequences_job(events: DataFrame, folder: str, within: str = "2 seconds", **start) -> StreamJob:
+    """Fail, fail, fail matches on a stream of login events; each match is emitted once."""
+    job = StreamJob(events.sparkSession, folder)
+    job.start(stream_login_sequences(job.with_control(events), duration_ms(within), END_OF_INPUT_MS),
+              per_batch(job.output("matches")), **start)
+    return job
+
+
+def order_outcomes_job(events: DataFrame, folder: str, bound: str = "15 minutes", status_table: str | None = None,
+                       **start) -> StreamJob:
     """Order outcomes on a stream: successes to the main output, timeouts to a side output.
 
     With ``status_table``, every micro-batch's outcomes are also merged into that table,
     keyed by the create's ``seq`` (see :func:`eventide.plans.landing.merge_by_key`); a
     replayed micro-batch merges to the same rows.
     """
-    run = BoundedRun(spark, work_dir(spark, "order-outcomes-stream"))
-    bound_s = duration_ms(bound) // 1000
-    routes = {
-        "success": (run.output("success"), lambda b: b.where(F.col("status") == "success")),
-        "timeout": (run.output("timeout"), lambda b: b.where(F.col("status") == "timeout")),
-    }
+    job = StreamJob(events.sparkSession, folder)
+    split = split_per_batch({s: (job.output(s), lambda b, s=s: b.where(F.col("status") == s))
+                             for s in ("success", "timeout")})
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.select("order_id", "seq", "status", "create_time", "deadline"), status_table,
-                     part=F.date_from_unix_date(F.floor(F.col("create_time") / 86400).cast("int")))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        split(batch, batch_id)
+        if status_table:
+            merge_by_key(batch.select("order_id", "seq", "status", "create_time", "deadline"), status_table,
+                         part=F.date_from_unix_date(F.floor(F.col("create_time") / 86400).cast("int")))
 
-    out = _pattern_stream(run, table_stream(spark, tables_dir, "order_events", max_files_per_trigger),
-                          lambda s: stream_order_outcomes(s, bound_s, END_OF_INPUT_S), OUTCOME_OUT,
-                          ORDER_END_ROW, SCHEMAS["order_events"], restart, routes,
-                          after_batch=upsert if status_table else None)
-    return out["success"].unionByName(out["timeout"])
+    job.start(stream_order_outcomes(job.with_control(events), duration_ms(bound) // 1000, END_OF_INPUT_S), sink, **start)
+    return job
 
 
-def _window_job_with_late_rows(run: BoundedRun, rows: DataFrame, key: str, where, size: str, slide: str,
-                               delay: str, end_row: tuple, schema: T.StructType):
-    """Run a windowed count stream and, on the same micro-batches, its late-row tracker."""
-    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
-    counted, late = run.output("counts"), run.output("late")
-    count_run = BoundedRun(run.spark, os.path.join(run.root, "count-job"))
-    late_run = BoundedRun(run.spark, os.path.join(run.root, "late-job"))
+def login_bursts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                        **options) -> DataFrame:
+    """Login-burst alerts over the whole table of login events, arriving as a stream."""
+    events = table_stream(spark, tables_dir, "login_events", max_files_per_trigger)
+    start = partial(login_bursts_job, events, work_dir(spark, "login-bursts-stream"), **options)
+    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("alerts"), BURST_OUT)
+
+
+def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                                **options) -> DataFrame:
+    """Fail, fail, fail matches over the whole table of login events, arriving as a stream."""
+    events = table_stream(spark, tables_dir, "login_events", max_files_per_trigger)
+    start = partial(login_fail_sequences_job, events, work_dir(spark, "login-sequences-stream"), **options)
+    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("matches"), SEQUENCE_OUT)
 
-    def count_writer(checkpoint: str):
-        return (counts.writeStream.foreachBatch(per_batch(counted)).outputMode("append")
-                .option("checkpointLocation", checkpoint))
 
-    tracker = late_rows_sink(run.spark, late, size=size, slide=slide, delay=delay)
+def order_outcomes_stream(spark: SparkSession, tables_dir: str, restart: bool = False,
+                          max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """Order outcomes over the whole table of order events, arriving as a stream."""
+    events = table_stream(spark, tables_dir, "order_events", max_files_per_trigger)
+    start = partial(order_outcomes_job, events, work_dir(spark, "order-outcomes-stream"), **options)
+    job = run_to_end(start, events, ORDER_END_ROW, restart)
+    return (read_batches(spark, job.output("success"), OUTCOME_OUT)
+            .unionByName(read_batches(spark, job.output("timeout"), OUTCOME_OUT)))
 
-    def late_writer(checkpoint: str):
-        return rows.writeStream.foreachBatch(tracker).option("checkpointLocation", checkpoint)
 
-    for job_run, writer in ((count_run, count_writer), (late_run, late_writer)):
-        job_run.start(writer)
-    run.end_input(end_row, schema)
-    for job_run, writer in ((count_run, count_writer), (late_run, late_writer)):
-        job_run.start(writer)
-    late_rows = read_batches(run.spark, os.path.join(late, "rows"), rows.schema.add("lost_windows", T.LongType())
+def _window_job_with_late_rows(job: StreamJob, source: DataFrame, parse, key: str, where, size: str, slide: str,
+                               delay: str, end_row: dict):
+    """Run a windowed count stream and, on the same micro-batches, its late-row tracker."""
+    rows = parse(job.with_control(source), on_error="drop")
+    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
+    counted, late = job.output("counts"), job.output("late")
+    tracker = late_rows_sink(job.spark, late, size=size, slide=slide, delay=delay)
+
+    def start() -> StreamJob:
+        job.part("count-job").start(counts, per_batch(counted))
+        job.part("late-job").start(rows, tracker)
+        return job
+
+    run_to_end(start, source, end_row)
+    late_rows = read_batches(job.spark, os.path.join(late, "rows"), rows.schema.add("lost_windows", T.LongType())
                              .add("batch", T.LongType()))
-    return read_batches(run.spark, counted, counts.schema), late_rows.where(where)
+    return read_batches(job.spark, counted, counts.schema), late_rows.where(where)
 
 
 def late_window_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1,
@@ -298,13 +289,11 @@ def late_window_counts(spark: SparkSession, tables_dir: str, max_files_per_trigg
     ``cnt + lost`` is always the full count; ``late_rows`` holds the late rows themselves.
     Returns ``window_end, item_id, cnt, lost, late_rows``.
     """
-    run = BoundedRun(spark, work_dir(spark, "late-window-counts"))
-    schema = SCHEMAS["behavior_lines"]
-    lines = run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
-    rows = behavior_events(lines, on_error="drop")
+    lines = table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger)
     pv = F.col("behavior") == "pv"
-    counts, late = _window_job_with_late_rows(run, rows, "item_id", pv, size, slide, "0 seconds",
-                                              (BEHAVIOR_END_LINE,), schema)
+    counts, late = _window_job_with_late_rows(StreamJob(spark, work_dir(spark, "late-window-counts")), lines,
+                                              behavior_events, "item_id", pv, size, slide, "0 seconds",
+                                              BEHAVIOR_END_ROW)
     slide_us = duration_us(slide)
     pane = floor_to(F.unix_micros("ts"), slide_us)
     late_per_window = (late.select("item_id", F.explode(F.sequence(pane + slide_us,
@@ -323,23 +312,18 @@ def late_window_counts(spark: SparkSession, tables_dir: str, max_files_per_trigg
 
 def late_rows_side_output(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The rows that the hot-items and hot-URL stream jobs drop as late, with what they lost."""
-    out = []
-    item_run = BoundedRun(spark, work_dir(spark, "late-rows-items"))
-    schema = SCHEMAS["behavior_lines"]
-    lines = item_run.with_control(table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger), schema)
-    _, late = _window_job_with_late_rows(item_run, behavior_events(lines, on_error="drop"), "item_id",
-                                         F.col("behavior") == "pv", "1 hour", "5 minutes", "0 seconds",
-                                         (BEHAVIOR_END_LINE,), schema)
-    out.append(late.select(F.lit("hot_items").alias("job"), "ts", F.col("item_id").cast("string").alias("key"),
-                           "lost_windows", "batch"))
-    url_run = BoundedRun(spark, work_dir(spark, "late-rows-urls"))
-    schema = SCHEMAS["access_log_lines"]
-    lines = url_run.with_control(table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger), schema)
-    _, late = _window_job_with_late_rows(url_run, access_log_events(lines, on_error="drop"), "url",
-                                         F.col("method") == "GET", "1 minute", "5 seconds", "10 seconds",
-                                         (ACCESS_LOG_END_LINE,), schema)
-    out.append(late.select(F.lit("hot_urls").alias("job"), "ts", F.col("url").alias("key"), "lost_windows", "batch"))
-    return out[0].unionByName(out[1])
+    lines = table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger)
+    _, items = _window_job_with_late_rows(StreamJob(spark, work_dir(spark, "late-rows-items")), lines, behavior_events,
+                                          "item_id", F.col("behavior") == "pv", "1 hour", "5 minutes", "0 seconds",
+                                          BEHAVIOR_END_ROW)
+    lines = table_stream(spark, tables_dir, "access_log_lines", max_files_per_trigger)
+    _, urls = _window_job_with_late_rows(StreamJob(spark, work_dir(spark, "late-rows-urls")), lines, access_log_events,
+                                         "url", F.col("method") == "GET", "1 minute", "5 seconds", "10 seconds",
+                                         ACCESS_LOG_END_ROW)
+    return (items.select(F.lit("hot_items").alias("job"), "ts", F.col("item_id").cast("string").alias("key"),
+                         "lost_windows", "batch")
+            .unionByName(urls.select(F.lit("hot_urls").alias("job"), "ts", F.col("url").alias("key"), "lost_windows",
+                                     "batch")))
 
 
 def run_hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ Defaults follow the shop's original job: GET requests, 1-minute windows every
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.report import URLS, ReportStyle
 from eventide.functions.timefmt import duration_us, utc_date
+from eventide.operators.ingest import access_log_events
 from eventide.operators.patterns import sessions
 from eventide.operators.windows import ranking_report, sliding_counts, top_n
 from eventide.plans.common import quarantine_access_log_lines, requests
+from eventide.sources.tables import read_table
 
 GET = "GET"
 
@@ -56,7 +60,7 @@ def url_distinct_ips(rows: DataFrame, method: str = GET, lg_k: int = 14) -> Data
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).alias("ips_est")))
 
 
-def url_sessions(rows: DataFrame, gap: str = "30 minutes", bucket: str = "1 day") -> DataFrame:
+def url_sessions(rows: DataFrame, gap: str = "30 minutes", bucket: str = "1 hour") -> DataFrame:
     """Request sessions per client IP, split by ``gap`` of inactivity.
 
     Every valid request counts, whatever its method. Requests are ordered by time, ties
@@ -74,6 +78,24 @@ def url_sessions(rows: DataFrame, gap: str = "30 minutes", bucket: str = "1 day"
                  F.min_by("url", order).alias("first_url"), F.max_by("url", order).alias("last_url")))
 
 
+def session_conversion(rows: DataFrame, steps: Sequence[str] = ("cart", "order"), gap: str = "30 minutes",
+                       bucket: str = "1 hour") -> DataFrame:
+    """Whether each request session of a client IP reached a cart or order page.
+
+    Sessions are those of :func:`url_sessions`. A page belongs to ``steps`` when its path,
+    without the query string, has a piece that is exactly one of them. One row per session:
+    ``ip, session_start, entry_url`` (of the first request; of several at that time, the
+    smallest) and ``converted``.
+    """
+    pieces = F.split(F.substring_index("url", "?", 1), "/")
+    requests = rows.select("ip", "url", F.unix_micros("ts").alias("_us"),
+                           F.arrays_overlap(pieces, F.array(*map(F.lit, steps))).alias("_step"))
+    return (sessions(requests, "ip", "_us", "url", duration_us(gap), duration_us(bucket)).groupBy("ip", "session_no")
+            .agg(F.timestamp_micros(F.min("_us")).alias("session_start"),
+                 F.min_by("url", F.struct("_us", "url")).alias("entry_url"), F.bool_or("_step").alias("converted"))
+            .drop("session_no"))
+
+
 # Runners over a tables folder -------------------------------------------------------
 
 def run_access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,5 +135,11 @@ def run_url_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_sessions(requests(spark, tables_dir))
 
 
+def run_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion of the sessions over the logs of both web servers."""
+    lines = read_table(spark, tables_dir, "access_log_lines").unionByName(read_table(spark, tables_dir, "shop_log_lines"))
+    return session_conversion(access_log_events(lines, on_error="drop"))
+
+
 def run_url_distinct_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_distinct_ips(requests(spark, tables_dir))

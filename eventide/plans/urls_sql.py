@@ -88,3 +88,18 @@ SELECT ip, CAST(session_no AS BIGINT) AS session_no, make_timestamp(min(us)) AS
        make_timestamp(max(us)) AS session_end, count(*) AS requests,
        arg_min(url, (us, url)) AS first_url, arg_max(url, (us, url)) AS last_url
 FROM numbered GROUP BY ip, session_no"""
+
+# The same session rule over the lines of both web servers, with the pages split one by one.
+SESSION_CONVERSION_SQL = f"""WITH {LOG_ROWS_CTE.replace(
+    "FROM access_log_lines", "FROM (SELECT line FROM access_log_lines UNION ALL SELECT line FROM shop_log_lines)")},
+ordered AS (
+  SELECT ip, url, epoch_us(ts) AS us, lag(epoch_us(ts)) OVER (PARTITION BY ip ORDER BY epoch_us(ts)) AS prev_us
+  FROM log_rows
+), numbered AS (
+  SELECT ip, url, us, sum(CASE WHEN us - prev_us < 1800000000 THEN 0 ELSE 1 END)
+         OVER (PARTITION BY ip ORDER BY us RANGE UNBOUNDED PRECEDING) AS session_no
+  FROM ordered
+)
+SELECT ip, make_timestamp(min(us)) AS session_start, arg_min(url, (us, url)) AS entry_url,
+       bool_or(list_has_any(string_split(string_split(url, '?')[1], '/'), ['cart', 'order'])) AS converted
+FROM numbered GROUP BY ip, session_no"""

@@ -5,6 +5,7 @@ A *tables folder* holds one Parquet table per input, named ``<table>.parquet``:
 ``behavior_lines``     raw behaviour text lines, ``user_id,item_id,category_id,behavior,epoch_s``
 ``behavior_messages``  the same lines as message-topic records (partition, offset, value bytes)
 ``access_log_lines``   raw web access-log lines
+``shop_log_lines``     the same kind of lines from the server that takes carts and orders
 ``login_events``       login attempts, epoch milliseconds
 ``order_events``       order life-cycle events, epoch seconds
 """
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 SCHEMAS: dict[str, T.StructType] = {
     "behavior_lines": T.StructType([T.StructField("line", T.StringType())]),
     "access_log_lines": T.StructType([T.StructField("line", T.StringType())]),
+    "shop_log_lines": T.StructType([T.StructField("line", T.StringType())]),
     "behavior_messages": T.StructType([
         T.StructField("topic", T.StringType()),
         T.StructField("topic_partition", T.IntegerType()),

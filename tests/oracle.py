@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["behavior_lines", "behavior_messages", "access_log_lines", "login_events", "order_events"]
+TABLES = ["behavior_lines", "behavior_messages", "access_log_lines", "shop_log_lines", "login_events", "order_events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,8 @@ import os
 from eventide.plans.items import hot_items
 from eventide.operators import ingest
 from eventide.sources import text, topic
-from eventide.streaming.bounded import BoundedRun, streamable_path
+from eventide.streaming.bounded import StreamJob, streamable_path
+from eventide.streaming.sinks import per_batch
 from eventide.session import work_dir
 
 
@@ -28,10 +29,10 @@ def test_stream_lines_from_a_folder(spark, tmp_path):
     folder.mkdir()
     (folder / "part-0.txt").write_text("\n".join(LINES[:4]) + "\n")
     (folder / "part-1.txt").write_text("\n".join(LINES[4:]) + "\n")
-    run = BoundedRun(spark, work_dir(spark, "text-stream"))
+    job = StreamJob(spark, work_dir(spark, "text-stream"))
     lines = text.stream_lines(spark, str(folder), max_files_per_trigger=1)
-    out = run.output("lines")
-    run.start(lambda ck: lines.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck))
+    out = job.output("lines")
+    job.start(lines, per_batch(out))
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == sorted(LINES)
 
 

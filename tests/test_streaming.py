@@ -9,6 +9,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import streaming_window_counts
@@ -19,7 +21,7 @@ from eventide.plans.orders import order_outcomes
 from eventide.operators import ingest
 from eventide.session import work_dir
 from eventide.sources.tables import SCHEMAS
-from eventide.streaming.bounded import BoundedRun
+from eventide.streaming.bounded import StreamJob
 from eventide.streaming.sinks import per_batch, read_batches
 
 ARROW = {
@@ -86,14 +88,13 @@ def test_late_rows_are_dropped_from_closed_windows_only(spark, tmp_path):
     # Four micro-batches, times in seconds: key 1 at 111, key 1 at 111, key 2 at 107, then a sentinel.
     parts = [[("1,1,1,pv,111",)], [("1,1,1,pv,111",)], [("1,2,1,pv,107",)], [("1,9,1,pv,300",)]]
     folder = write_parts(str(tmp_path), "behavior_lines", parts)
-    run = BoundedRun(spark, work_dir(spark, "late-test"))
+    job = StreamJob(spark, work_dir(spark, "late-test"))
     src = streams.table_stream(spark, folder, "behavior_lines", 1)
     rows = ingest.behavior_events(src, on_error="drop")
     counts = streaming_window_counts(rows, "item_id", size="10 seconds", slide="5 seconds",
                                      where=F.col("behavior") == "pv")
-    out = run.output("counts")
-    run.start(lambda ck: counts.writeStream.foreachBatch(per_batch(out)).outputMode("append")
-              .option("checkpointLocation", ck))
+    out = job.output("counts")
+    job.start(counts, per_batch(out))
     ends = sorted(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp())
                   for r in read_batches(spark, out, counts.schema).collect() if r.item_id == 2)
     # [100, 110) had closed when key 2 arrived; [105, 115) was still open.
@@ -159,3 +160,53 @@ def test_live_window_counts_upserted_over_micro_batches(spark, tmp_path):
     rows = got.collect()
     assert len(rows) == len({(r.window_end, r.item_id) for r in rows})
     assert bag(rows) == bag(want.select("window_end", "item_id", "cnt").collect())
+
+
+def test_stopped_job_leaves_input_unread_and_goes_on_where_it_stopped(spark, tmp_path):
+    lines = behavior_lines(8)
+    parts = chunks(lines, 5)
+    folder = write_parts(str(tmp_path / "in"), "behavior_lines", parts[:3])
+    source = streams.table_stream(spark, folder, "behavior_lines", 1)
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    job = streams.hot_items_job(source, twice, stop_after=1)
+    first = streams.ranked_windows(job, "item_id").count()
+    # More input arrives while the job is stopped; a new call on the same folder goes on.
+    write_parts(str(tmp_path / "in"), "behavior_lines", parts)
+    job = streams.hot_items_job(source, twice)
+    assert first < streams.ranked_windows(job, "item_id").count()
+    job.end_input(source, streams.BEHAVIOR_END_ROW)
+    got = streams.ranked_windows(streams.hot_items_job(source, twice), "item_id")
+    job = streams.run_to_end(lambda **start: streams.hot_items_job(source, once, **start), source,
+                             streams.BEHAVIOR_END_ROW)
+    assert bag(got.collect()) == bag(streams.ranked_windows(job, "item_id").collect())
+    want = hot_items(ingest.behavior_events(spark.createDataFrame(lines, "line string"), on_error="drop"))
+    assert bag(got.collect()) == bag(want.collect())
+
+
+def test_batch_that_failed_after_writing_is_written_once(spark, tmp_path):
+    rows = [(f"{i}",) for i in range(40)]
+    folder = write_parts(str(tmp_path), "behavior_lines", chunks(rows, 4))
+    source = streams.table_stream(spark, folder, "behavior_lines", 1)
+    job = StreamJob(spark, work_dir(spark, "failing-sink"))
+    write = per_batch(job.output("lines"))
+
+    def failing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("made up for the test")
+
+    with pytest.raises(StreamingQueryException):
+        job.start(source, failing)
+    job.start(source, write)
+    assert bag(read_batches(spark, job.output("lines"), SCHEMAS["behavior_lines"]).collect()) == bag(rows)
+
+
+def test_job_with_a_trigger_runs_until_stopped(spark, tmp_path):
+    folder = write_parts(str(tmp_path), "behavior_lines", [[("a",)]])
+    source = streams.table_stream(spark, folder, "behavior_lines")
+    job = StreamJob(spark, work_dir(spark, "running"))
+    query = job.start(source, per_batch(job.output("lines")), trigger={"processingTime": "100 milliseconds"})
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert read_batches(spark, job.output("lines"), SCHEMAS["behavior_lines"]).count() == 1
