@@ -46,10 +46,17 @@ def chunk_numbers(texts: pa.Array, numbers: Memory) -> tuple[np.ndarray, np.ndar
     chunks, cuts = words_of(texts)
     coded = chunks.dictionary_encode()
     known = list(map(numbers.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
-    values = np.frombuffer(b"".join(known), "<u4")
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    return spread(np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4,
+                  coded.indices.to_numpy(), cuts)
+
+
+def spread(values: np.ndarray, sizes: np.ndarray, which: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of every text's chunks in turn, and each text's end in them.
+
+    ``values`` holds ``sizes`` values for each different chunk, ``which`` names the chunks of all
+    texts in turn, and ``cuts`` is each text's end in those.
+    """
     starts = np.cumsum(sizes) - sizes
-    which = coded.indices.to_numpy()
     each = sizes[which]
     ends = np.concatenate([[0], np.cumsum(each)])
     source = np.repeat(starts[which] - ends[:-1], each)

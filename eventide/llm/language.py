@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.chunks import Memory, chunk_numbers
-from eventide.llm.tables import id_and_text, id_remainder, read_table, slices
+from eventide.llm.chunks import Memory, spread, words_of
+from eventide.llm.tables import id_and_text, id_remainder, read_table, slices, written
 
 LEARNED = 3000  # documents that are learned from, at most
 LANDMARKS = 300
@@ -28,6 +28,7 @@ GRAMS = 4000  # n-grams in the kernel: those in most of the learned documents
 LONGEST = 4
 RIDGE = 1e-2
 BLOCK = 1024
+SLICE = 6 << 20  # bytes of text handled at once
 UNKNOWN = "und"
 
 
@@ -37,17 +38,57 @@ def grams_of(word: str) -> set[str]:
     return {padded[i:i + n] for n in range(1, LONGEST + 1) for i in range(len(padded) - n + 1)} - {" "}
 
 
-def presence(texts: pa.Array, numbers: Memory, grams: int) -> np.ndarray:
-    """For every text, which n-grams it contains."""
-    found, ends = chunk_numbers(texts, numbers)
-    present = np.zeros((len(texts), grams), bool)
-    present[np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), found] = True
-    return present
+class Finder:
+    """Finds which of a list of n-grams the words of texts contain.
 
+    An n-gram is one 64-bit number, 16 bits for each of its characters. A character that is in
+    none of the n-grams is 0, so a number with one inside or at its end matches nothing, and one
+    at its front leaves a shorter n-gram, which the word contains as well.
+    """
 
-def gram_numbers(grams: list[str]) -> Memory:
-    places = {g: i for i, g in enumerate(grams)}
-    return Memory(lambda word: np.array([places[g] for g in grams_of(word) if g in places], "<u4").tobytes())
+    def __init__(self, grams: list[str]):
+        self.codes = np.zeros(0x110000, np.uint16)
+        letters = np.unique(characters("".join(grams)))
+        self.codes[letters] = np.arange(1, len(letters) + 1)
+        packed = np.array([self.ending_at(gram)[-1] for gram in grams], np.uint64)
+        self.order = np.argsort(packed)
+        self.packed = packed[self.order]
+        self.grams = len(grams)
+
+    def ending_at(self, text: str) -> np.ndarray:
+        """The longest n-gram that ends at each character."""
+        codes = self.codes[characters(text)].astype(np.uint64)
+        packed = codes.copy()
+        for back in range(1, LONGEST):
+            packed[back:] |= codes[:-back] << np.uint64(16 * back)
+        return packed
+
+    def presence(self, texts: pa.Array) -> np.ndarray:
+        """For every text, which n-grams it contains."""
+        present = np.zeros((len(texts), self.grams), bool)
+        chunks, cuts = words_of(texts)
+        coded = chunks.dictionary_encode()
+        if not self.grams or not len(chunks):
+            return present
+        line = f" {' '.join(coded.dictionary.to_pylist())} ".lower()
+        packed = self.ending_at(line)
+        found = np.full((len(packed), LONGEST), -1, np.int32)
+        for n in range(1, LONGEST + 1):
+            wanted = packed & np.uint64(2 ** (16 * n) - 1)
+            place = np.minimum(np.searchsorted(self.packed, wanted), self.grams - 1)
+            found[:, n - 1] = np.where(self.packed[place] == wanted, self.order[place], -1)
+        # The space after a word is its last character.
+        space = characters(line) == ord(" ")
+        word = np.cumsum(space) - space
+        hits = found >= 0
+        sizes = np.bincount(word, hits.sum(1), len(coded.dictionary) + 1)[1:].astype(np.int64)
+        numbers, ends = spread(found[hits], sizes, coded.indices.to_numpy(), cuts)
+        present[np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), numbers] = True
+        return present
+
+
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,9 +103,9 @@ class Model:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def predict(self, texts: pa.Array, numbers: Memory) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array, finder: Finder) -> tuple[np.ndarray, np.ndarray]:
         """The best language's number and its score for every text."""
-        present = presence(texts, numbers, len(self.grams))
+        present = finder.presence(texts)
         values = np.concatenate([kernel(present[i:i + BLOCK], self.landmarks) @ self.weights
                                  for i in range(0, max(len(present), 1), BLOCK)])
         best = values.argmax(1)
@@ -76,11 +117,13 @@ def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
     """A model from at most ``learned`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Rows without a language or text teach nothing. Which rows are taken depends on a hash of
-    their ids only; landmarks are spread evenly over the languages.
+    their ids only, so that choosing them reads no text; landmarks are spread evenly over the
+    languages.
     """
-    ids = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").distinct() \
+    ids = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned)
-    chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(ids), "doc_id").select("doc_id", "text", "lang")
+    chosen = written(docs.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(ids), "doc_id")
+                     .select("doc_id", "text", "lang"), "language-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Memory(grams_of)
@@ -97,9 +140,9 @@ def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
     grams = common["gram"].tolist()
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = gram_numbers(grams)
-        for batch in slices(batches, 1):
-            packed = np.packbits(presence(batch.column(1), numbers, len(grams)), axis=1)
+        finder = Finder(grams)
+        for batch in slices(batches, 1, SLICE):
+            packed = np.packbits(finder.presence(batch.column(1)), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([r.tobytes() for r in packed])],
                                              ["doc_id", "lang", "bits"])
 
@@ -127,10 +170,10 @@ def languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = gram_numbers(model.grams)
+        finder = Finder(model.grams)
         names = np.array(model.languages, object)
-        for batch in slices(batches, 1):
-            best, scores = model.predict(batch.column(1), numbers)
+        for batch in slices(batches, 1, SLICE):
+            best, scores = model.predict(batch.column(1), finder)
             lettered = pc.match_substring_regex(batch.column(1), r"\p{L}").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.where(lettered, names[best], UNKNOWN), pa.string()),
