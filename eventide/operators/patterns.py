@@ -42,14 +42,15 @@ def bursts(events: DataFrame, key: str, is_hit: Column, gap: int | None, time: s
     Rule: a hit at ``t`` is flushed at ``gap`` plus the key's earliest hit time in
     ``[t - gap, t]``; hits with equal flush time form a group. Groups with at least
     ``min_count`` rows are returned as their first row by ``(time, seq)``, with all input
-    columns plus ``hits``. ``gap=None`` makes one group of all of a key's hits.
+    columns plus ``hits`` and ``flush_time``. ``gap=None`` makes one group of all of a key's
+    hits, which no timer flushes.
     """
     cols = events.columns
     hits = events.where(is_hit)
     row = F.struct(*[F.col(c) for c in cols])
     order = F.struct(F.col(time), F.col(seq))
     if gap is None:
-        grouped = hits.groupBy(key)
+        grouped = hits.groupBy(key, F.lit(None).cast("long").alias("_flush"))
     else:
         blen = bucket or _bucket_len(gap, unit_per_hour)
         start = floor_to(F.col(time), blen)
@@ -72,7 +73,8 @@ def bursts(events: DataFrame, key: str, is_hit: Column, gap: int | None, time: s
                    .where(F.col("_s.asks")))
         grouped = flushed.groupBy(key, "_flush")
     agg = grouped.agg(F.count(F.lit(1)).alias("hits"), F.min_by(row, order).alias("_first"))
-    return agg.where(F.col("hits") >= min_count).select(*[F.col(f"_first.{c}").alias(c) for c in cols], "hits")
+    return agg.where(F.col("hits") >= min_count).select(
+        *[F.col(f"_first.{c}").alias(c) for c in cols], "hits", F.col("_flush").alias("flush_time"))
 
 
 def repeated_sequence(events: DataFrame, key: str, is_hit: Column, within: int,

@@ -46,13 +46,19 @@ def creates_with_first_pay(events: DataFrame) -> DataFrame:
                         F.col("target_time").alias("pay_time"))
 
 
-def order_outcomes(events: DataFrame, bound: str = "15 minutes") -> DataFrame:
-    """One row per create: ``order_id, status, create_time, deadline, seq``."""
+def outcomes_with_moment(events: DataFrame, bound: str = "15 minutes") -> DataFrame:
+    """Order outcomes plus ``known_at``: the pay's time for a success, else the deadline."""
     b = _bound_s(bound)
     paired = creates_with_first_pay(events)
+    deadline = F.col("create_time") + b
     in_time = F.col("pay_time").isNotNull() & (F.col("pay_time") - F.col("create_time") < b)
-    return paired.select("order_id", F.when(in_time, "success").otherwise("timeout").alias("status"),
-                         "create_time", (F.col("create_time") + b).alias("deadline"), "seq")
+    return paired.select("order_id", F.when(in_time, "success").otherwise("timeout").alias("status"), "create_time",
+                         deadline.alias("deadline"), "seq", F.when(in_time, F.col("pay_time")).otherwise(deadline).alias("known_at"))
+
+
+def order_outcomes(events: DataFrame, bound: str = "15 minutes") -> DataFrame:
+    """One row per create: ``order_id, status, create_time, deadline, seq``."""
+    return outcomes_with_moment(events, bound).select(*OUTCOME_COLUMNS)
 
 
 def order_timeouts(events: DataFrame, bound: str = "15 minutes") -> DataFrame:

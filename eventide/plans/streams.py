@@ -28,20 +28,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.report import ReportStyle
-from eventide.functions.timefmt import duration_ms, duration_us, floor_to, utc_date
+from eventide.functions.timefmt import duration_ms, duration_us, floor_to
 from eventide.operators.ingest import (access_log_events, behavior_events, topic_behavior_events,
                                        topic_rejects)
 from eventide.operators.windows import ranking_report, sliding_counts, streaming_window_counts, top_n
-from eventide.plans.landing import merge_by_key, read_merged
+from eventide.operators.patterns import bursts
+from eventide.plans.landing import merge_by_key
+from eventide.plans.logins import ALERT_COLUMNS, is_failure, login_fail_sequences
+from eventide.plans.orders import CREATE, PAY, outcomes_with_moment
 from eventide.session import work_dir
 from eventide.sources.tables import SCHEMAS, read_table, table_path
 from eventide.sources.text import print_reports
 from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, StreamJob, run_to_end, streamable_path
-from eventide.streaming.patterns import (BURST_OUT, OUTCOME_OUT, SEQUENCE_OUT, stream_login_bursts,
-                                         stream_login_sequences, stream_order_outcomes)
 from eventide.streaming.late import late_rows_sink
-from eventide.streaming.sinks import batch_folder, per_batch, read_batches, split_per_batch
+from eventide.streaming.settled import settled_results
+from eventide.streaming.sinks import (batch_folder, changes_per_batch, per_batch, read_batches, read_newest,
+                                      split_per_batch)
 
 # End-of-input rows: valid events with the far-future time, of a type no job counts.
 BEHAVIOR_END_LINE = f"0,0,0,end-of-input,{END_OF_INPUT_S}"
@@ -59,6 +62,13 @@ RANKED = {
 }
 
 
+ALERT_SCHEMA = "user_id long, ip string, event_type string, event_time long, seq long"
+SEQUENCE_SCHEMA = ("user_id long, first_ip string, second_ip string, event_type string, first_time long, "
+                   "first_seq long")
+OUTCOME_SCHEMA = "order_id long, status string, create_time long, deadline long, seq long"
+COUNT_SCHEMA = "window_end timestamp, item_id long, cnt long"
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
@@ -169,7 +179,7 @@ def behavior_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_window_counts_job(lines: DataFrame, folder: str, lateness: str | None = None, **start) -> StreamJob:
     """Page views per item and window, upserted into a table after every micro-batch.
 
-    Without a ``lateness`` limit no window is ever closed, so the state keeps every
+    The table is a log of changed counts, read with :func:`live_window_counts`. Without a ``lateness`` limit no window is ever closed, so the state keeps every
     window; set one to bound it (rows later than that are then dropped).
     """
     job = StreamJob(lines.sparkSession, folder)
@@ -180,35 +190,48 @@ def item_window_counts_job(lines: DataFrame, folder: str, lateness: str | None =
               .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id").count()
               .select(F.col("w.end").alias("window_end"), "item_id", F.col("count").alias("cnt")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, job.output("item_window_counts"), key=["window_end", "item_id"],
-                     part=utc_date(F.col("window_end")))
-
+    upsert = changes_per_batch(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA)
     job.start(counts, upsert, mode="update", **start)
     return job
 
 
+def live_window_counts(job: StreamJob) -> DataFrame:
+    """The current count of every window and item seen so far."""
+    return read_newest(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA)
+
+
 def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The live table of page views per item and window after the whole table of lines."""
     lines = table_stream(spark, tables_dir, "behavior_lines", max_files_per_trigger)
-    job = item_window_counts_job(lines, work_dir(spark, "item-window-live"), lateness)
-    return read_merged(spark, job.output("item_window_counts")).select("window_end", "item_id", "cnt")
+    return live_window_counts(item_window_counts_job(lines, work_dir(spark, "item-window-live"), lateness))
 
 
 def login_bursts_job(events: DataFrame, folder: str, gap: str = "2 seconds", **start) -> StreamJob:
     """Login-burst alerts on a stream of login events; each alert is emitted once, at its flush time."""
     job = StreamJob(events.sparkSession, folder)
-    job.start(stream_login_bursts(job.with_control(events), duration_ms(gap), END_OF_INPUT_MS),
-              per_batch(job.output("alerts")), **start)
+    gap_ms = duration_ms(gap)
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        return bursts(rows.select(*ALERT_COLUMNS), "user_id", is_failure(), gap_ms).select(
+            *ALERT_COLUMNS, F.col("flush_time").alias("final_ms"))
+
+    # A burst's first failure is one gap before its flush time and looks back one more.
+    job.start(job.with_control(events), settled_results(job.spark, job.root, F.col("event_time"), is_failure(),
+                                                        2 * gap_ms, alerts, per_batch(job.output("alerts"))), **start)
     return job
 
 
 def login_fail_sequences_job(events: DataFrame, folder: str, within: str = "2 seconds", **start) -> StreamJob:
     """Fail, fail, fail matches on a stream of login events; each match is emitted once."""
     job = StreamJob(events.sparkSession, folder)
-    job.start(stream_login_sequences(job.with_control(events), duration_ms(within), END_OF_INPUT_MS),
-              per_batch(job.output("matches")), **start)
+    within_ms = duration_ms(within)
+
+    def matches(rows: DataFrame) -> DataFrame:
+        return login_fail_sequences(rows, within).withColumn("final_ms", F.col("first_time") + within_ms - 1)
+
+    job.start(job.with_control(events), settled_results(job.spark, job.root, F.col("event_time"), F.lit(True),
+                                                        within_ms, matches, per_batch(job.output("matches"))), **start)
     return job
 
 
@@ -230,7 +253,12 @@ def order_outcomes_job(events: DataFrame, folder: str, bound: str = "15 minutes"
             merge_by_key(batch.select("order_id", "seq", "status", "create_time", "deadline"), status_table,
                          part=F.date_from_unix_date(F.floor(F.col("create_time") / 86400).cast("int")))
 
-    job.start(stream_order_outcomes(job.with_control(events), duration_ms(bound) // 1000, END_OF_INPUT_S), sink, **start)
+    def outcomes(rows: DataFrame) -> DataFrame:
+        return outcomes_with_moment(rows, bound).withColumn("final_ms", F.col("known_at") * 1000).drop("known_at")
+
+    used = F.col("event_type").isin(CREATE, PAY)
+    job.start(job.with_control(events), settled_results(job.spark, job.root, F.col("event_time") * 1000, used,
+                                                        duration_ms(bound) + 1, outcomes, sink), **start)
     return job
 
 
@@ -239,7 +267,7 @@ def login_bursts_stream(spark: SparkSession, tables_dir: str, max_files_per_trig
     """Login-burst alerts over the whole table of login events, arriving as a stream."""
     events = table_stream(spark, tables_dir, "login_events", max_files_per_trigger)
     start = partial(login_bursts_job, events, work_dir(spark, "login-bursts-stream"), **options)
-    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("alerts"), BURST_OUT)
+    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("alerts"), ALERT_SCHEMA)
 
 
 def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
@@ -247,7 +275,7 @@ def login_fail_sequences_stream(spark: SparkSession, tables_dir: str, max_files_
     """Fail, fail, fail matches over the whole table of login events, arriving as a stream."""
     events = table_stream(spark, tables_dir, "login_events", max_files_per_trigger)
     start = partial(login_fail_sequences_job, events, work_dir(spark, "login-sequences-stream"), **options)
-    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("matches"), SEQUENCE_OUT)
+    return read_batches(spark, run_to_end(start, events, LOGIN_END_ROW).output("matches"), SEQUENCE_SCHEMA)
 
 
 def order_outcomes_stream(spark: SparkSession, tables_dir: str, restart: bool = False,
@@ -256,8 +284,8 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str, restart: bool =
     events = table_stream(spark, tables_dir, "order_events", max_files_per_trigger)
     start = partial(order_outcomes_job, events, work_dir(spark, "order-outcomes-stream"), **options)
     job = run_to_end(start, events, ORDER_END_ROW, restart)
-    return (read_batches(spark, job.output("success"), OUTCOME_OUT)
-            .unionByName(read_batches(spark, job.output("timeout"), OUTCOME_OUT)))
+    return (read_batches(spark, job.output("success"), OUTCOME_SCHEMA)
+            .unionByName(read_batches(spark, job.output("timeout"), OUTCOME_SCHEMA)))
 
 
 def _window_job_with_late_rows(job: StreamJob, source: DataFrame, parse, key: str, where, size: str, slide: str,

@@ -47,11 +47,49 @@ def split_per_batch(routes: dict[str, tuple[str, Callable[[DataFrame], DataFrame
     return sink
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written by a per-batch sink (an empty frame if nothing was written)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[F.col(f.name) for f in schema.fields])
+    return [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, with_id: bool = False) -> DataFrame:
+    """All rows written by a per-batch sink (an empty frame if nothing was written)."""
+    if not _children(spark, root):
+        rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    else:
+        rows = spark.read.schema(schema).parquet(root)
+    return rows if with_id else rows.drop("batch_id")
+
+
+def changes_per_batch(spark: SparkSession, root: str, keys: list[str], schema: str):
+    """A ``foreachBatch`` function that upserts rows by key: each micro-batch adds its changed rows.
+
+    Known rows are not rewritten. After 16, 32, 64, ... micro-batches the newest row of every
+    key is also written as a *base*, so readers need only the last base and what came after it,
+    and all bases together cost about as much as the changes themselves.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, os.path.join(root, "changes"), batch_id)
+        batches = batch_id + 1
+        if batches >= 16 and batches & (batches - 1) == 0:
+            write_batch(read_newest(spark, root, keys, schema, batch_id), os.path.join(root, "base"), batch_id)
+    return sink
+
+
+def read_newest(spark: SparkSession, root: str, keys: list[str], schema: str, new_base: int | None = None) -> DataFrame:
+    """The newest row of every key that :func:`changes_per_batch` has written.
+
+    ``new_base`` is the micro-batch for which a base is being made; it is not read itself.
+    """
+    bases = [int(name.split("=")[1]) for name in _children(spark, os.path.join(root, "base")) if "=" in name]
+    bases = [b for b in bases if b != new_base and "_SUCCESS" in _children(spark, batch_folder(os.path.join(root, "base"), b))]
+    last = max(bases, default=-1)
+    rows = read_batches(spark, os.path.join(root, "changes"), schema, with_id=True).where(F.col("batch_id") > last)
+    if bases:
+        base = spark.read.schema(schema).parquet(batch_folder(os.path.join(root, "base"), last))
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(last).cast("long")))
+    columns = [c for c in rows.columns if c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return newest.select("row.*")

@@ -32,7 +32,7 @@ def test_hot_account_bursts_and_sequences(spark):
     rows = hot_logins()
     df = spark.createDataFrame(rows, LOGIN_SCHEMA)
     fail = F.col("event_type") == "fail"
-    got = bursts(df, "user_id", fail, 60_000).drop("hits")
+    got = bursts(df, "user_id", fail, 60_000).drop("hits", "flush_time")
     assert Counter(tuple(r) for r in got.collect()) == Counter(brute_bursts(rows, 60_000))
     seqs = repeated_sequence(df, "user_id", fail, 60_000)
     got_seqs = [(r.first.user_id, r.first.ip, r.second.ip, r.second.event_type, r.first.event_time, r.first.seq)

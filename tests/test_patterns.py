@@ -155,7 +155,7 @@ def test_bursts_match_brute_force(spark, seed, bucket):
     from pyspark.sql import functions as F
     rows = random_logins(seed)
     df = spark.createDataFrame(rows, LOGIN_SCHEMA)
-    got = bursts(df, "user_id", F.col("event_type") == "fail", 700, bucket=bucket).drop("hits").collect()
+    got = bursts(df, "user_id", F.col("event_type") == "fail", 700, bucket=bucket).drop("hits", "flush_time").collect()
     assert bag(got) == bag(brute_bursts(rows, 700))
 
 
