@@ -95,10 +95,12 @@ class Parts:
         return differ, borders, mixed(np.arange(count, dtype=np.uint64) + np.uint64((size_class + 2) << 32))
 
     def signatures(self, found: np.ndarray) -> np.ndarray:
-        """One number per non-empty part, for pairs in which this set is the larger or the smaller.
+        """One number per part kept, for pairs in which this set is the larger or the smaller.
 
-        A set with so many empty parts that a pair might agree in empty ones only, which is
-        very rare, also gives signatures for those.
+        At least ``len(salts) - differ`` parts of a pair are equal. Each set leaves out one
+        fewer, its smallest parts: those often coincide by chance. Equal parts rank alike in
+        both sets, so together the sets leave out no more equal parts than one of them does,
+        and one that both keep remains.
         """
         if not len(found):
             return found
@@ -108,10 +110,8 @@ class Parts:
         for size_class in (own, own + 1):
             differ, borders, salts = self.family(size_class)
             cuts = np.concatenate([[0], np.searchsorted(found, borders), [len(found)]])
-            filled = cuts[1:] > cuts[:-1]
-            if len(salts) - int(filled.sum()) >= len(salts) - differ:
-                filled[:] = True
-            out.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]]) ^ salts)[filled])
+            names = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) ^ salts)
+            out.append(names[np.lexsort((names, np.diff(cuts)))[len(salts) - differ - 1:]])
         return np.concatenate(out)
 
 
