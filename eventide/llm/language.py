@@ -18,13 +18,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventide.llm.chunks import Memory, spread, words_of
 from eventide.llm.tables import id_and_text, id_remainder, read_table, slices, written
 
-LEARNED = 3000  # documents that are learned from, at most
+LEARNED = 3000  # documents that are learned from, about
 LANDMARKS = 300
-GRAMS = 4000  # n-grams in the kernel: those in most of the learned documents
+GRAMS = 4000  # n-grams in the kernel: those in most of each language's learned documents
+# What each language has of these at least, however many languages there are.
+LEAST_LEARNED, LEAST_LANDMARKS, LEAST_GRAMS = 30, 5, 250
 LONGEST = 4
 RIDGE = 1e-2
 BLOCK = 1024
@@ -113,31 +116,54 @@ class Model:
         return best, np.clip((values[np.arange(len(best)), best] + 1) / 2, 0, 1).astype(np.float64)
 
 
+def even_share(sizes: list[int], total: int) -> float:
+    """How many each group may give so that all give ``total``, where small ones give all they have."""
+    for i, size in enumerate(sorted(sizes)):
+        share = total / (len(sizes) - i)
+        if size > share:
+            return share
+        total -= size
+    return max(sizes, default=0)
+
+
+def examples(docs: DataFrame, learned: int) -> DataFrame:
+    """About ``learned`` rows of ``docs``, as evenly from all languages as their sizes allow.
+
+    Which rows are taken depends on a hash of their ids only; a language with few has all taken.
+    """
+    known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
+    sizes = {r["lang"]: r["count"] for r in known.select("lang", "doc_id").distinct().groupBy("lang").count().collect()}
+    share = max(even_share(list(sizes.values()), learned), LEAST_LEARNED)
+    last = [(lang, min(int(share / size * 2**64), 2**64 - 1) - 2**63) for lang, size in sizes.items()]
+    bounds = docs.sparkSession.createDataFrame(last, "lang string, last_hash long")
+    return (known.where("text IS NOT NULL").join(F.broadcast(bounds), "lang")
+            .where(F.xxhash64("doc_id") <= F.col("last_hash")).select("doc_id", "text", "lang"))
+
+
 def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
-    """A model from at most ``learned`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
+    """A model from about ``learned`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    Rows without a language or text teach nothing. Which rows are taken depends on a hash of
-    their ids only, so that choosing them reads no text; landmarks are spread evenly over the
-    languages.
+    Rows without a language or text teach nothing. Examples, n-grams and landmarks are spread
+    evenly over the languages, so that a rare one is told apart as well as a common one.
     """
-    ids = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned)
-    chosen = written(docs.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(ids), "doc_id")
-                     .select("doc_id", "text", "lang"), "language-examples")
+    chosen = written(examples(docs, learned), "language-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Memory(grams_of)
         for batch in slices(batches, 1):
-            totals: dict[str, int] = {}
-            for text in batch.column(1).to_pylist():
+            totals: dict[str, dict[str, int]] = {}
+            for text, lang in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                own = totals.setdefault(lang, {})
                 for gram in set().union(*map(grams.__getitem__, set(text.split()))):
-                    totals[gram] = totals.get(gram, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
-                                             ["gram", "docs"])
+                    own[gram] = own.get(gram, 0) + 1
+            for lang, own in totals.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own.keys(), pa.string()),
+                                                  pa.array(own.values(), pa.int64())], ["lang", "gram", "docs"])
 
-    common = (chosen.mapInArrow(count, "gram string, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-              .orderBy(F.desc("docs"), "gram").limit(GRAMS).toPandas())
-    grams = common["gram"].tolist()
+    counted = chosen.mapInArrow(count, "lang string, gram string, docs long").groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
+    each = max(GRAMS // max(chosen.select("lang").distinct().count(), 1), LEAST_GRAMS)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("docs"), "gram"))
+    grams = sorted(counted.withColumn("place", place).where(F.col("place") <= each).select("gram").distinct().toPandas()["gram"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(grams)
@@ -153,7 +179,7 @@ def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
                             count=len(grams)).astype(bool)
     which, languages = pd.factorize(rows["lang"], sort=True)
     turn = rows.groupby("lang").cumcount().to_numpy()
-    landmarks = present[np.lexsort((which, turn))[:LANDMARKS]]
+    landmarks = present[np.lexsort((which, turn))[:max(LANDMARKS, LEAST_LANDMARKS * len(languages))]]
     values, axes = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     mapping = axes[:, keep] / np.sqrt(values[keep])
