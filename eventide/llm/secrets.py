@@ -2,9 +2,9 @@
 
 Everything is a Spark expression. Each kind of credential has a pattern; where its matches
 stand follows from the lengths of the matches and of the text between them. Over the whole
-corpus, the digest of every found value is counted by distinct repositories and owners: a
-value that many owners hold is a widely copied example, one that stays with an owner looks
-live.
+corpus, the digest of every found value is counted by distinct texts and their owners: a value
+that many owners hold in texts of their own is a widely copied example, one that stays with an
+owner looks live. Copies of a whole text count once.
 """
 
 from __future__ import annotations
@@ -62,14 +62,16 @@ def find_spans(docs: DataFrame, id_col: str, text_col: str, owner_col: str) -> D
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """For each value's digest, how many repositories (documents) and owners hold it.
+    """For each value's digest, how many different texts and owners hold it.
 
-    Rows are reduced per value, owner and repository first, so a value that is everywhere
-    reaches each later step as a few partial counts.
+    A text belongs to the owner of its first document, the one with the smallest id, however
+    often it was copied. Rows are reduced per value and text first, so a value that is
+    everywhere reaches each later step as a few partial counts.
     """
-    held = found.select("owner", "doc_id", F.explode("spans.value").alias("value")).distinct()
-    return (held.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+    held = (found.select("doc_id", "owner", "text_key", F.explode("spans.value").alias("value"))
+            .groupBy("value", "text_key").agg(F.min(F.struct("doc_id", "owner")).alias("first")))
+    return (held.groupBy("value", F.col("first.owner").alias("owner")).agg(F.count("*").alias("texts"))
+            .groupBy("value").agg(F.sum("texts").alias("texts"), F.count("*").alias("owners")))
 
 
 def judged_spans(found: DataFrame) -> DataFrame:
