@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.bpe import default_model, load, token_digests
 from eventide.llm.packing import pack, plan
-from eventide.llm.token_counts import edited_counts
+from eventide.llm.token_counts import counted_texts, edit_texts, edited_counts
 
 LETTERS = "aabcdeinst 's't're'll!1,. \n\t\x1c<|endoftext|>ΣσİßḰéñ漢"
 
@@ -90,3 +90,20 @@ def test_edited_counts_match_encoding_anew(spark, make_docs, tokenizer):
     size = lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
     got = {r.doc_id: (r.tokens_before, r.tokens_after) for r in edited_counts(make_docs(rows), changes).collect()}
     assert got == {i: (size(t), size(after.get(i, t))) for i, t in rows}
+
+
+def test_later_edits_go_on_from_the_kept_counts(spark, make_docs, tokenizer):
+    text = "some words, longer than one segment. " * 500
+
+    def change(start, new):
+        return spark.createDataFrame([(1, 1, start, start + 5, new)], "doc_id long, edit_no int, start int, end int, new_text string")
+
+    def size(text):
+        return len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    once = edit_texts(counted_texts(make_docs([(1, text), (2, "kept as it is")])), change(90, "new words " * 300))
+    got = {r.doc_id: r for r in edit_texts(once, change(2000, "x")).collect()}
+    text = text[:90] + "new words " * 300 + text[95:]
+    after = text[:2000] + "x" + text[2005:]
+    assert (got[1].text, got[1].tokens_before, got[1].tokens_after) == (after, size(text), size(after))
+    assert 0 < got[1].n_encoded < 1000 and (got[2].text, got[2].n_encoded) == ("kept as it is", 0)
