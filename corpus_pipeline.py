@@ -20,15 +20,37 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the smallest id."""
-    copies = exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents with equal texts, the one with the smallest id.
+
+    Each row is judged by its id and text, so different texts may share an id. Of rows that
+    repeat both, one stays. Rows without an id stay only where no equal text has one, and then
+    one of them does.
+    """
+    found = written(exact_dedup.exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+                    .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
+    several = written(found.where("_kept"), "repeated-rows")
+    digest = F.sha2(exact_dedup.normalised(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    judged = docs.withColumn("_digest", digest)
+    single = judged.join(found, same, "left_anti")
+    repeated = judged.join(several, same, "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates (5-word shingles, 80% alike), the document with the smallest id."""
-    others = ngram_join.near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates (5-word shingles, 80% alike), the document with the smallest id.
+
+    Each row is judged by its id and text, as above; rows without an id come after all others.
+    """
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    groups = ngram_join.near_duplicates(docs.select(row_key.alias("row_key"), "text"), id_col="row_key")
+    # Only rows of groups with several members can go.
+    linked = groups.where("component_id <> doc_id").select("component_id", F.col("doc_id").alias("row_key")).distinct()
+    linked = written(linked.unionByName(linked.select("component_id", F.col("component_id").alias("row_key")).distinct()), "versions")
+    ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
+    others = linked.join(first, "component_id").where("row_key <> first").select(F.col("row_key").alias("_other_key"))
+    return docs.join(others, row_key == F.col("_other_key"), "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,3 +18,16 @@ def test_decisions_of_all_stages_take_effect(spark, make_docs, tmp_path):
     spark.createDataFrame([(i, int(i < 100)) for i, _ in rows], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     placed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in placed.collect()} == {1, *range(10, 60)}
+
+
+def test_copies_are_judged_by_id_and_text(spark, make_docs):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join("".join(rng.choice("aeiourstln") for _ in range(5)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    kept = corpus_pipeline.keep_one_copy(spark, make_docs(rows), "")
+    assert sorted(map(str, kept.select("doc_id", "text").toLocalIterator())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (2, b), (3, c), (None, d)])
+    near = [(1, a), (2, f"{a} more"), (2, b), (None, f"{b} more"), (None, d)]
+    kept = corpus_pipeline.keep_one_version(spark, make_docs(near), "")
+    assert sorted(map(str, kept.select("doc_id", "text").toLocalIterator())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (2, b), (None, d)])
