@@ -18,10 +18,12 @@ def intervals(entries: DataFrame) -> DataFrame:
 
     A change holds until the pattern's next one, the last one without end (null). Of several
     changes of a pattern at one time, the one whose action sorts last counts. Rows without a
-    pattern, an action or a time are no changes.
+    pattern, an action or a time are no changes. A pattern's final slash is left out: ``host/ads/``
+    covers what ``host/ads`` does.
     """
     changes = (entries.where("pattern IS NOT NULL AND action IS NOT NULL AND listed_at IS NOT NULL")
-               .groupBy(F.lower("pattern").alias("pattern"), F.col("listed_at").alias("valid_from"))
+               .withColumn("pattern", F.regexp_replace(F.lower("pattern"), "/$", "")).where("pattern <> ''")
+               .groupBy("pattern", F.col("listed_at").alias("valid_from"))
                .agg(F.max("action").alias("action")))
     later = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
     return changes.withColumn("valid_to", later)
