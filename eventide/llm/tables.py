@@ -39,6 +39,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size_col: str, broadcast: int = 10_000) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``; null where there is none.
+
+    ``groups`` has each ``key`` once, with its number of rows in ``size_col``. Fewer than twice
+    ``broadcast`` groups can hold more than one row in ``broadcast`` each: these reach every task,
+    so their rows stay where they are. The rest is shuffled by key, and no key has many rows.
+    """
+    total = groups.agg(F.sum(size_col)).first()[0] or 0
+    large = groups.where(F.col(size_col) > total // broadcast)
+    small = groups.where(F.col(size_col) <= total // broadcast)
+    if small.isEmpty():
+        return rows.join(F.broadcast(large), key, "left")
+    spread = rows.join(F.broadcast(large.select(key)), key, "left_anti").join(small, key, "left")
+    return rows.join(F.broadcast(large), key).unionByName(spread)
+
+
 def id_remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id's decimal text, modulo ``divisor``: a split that never depends on row order."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % F.lit(divisor)
