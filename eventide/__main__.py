@@ -15,7 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventide.plans import audits, items, landing, logins, orders, streams, topic, urls, users
+from eventide.plans import (affinity, audits, items, landing, logins, orders, recommendations, streams, topic, urls,
+                            users)
 from eventide.session import build_session
 from eventide.sources.text import print_reports
 
@@ -47,6 +48,8 @@ JOBS = {
     "session_conversion": urls.run_session_conversion,
     "user_retention": users.run_user_retention,
     "item_purchase_funnel": users.run_item_purchase_funnel,
+    "items_viewed_together": affinity.run_items_viewed_together,
+    "item_recommendations": recommendations.run_item_recommendations,
     "login_bursts": logins.run_login_bursts,
     "login_repeat_failures": logins.run_login_repeat_failures,
     "login_bursts_wide": logins.run_login_bursts_wide,

@@ -117,3 +117,13 @@ SELECT CAST(make_timestamp((epoch_s // 86400) * 86400 * 1000000) AS DATE) AS day
        CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
             THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS buy_per_view
 FROM behavior_rows WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL"""
+
+ITEMS_VIEWED_TOGETHER_SQL = f"""WITH {BEHAVIOR_ROWS_CTE},
+viewed AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day, item_id FROM behavior_rows WHERE behavior = 'pv'),
+counted AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS together
+  FROM viewed a JOIN viewed b ON a.user_id = b.user_id AND a.day = b.day AND a.item_id <> b.item_id GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY together DESC, other_item_id) AS rn FROM counted
+)
+SELECT item_id, CAST(rn AS INTEGER) AS rank, other_item_id, together FROM ranked WHERE rn <= 3"""

@@ -55,3 +55,12 @@ WHERE p.event_type = 'pay' AND NOT EXISTS (
 
 ORDER_STATUS_UPSERT_SQL = f"""WITH outcomes AS ({ORDER_OUTCOMES_SQL})
 SELECT DISTINCT order_id, seq, status, create_time, deadline FROM outcomes"""
+
+ORDER_STATUS_HISTORY_SQL = """WITH known AS (
+  SELECT DISTINCT order_id, seq, event_type AS status, event_time FROM order_events WHERE event_type IS NOT NULL
+), starts AS (
+  SELECT * FROM known QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY event_time, seq)
+)
+SELECT order_id, seq, status, event_time AS valid_from, lead(event_time) OVER later AS valid_to,
+       lead(event_time) OVER later IS NULL AS is_current
+FROM starts WINDOW later AS (PARTITION BY order_id ORDER BY event_time, seq)"""

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from eventide.plans import (audits, audits_sql, items, items_sql, landing, logins, logins_sql, orders, orders_sql,
+from eventide.plans import (affinity, audits, audits_sql, items, items_sql, landing, logins, logins_sql, orders, orders_sql,
                             streams, topic, topic_sql, urls, urls_sql, users, users_sql)
 from tests.oracle import assert_same, duck
 
@@ -36,6 +36,7 @@ BATCH = [
     (urls.run_hot_ips, urls_sql.HOT_IPS_SQL),
     (urls.run_url_sessions, urls_sql.URL_SESSIONS_SQL),
     (urls.run_session_conversion, urls_sql.SESSION_CONVERSION_SQL),
+    (affinity.run_items_viewed_together, items_sql.ITEMS_VIEWED_TOGETHER_SQL),
     (users.run_user_retention, users_sql.USER_RETENTION_SQL),
     (users.run_item_purchase_funnel, users_sql.ITEM_PURCHASE_FUNNEL_SQL),
     (logins.run_login_bursts, logins_sql.LOGIN_BURSTS_SQL),
