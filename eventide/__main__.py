@@ -4,7 +4,8 @@
     python -m eventide run hot_items /data/shop --show 20
     python -m eventide run order_outcomes /data/shop --output /data/out/order_outcomes
 
-``--output`` writes the result as Parquet; otherwise rows (or report text) are printed.
+``--output`` writes the result as Parquet; otherwise every row (or report text) is printed,
+or the first ones with ``--show``.
 On a cluster, ship the package with ``spark-submit --py-files`` and run this module the
 same way; set ``spark.checkpoint.dir`` to a folder all executors share, because the
 landing and streaming jobs keep their tables and checkpoints under it.
@@ -18,7 +19,7 @@ import sys
 from eventide.plans import (affinity, audits, items, landing, logins, orders, recommendations, streams, topic, urls,
                             users)
 from eventide.session import build_session
-from eventide.sources.text import print_reports
+from eventide.sources.text import print_reports, print_rows
 
 JOBS = {
     "behavior_ingest": items.run_behavior_ingest,
@@ -98,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     run.add_argument("--output", help="write the result here as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    run.add_argument("--show", type=int, help="print only so many rows, as a table")
     run.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
     if args.cmd == "list":
@@ -110,8 +111,10 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     elif "report" in result.columns:
         print_reports(result)
-    else:
+    elif args.show is not None:
         result.show(args.show, truncate=False)
+    else:
+        print_rows(result)
     return 0
 
 

@@ -256,9 +256,16 @@ def order_outcomes_job(events: DataFrame, folder: str, bound: str = "15 minutes"
     def outcomes(rows: DataFrame) -> DataFrame:
         return outcomes_with_moment(rows, bound).withColumn("final_ms", F.col("known_at") * 1000).drop("known_at")
 
+    def still_open(rows: DataFrame, watermark: int) -> DataFrame:
+        """Creates without a final outcome, and pays that a create may still find as its first."""
+        creates = outcomes(rows).where(F.col("final_ms") >= watermark).select(
+            "order_id", F.lit(CREATE).alias("event_type"), F.col("create_time").alias("event_time"), "seq")
+        pays = rows.where((F.col("event_type") == PAY) & (F.col("event_time") * 1000 >= watermark))
+        return creates.unionByName(pays.select(creates.columns))
+
     used = F.col("event_type").isin(CREATE, PAY)
     job.start(job.with_control(events), settled_results(job.spark, job.root, F.col("event_time") * 1000, used,
-                                                        duration_ms(bound) + 1, outcomes, sink), **start)
+                                                        duration_ms(bound) + 1, outcomes, sink, still_open), **start)
     return job
 
 

@@ -31,3 +31,13 @@ def print_reports(reports: DataFrame, text_col: str = "report", order_col: str =
     """
     for row in reports.orderBy(order_col).select(text_col).toLocalIterator():
         print(row[0], end="")
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row as tab-separated text under a line of column names.
+
+    Rows reach the driver one partition at a time.
+    """
+    print("\t".join(rows.columns))
+    for row in rows.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from eventide.plans import streams
+from eventide.plans.orders import order_outcomes
+from eventide.streaming import settled
 from eventide.streaming.settled import rows_dropped_as_late
-from eventide.streaming.sinks import changes_per_batch, read_batches, read_newest
+from eventide.streaming.sinks import batch_folder, changes_per_batch, read_batches, read_newest
 from tests.test_streaming import bag, write_parts
 
 
@@ -37,17 +39,48 @@ def test_one_new_row_rewrites_no_waiting_orders(spark, tmp_path):
     assert read_batches(spark, job.output("timeout"), streams.OUTCOME_SCHEMA).count() == 499
 
 
-def test_rows_at_or_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
+def test_rows_behind_the_watermark_are_dropped_and_rows_at_it_count(spark, tmp_path):
     # Made-up logins. The first part moves the watermark to 4999.
     parts = [[(1, "a", "fail", 1000, 1), (2, "a", "success", 5000, 2)],
-             [(1, "a", "fail", 1500, 3), (1, "a", "fail", 4999, 4), (3, "b", "fail", 5000, 5), (3, None, "fail", 5100, 6)]]
+             [(1, "a", "fail", 4998, 3), (1, "a", "fail", 4999, 4), (1, "c", "fail", 5000, 7), (3, "b", "fail", 5000, 5),
+              (3, None, "fail", 5100, 6)]]
     folder = write_parts(str(tmp_path / "in"), "login_events", parts)
     source, job_folder = streams.table_stream(spark, folder, "login_events", 1), str(tmp_path / "job")
     job = streams.run_to_end(lambda **start: streams.login_bursts_job(source, job_folder, **start), source,
                              streams.LOGIN_END_ROW)
     alerts = read_batches(spark, job.output("alerts"), streams.ALERT_SCHEMA)
-    assert [tuple(r) for r in alerts.collect()] == [(3, "b", "fail", 5000, 5)]
-    assert rows_dropped_as_late(spark, job_folder) == 2
+    assert sorted(tuple(r) for r in alerts.collect()) == [(1, "a", "fail", 4999, 4), (3, "b", "fail", 5000, 5)]
+    assert rows_dropped_as_late(spark, job_folder) == 1
+
+
+def test_a_result_waits_for_rows_at_the_watermark(spark, tmp_path):
+    # Made-up logins. The failure at 3000 is flushed with the one at 1000; it comes when the watermark stands there.
+    parts = [[(1, "a", "fail", 1000, 1), (2, "a", "success", 3001, 2)], [(1, "b", "fail", 3000, 3)]]
+    folder = write_parts(str(tmp_path / "in"), "login_events", parts)
+    alerts = streams.login_bursts_stream(spark, folder, max_files_per_trigger=1)
+    assert [tuple(r) for r in alerts.collect()] == [(1, "a", "fail", 1000, 1)]
+
+
+def test_a_long_wait_reads_open_orders_and_few_slices(spark, tmp_path, monkeypatch):
+    # Made-up orders, one part an hour: of 20 creates an hour 19 are paid at once, one late, one never.
+    monkeypatch.setattr(settled, "MERGED_AFTER", 3)
+    hour = lambda h: ([(h * 100 + i, "create", h * 3600 + i, h * 1000 + i) for i in range(20)]
+                      + [(h * 100 + i, "pay", h * 3600 + i + 30, h * 1000 + 100 + i) for i in range(18)]
+                      + [((h - 4) * 100 + 18, "pay", h * 3600 + 60, h * 1000 + 200)])
+    parts = [hour(h) for h in range(12)]
+    folder = write_parts(str(tmp_path / "in"), "order_events", parts)
+    source, job_folder = streams.table_stream(spark, folder, "order_events", 1), str(tmp_path / "job")
+    job = streams.order_outcomes_job(source, job_folder, bound="24 hours")
+    last = spark.read.schema(settled.PROGRESS).parquet(batch_folder(os.path.join(job_folder, "progress"), 11)).first()
+    assert len(last.slices) <= 3 and last.slices[0].folder.startswith("merged")
+    held = spark.read.parquet(os.path.join(job_folder, last.slices[0].folder)).where("event_type = 'create'")
+    assert held.count() < 30  # of more than 180 creates within the bound
+    job.end_input(source, streams.ORDER_END_ROW)
+    streams.order_outcomes_job(source, job_folder, bound="24 hours")
+    found = read_batches(spark, job.output("success"), streams.OUTCOME_SCHEMA).unionByName(
+        read_batches(spark, job.output("timeout"), streams.OUTCOME_SCHEMA))
+    everything = spark.createDataFrame([e for part in parts for e in part], "order_id long, event_type string, event_time long, seq long")
+    assert bag(found.collect()) == bag(order_outcomes(everything, "24 hours").select(found.columns).collect())
 
 
 def test_stream_without_rows_gives_no_results(spark, tmp_path):
