@@ -13,8 +13,9 @@ The join is exact. It has two steps.
    search, and those reaching the overlap are links. A linked set leaves the index at once,
    so a large group of copies takes about one search, not one per pair.
 
-Groups too large for one task are split into blocks that meet two at a time. Links then form
-connected components.
+Groups too large for one task are split into blocks. The group's first set visits every block;
+sets that link to it are tied already, so only the others have to meet all blocks, and each other.
+Links then form connected components.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.chunks import words_of
 from eventide.llm.components import components
-from eventide.llm.tables import id_and_text, read_table, slices, written
+from eventide.llm.tables import id_and_text, only_known, read_table, slices, written
 
 BLOCK_WEIGHT = 2_000_000  # n-grams of one block of a large group
 LIGHT = np.uint64(0x9E3779B97F4A7C15)
@@ -212,32 +213,39 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         WHERE hub < other GROUP BY doc_id""")
     spark.catalog.dropTempView("shared_signatures")
     members = written(hubs.join(sets.select("doc_id", "n_shingles"), "doc_id"), "ngram-groups")
-    blocks = (members.select(F.explode("hubs").alias("hub"), "n_shingles").groupBy("hub")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_WEIGHT).alias("blocks")).where("blocks > 1"))
-    split = members.select("doc_id", F.explode("hubs").alias("hub")).join(blocks, "hub", "left")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    cells = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))) \
-        .otherwise(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                               lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j"))))
-    places = split.select("doc_id", F.explode(F.transform(cells, lambda c: F.xxhash64("hub", c.i, c.j))).alias("cell")) \
-        .groupBy("doc_id").agg(F.collect_list("cell").alias("cells"))
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
-            found = [s.view(np.int64) for s in ngram_sets(batch.column(1), n)]
-            for doc_id, cells, own in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), found, strict=True):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells, pa.int64()), pa.array([doc_id] * len(cells), pa.int64()),
-                     pa.array([own] * len(cells), pa.list_(pa.int64()))], ["cell", "doc_id", "grams"])
+    grouped = members.select("doc_id", "n_shingles", F.explode("hubs").alias("hub"))
+    weight = F.ceil(F.sum("n_shingles") / BLOCK_WEIGHT)
+    blocks = grouped.groupBy("hub").agg(weight.alias("blocks")).where("blocks > 1")
+    grouped = grouped.join(blocks, "hub", "left")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, found in _runs(batches):
+        for ids, found in _runs(batches, n):
             links = list(search_links(ids, found, percent))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
 
-    links = (docs.join(places, "doc_id").mapInArrow(dealt, "cell long, doc_id long, grams array<long>")
-             .repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long"))
+    def searched(placed: DataFrame) -> DataFrame:
+        """Links between the texts that ``placed`` (``doc_id``, ``cells``) brings together in a cell."""
+        places = written(placed.select("doc_id", F.explode("cells").alias("cell")).groupBy("doc_id").agg(F.collect_set("cell").alias("cells")), "ngram-cells")
+        return (only_known(docs, places, "doc_id").join(places, "doc_id").select(F.explode("cells").alias("cell"), "doc_id", "text")
+                .repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(search, "a long, b long"))
+
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    first = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).when(F.col("doc_id") == F.col("hub"), every("blocks")).otherwise(F.array(own))
+    links = written(searched(grouped.select("doc_id", F.transform(first, lambda i: F.xxhash64("hub", i)).alias("cells"))), "ngram-links")
+
+    large = grouped.where("blocks IS NOT NULL AND doc_id <> hub")
+    tied = links.select(F.col("a").alias("hub"), F.col("b").alias("doc_id")).distinct()
+    apart = written(large.join(tied, ["hub", "doc_id"], "left_anti").select("hub", "doc_id", "n_shingles"), "ngram-apart")
+    if not apart.isEmpty():
+        parts = apart.groupBy("hub").agg(weight.alias("parts"))
+        met = large.join(parts, "hub").join(apart.select("hub", "doc_id", F.lit(True).alias("apart")).distinct(), ["hub", "doc_id"], "left")
+        part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))
+        with_tied = F.transform(every("blocks"), lambda i: F.xxhash64("hub", i, part))
+        with_others = F.transform(every("parts"), lambda j: F.xxhash64("hub", F.lit(-1), F.least(j, part), F.greatest(j, part)))
+        cells = F.when(F.col("apart"), F.concat(with_tied, with_others)).otherwise(F.transform(every("parts"), lambda j: F.xxhash64("hub", own, j)))
+        links = links.unionByName(searched(met.select("doc_id", cells.alias("cells"))))
 
     # Copies of one set are one node: the smallest id among them.
     first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -253,20 +261,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Ids and sets of each cell, from rows in order of cells."""
+def _runs(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Ids and n-gram sets of each cell, from texts in order of cells."""
     cell, ids, sets = None, [], []
-    for batch in batches:
-        grams = batch.column(2)
-        values, ends = grams.flatten().to_numpy().view(np.uint64), np.cumsum(grams.value_lengths().to_numpy())
-        own = np.split(values, ends[:-1])
+    for batch in slices(batches, 2, 4 << 20):
+        own = ngram_sets(batch.column(2), n)
         for c, doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), own, strict=True):
             if c != cell:
                 if len(ids) > 1:
                     yield np.array(ids), sets
                 cell, ids, sets = c, [], []
             ids.append(doc_id)
-            sets.append(found.copy())
+            sets.append(found)
     if len(ids) > 1:
         yield np.array(ids), sets
 

@@ -39,6 +39,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_known(rows: DataFrame, known: DataFrame, key: str, bits: int = 26) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``known``: less to shuffle in a join.
+
+    Every task gets a bitmap of the hashes of known keys, at most ``2 ** bits`` bits (8 MB), however
+    many there are. A row stays if its hash is marked, so a few rows too many may stay.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
+    bucket, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    marks = known.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.expr(f"substring(_marks, CAST(shiftright(_place & {(1 << 15) - 1}, 3) AS INT) + 1, 1)")), 16, 10).cast("int")
+    marked = F.expr("shiftright(_byte, CAST(_place & 7 AS INT)) & 1 = 1")
+    return (rows.withColumn("_place", place).withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket")
+            .withColumn("_byte", byte).where(marked).select(*rows.columns))
+
+
 def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size_col: str, broadcast: int = 10_000) -> DataFrame:
     """``rows`` with the columns of their group in ``groups``; null where there is none.
 

@@ -10,6 +10,7 @@ import pytest
 from eventide.llm import ngram_join
 from eventide.llm.exact_dedup import exact_duplicates
 from eventide.llm.ngram_join import near_duplicates
+from eventide.llm.tables import only_known
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,7 +57,7 @@ def edited_copies(seed):
     return list(enumerate(texts, 3))
 
 
-@pytest.mark.parametrize("n,percent,weight", [(4, 85, None), (5, 80, 150)])
+@pytest.mark.parametrize("n,percent,weight", [(4, 85, None), (5, 80, 150), (4, 85, 2000)])
 def test_near_duplicates_match_brute_force(make_docs, monkeypatch, n, percent, weight):
     if weight:  # every group is split into blocks
         monkeypatch.setattr(ngram_join, "BLOCK_WEIGHT", weight)
@@ -93,3 +94,11 @@ def test_exact_duplicates_go_on_from_earlier_runs(make_docs, tmp_path):
     got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates(second, folder, earlier=first).collect()}
     assert got == {7: (5, 2), 8: (8, 2), 9: (8, 2)}
     assert exact_duplicates(make_docs([])).count() == 0
+
+
+def test_only_known_keeps_every_known_key(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "k")
+    known = rows.where("k % 7 = 0")
+    kept = {r.k for r in only_known(rows, known, "k").collect()}
+    assert kept >= set(range(0, 5000, 7)) and len(kept) < 800
+    assert only_known(rows, known, "k", bits=4).count() == 5000 and only_known(rows, known.limit(0), "k").count() == 0
