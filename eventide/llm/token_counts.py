@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.bpe import Bpe, default_model, load
-from eventide.llm.tables import id_and_text, slices, written
+from eventide.llm.tables import id_and_text, slices
 
 SEGMENT = 400  # characters of a segment, about
 SPACES = " \t\n\v\f\r"
@@ -184,6 +184,8 @@ def edit_texts(counted: DataFrame, edits: DataFrame, model: str | None = None) -
 
 def edited_counts(docs: DataFrame, edits: DataFrame, model: str | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Token counts of every document before and after a first round of edits (see ``edit_texts``)."""
-    counted = written(counted_texts(docs, model, id_col, text_col), "counted-texts")
-    return edit_texts(counted, edits, model).select("doc_id", "tokens_before", "tokens_after", "n_edits", "n_encoded")
+    """Token counts of every document before and after a first round of edits (see ``edit_texts``).
+
+    The counted texts are used once and not kept. For further rounds, write what ``edit_texts`` returns.
+    """
+    return edit_texts(counted_texts(docs, model, id_col, text_col), edits, model).select("doc_id", "tokens_before", "tokens_after", "n_edits", "n_encoded")
