@@ -86,7 +86,7 @@ class Bpe:
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         self.blob = b"".join(pieces)
 
-        self.compatible = Memory(lambda pair: self._compatible(pair >> 16, pair & 0xFFFF), 1_000_000)
+        self.compatible = Memory(lambda pair: self._compatible(pair >> 32, pair & 0xFFFFFFFF), 1_000_000)
         self.words = Memory(self._encode_word)
         self.chunks = Memory(self._encode_chunk)
 
@@ -119,7 +119,7 @@ class Bpe:
         at, last, token = 0, None, next(longest(symbols))[1]
         while True:
             end = at + length[token]
-            if end not in closed and (last is None or compatible[last << 16 | token]):
+            if end not in closed and (last is None or compatible[last << 32 | token]):
                 taken.append(token)
                 if end == size:
                     return array("I", taken).tobytes()
