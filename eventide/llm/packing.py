@@ -4,9 +4,8 @@ Documents become pieces of at most ``capacity`` tokens. How pieces are combined
 on how many there are of each length, so the plan is made on that table of counts, which has
 at most ``capacity`` rows whatever the size of the corpus:
 
-* *Exact complements.* For each length, longest first, combinations of one, two or three
-  shorter lengths that fill the gap exactly are looked up by their sum and used as often as
-  the counts allow.
+* *Exact complements.* Single lengths, pairs and triples are indexed by their sum. For each length,
+  longest first, those that fill the gap exactly are looked up and used as often as the counts allow.
 * *Best fit.* What remains is filled with the longest pieces that still fit.
 
 Each piece then finds its place from its rank among the pieces of its length. Ranks are
@@ -55,6 +54,53 @@ def pieces(docs: DataFrame, capacity: int, model: str) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+class Complements:
+    """Available lengths by the sums they make: alone, as pairs and as triples.
+
+    The index holds, for each sum, where its next pair may begin. Lengths are only ever used up, so a
+    pair that is gone never comes back, and each place is passed once.
+    """
+
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        self.low = np.ones(len(left), np.int64)  # the smaller length of each sum's first pair that may be left
+        for total in range(len(left)):
+            self._next_pair(total)
+
+    def _next_pair(self, total: int) -> None:
+        low = np.arange(self.low[total], total // 2 + 1)
+        both = np.flatnonzero((self.left[low] > 0) & (self.left[total - low] > 0))
+        self.low[total] = low[both[0]] if len(both) else total
+
+    def pair(self, total: int, taken: list[int]) -> list[int] | None:
+        """Two lengths with this sum, the longer one as long as possible, available beside those taken."""
+        low = int(self.low[total])
+        if low < total and not (self.left[low] and self.left[total - low]):
+            self._next_pair(total)
+        for low in range(int(self.low[total]), total // 2 + 1):
+            if self.left[low] and self.left[total - low] and self._enough([low, total - low, *taken]):
+                return [total - low, low]
+        return None
+
+    def filling(self, length: int) -> list[int] | None:
+        """One, two or three lengths that fill a sequence which begins with ``length``; none for a full one."""
+        gap = len(self.left) - 1 - length
+        if not gap:
+            return []
+        if self._enough([length, gap]):
+            return [gap]
+        if pair := self.pair(gap, [length]):
+            return pair
+        firsts = np.flatnonzero(self.left[:gap])[::-1]
+        for first in firsts[self.low[gap - firsts] < gap - firsts].tolist():
+            if pair := self.pair(gap - first, [length, first]):
+                return [first, *pair]
+        return None
+
+    def _enough(self, lengths: list[int]) -> bool:
+        return all(self.left[x] >= lengths.count(x) for x in lengths)
+
+
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """Kinds of sequences: how many of each kind, and how many pieces of each length it holds.
 
@@ -72,8 +118,9 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int
         left[values] -= count * times
         kinds.append((count, dict(zip(values.tolist(), times.tolist(), strict=True))))
 
+    sums = Complements(left)
     for length in range(capacity, 0, -1):
-        while left[length] and (filling := _complement(left, length, capacity - length)) is not None:
+        while left[length] and (filling := sums.filling(length)) is not None:
             use([length, *filling])
     for length in range(capacity, 0, -1):
         while left[length]:
@@ -89,33 +136,6 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int
     return kinds
 
 
-def _complement(left: np.ndarray, length: int, gap: int) -> list[int] | None:
-    """One, two or three available lengths that sum to ``gap``; none for an empty gap."""
-    if gap == 0:
-        return []
-    free = left.copy()
-    free[length] -= 1
-    if free[gap]:
-        return [gap]
-    pair = _pair(free, gap)
-    if pair:
-        return pair
-    for first in (np.flatnonzero(free[1:gap]) + 1)[::-1].tolist():
-        free[first] -= 1
-        pair = _pair(free, gap - first)
-        free[first] += 1
-        if pair:
-            return [first, *pair]
-    return None
-
-
-def _pair(free: np.ndarray, total: int) -> list[int] | None:
-    """Two available lengths with this sum, the longer one as long as possible."""
-    low = np.arange(1, total // 2 + 1)
-    fits = np.flatnonzero((free[low] > 0) & (free[total - low] > (low * 2 == total)))
-    return [total - int(low[fits[0]]), int(low[fits[0]])] if len(fits) else None
-
-
 def slots(kinds: list[tuple[int, dict[int, int]]]) -> np.ndarray:
     """Where pieces go: rows of (length, first rank, sequences, first sequence, offset)."""
     rows, used, sequence = [], {}, 0
@@ -151,12 +171,12 @@ def pack(docs: DataFrame, capacity: int = 2048, model: str | None = None, id_col
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = table[:, 0].astype(np.float64) * 2.0 ** 41 + table[:, 1]
+        keys = (table[:, 0] << 40) + table[:, 1]
         for batch in batches:
             if not len(batch):
                 continue
             length, rank = batch.column(3).to_numpy(), batch.column(5).to_numpy()
-            slot = table[np.searchsorted(keys, length * 2.0 ** 41 + rank, "right") - 1]
+            slot = table[np.searchsorted(keys, (length << 40) + rank, "right") - 1]
             copy, sequence = np.divmod(rank - slot[:, 1], slot[:, 2])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(slot[:, 3] + sequence), pa.array(slot[:, 4] + copy * length)],
