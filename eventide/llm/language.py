@@ -140,7 +140,7 @@ def examples(docs: DataFrame, learned: int) -> DataFrame:
             .where(F.xxhash64("doc_id") <= F.col("last_hash")).select("doc_id", "text", "lang"))
 
 
-def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
+def learn(docs: DataFrame, learned: int = LEARNED, most_grams: int = GRAMS) -> Model:
     """A model from about ``learned`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Rows without a language or text teach nothing. Examples, n-grams and landmarks are spread
@@ -161,7 +161,7 @@ def learn(docs: DataFrame, learned: int = LEARNED) -> Model:
                                                   pa.array(own.values(), pa.int64())], ["lang", "gram", "docs"])
 
     counted = chosen.mapInArrow(count, "lang string, gram string, docs long").groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
-    each = max(GRAMS // max(chosen.select("lang").distinct().count(), 1), LEAST_GRAMS)
+    each = max(most_grams // max(chosen.select("lang").distinct().count(), 1), LEAST_GRAMS)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("docs"), "gram"))
     grams = sorted(counted.withColumn("place", place).where(F.col("place") <= each).select("gram").distinct().toPandas()["gram"])
 

@@ -24,7 +24,7 @@ from eventide.llm.chunks import words_of
 from eventide.llm.tables import id_and_text, id_remainder, read_table, slices
 
 LABELLED = 6000  # labelled documents that are learned from, at most
-TERMS = 800
+TERMS = 800  # in the latent space, unless the caller sets another number
 DIMENSIONS = 32
 NEIGHBOURS = 15
 REPEATS = 4  # a word equal to one of so many words before it is a repeat
@@ -94,11 +94,11 @@ def unit(x: np.ndarray) -> np.ndarray:
     return (x / np.where(norm > 0, norm, 1)).astype(np.float32)
 
 
-def learn(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, most_terms: int = TERMS) -> Model:
     """A model from at most ``labelled`` documents with a quality label of 0 or 1.
 
     ``labels`` has the columns ``doc_id`` and ``quality``. Which labelled documents are taken
-    depends on a hash of their ids only.
+    depends on a hash of their ids only. The ``most_terms`` terms that most of them use are told apart.
     """
     chosen = (labels.select("doc_id", "quality").where("quality IN (0, 1) AND doc_id IS NOT NULL")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
@@ -117,7 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model
             .mapInArrow(counts, "quality int, doc_id long, term string, times long").toArrow())
     doc_ids, owners = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
     names = rows["term"].to_pylist()
-    common = [t for t, _ in sorted(Counter(names).items(), key=lambda x: (-x[1], x[0]))[:TERMS]]
+    common = [t for t, _ in sorted(Counter(names).items(), key=lambda x: (-x[1], x[0]))[:most_terms]]
     terms = {t: i for i, t in enumerate(common)}
     columns = len(terms) + 1
     counts_of = np.zeros((len(doc_ids), columns))

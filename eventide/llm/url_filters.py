@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventide.llm.tables import only_known
+
+LONGEST_HOST = 253  # characters of a host name
+
 
 def intervals(entries: DataFrame) -> DataFrame:
     """``entries`` (``pattern``, ``action``, ``listed_at``) as ``pattern``, ``action``, ``valid_from``, ``valid_to``.
@@ -35,15 +39,27 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r"\.?(:[0-9]*)?$", ""))
 
 
-def patterns_of(url: Column) -> Column:
-    """Every pattern that covers a URL: each parent host, alone and with each leading part of the path."""
-    labels = F.split(host_of(url), r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parts = F.split(F.regexp_extract(url, r"^[^:]*://[^/?#]*/([^?#]*)", 1), "/")
-    paths = F.transform(F.sequence(F.lit(0), F.size(parts)),
-                        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.lit("/"), F.array_join(F.slice(parts, 1, i), "/"))))
-    return F.array_distinct(F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.lower(F.concat(h, p))))))
+def parent_hosts(host: Column) -> Column:
+    """The host and all hosts above it; none for a text that is too long for a host name."""
+    labels = F.split(host, r"\.")
+    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.when(F.length(host) <= LONGEST_HOST, parents)
+
+
+def listed_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
+    """``visits`` (with ``url``) once for each pattern that covers the URL and may be in the list.
+
+    URLs meet the listed hosts first. Of a path only as many leading parts are built as entries
+    of that host have, so a very long one costs no more than its length.
+    """
+    parts = F.size(F.split("pattern", "/")) - 1
+    hosts = listed.groupBy(F.substring_index("pattern", "/", 1).alias("host")).agg(F.collect_set(parts).alias("depths"))
+    under = visits.withColumn("host", F.explode(parent_hosts(host_of(F.col("url")))))
+    path = F.lower(F.regexp_extract("url", r"^[^:]*://[^/?#]*/([^?#]*)", 1))
+    met = only_known(under, hosts, "host").join(hosts, "host").withColumn("parts", F.split(path, "/"))
+    fitting = F.filter("depths", lambda d: d <= F.size("parts"))
+    pattern = F.explode(F.transform(fitting, lambda d: F.array_join(F.concat(F.array("host"), F.slice("parts", 1, d)), "/")))
+    return met.select(*visits.columns, pattern.alias("pattern"))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -51,7 +67,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     """One row per capture with the entry that decided and its action; ``allow`` where none is in force.
 
     ``blocked`` is true for the action ``block``. The longest matching pattern decides.
-    Captures without a URL, host or fetch time match nothing. Captures are reduced to their
+    Captures without a URL, host or fetch time match nothing, nor do those whose host is longer than a name can be. Captures are reduced to their
     different URLs and times first, so a page fetched very often is matched once.
     """
     own = captures.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"),
@@ -59,8 +75,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     different = own.select("url", "fetched_at").where("url IS NOT NULL AND fetched_at IS NOT NULL").distinct()
     listed = intervals(entries)
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    decided = (different.select("url", "fetched_at", F.explode(patterns_of(F.col("url"))).alias("pattern"))
-               .join(listed, "pattern").where(in_force)
+    decided = (listed_patterns(different, listed).join(listed, "pattern").where(in_force)
                .groupBy("url", "fetched_at")
                .agg(F.max(F.struct(F.length("pattern").alias("size"), "pattern", "action", "valid_from")).alias("entry")))
     return own.join(decided, ["url", "fetched_at"], "left").select(

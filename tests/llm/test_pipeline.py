@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -31,3 +33,18 @@ def test_copies_are_judged_by_id_and_text(spark, make_docs):
     kept = corpus_pipeline.keep_one_version(spark, make_docs(near), "")
     assert sorted(map(str, kept.select("doc_id", "text").toLocalIterator())) == sorted(
         f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (2, b), (None, d)])
+
+
+def test_stages_keep_clashing_columns_and_take_empty_tables(spark, make_docs, tmp_path):
+    # The texts and credentials are made up for the test.
+    names = ["_id", "_digest", "_other_key", "live_key", "live_id", "row_key", "spans", "row", "id", "digest", "blocks", "hidden"]
+    docs = make_docs([(i, f"Text {i} has password = Zx81kQpW77a{i} in it") for i in range(6)]).withColumns({n: F.lit(f"own {n}") for n in names})
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() == 6
+        assert kept.select(names).distinct().collect() == [tuple(f"own {n}" for n in names)]
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 6
+    make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

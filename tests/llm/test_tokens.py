@@ -63,6 +63,15 @@ def test_packing_places_every_token_once(make_docs, tokenizer):
     assert pack(make_docs([])).count() == 0
 
 
+def test_places_in_long_sequences(make_docs):
+    rows = [(i, "a b " * (1990 + i % 40)) for i in range(120)]  # lengths around 4096, each several times
+    ends = {}
+    for r in sorted(pack(make_docs(rows), capacity=8192).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 8192
+
+
 def test_plan_fills_gaps_exactly():
     kinds = plan({7: 5, 3: 5, 4: 4, 6: 2, 2: 2, 1: 9}, 10)
     used = {}
