@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the tables
 folder; what it returns is written and read again as the next stage's documents. All stages
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, whatever further columns it has.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from eventide.llm import exact_dedup, ngram_join, packing, quality, secrets
 from eventide.llm.tables import read_table, written
 
 
+def as_one_column(docs: DataFrame) -> DataFrame:
+    """Each row in one column ``row``, so that helper columns beside it cannot clash with the user's."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     return quality.good_documents(docs, quality.learn_from_tables(docs, spark, tables_dir))
@@ -29,12 +34,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     found = written(exact_dedup.exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
                     .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
     several = written(found.where("_kept"), "repeated-rows")
-    digest = F.sha2(exact_dedup.normalised(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
-    judged = docs.withColumn("_digest", digest)
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    judged = as_one_column(docs).withColumns({"id": F.col("row.doc_id").cast("long"), "digest": F.sha2(exact_dedup.normalised(text), 256)})
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_sha256"))
     single = judged.join(found, same, "left_anti")
-    repeated = judged.join(several, same, "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return single.unionByName(repeated).select(docs.columns)
+    repeated = judged.join(several, same, "left_semi").dropDuplicates(["id", "digest"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +54,9 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     linked = written(linked.unionByName(linked.select("component_id", F.col("component_id").alias("row_key")).distinct()), "versions")
     ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
     first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
-    others = linked.join(first, "component_id").where("row_key <> first").select(F.col("row_key").alias("_other_key"))
-    return docs.join(others, row_key == F.col("_other_key"), "left_anti").select(docs.columns)
+    others = linked.join(first, "component_id").where("row_key <> first").select("row_key")
+    judged = as_one_column(docs).withColumn("row_key", F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")))
+    return judged.join(others, "row_key", "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
