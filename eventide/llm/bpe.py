@@ -86,7 +86,7 @@ class Bpe:
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         self.blob = b"".join(pieces)
 
-        self.compatible = Memory(lambda pair: self._compatible(pair >> 32, pair & 0xFFFFFFFF), 1_000_000)
+        self.compatible = Memory(lambda pair: self._compatible(pair >> 32, pair & 0xFFFFFFFF), 300_000)
         self.words = Memory(self._encode_word)
         self.chunks = Memory(self._encode_chunk)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 class Memory(dict):
     """Results of ``compute`` by key, for about the last ``most`` keys or more, at most twice as many."""
 
-    def __init__(self, compute, most: int = 350_000):
+    def __init__(self, compute, most: int = 250_000):
         super().__init__()
         self.compute, self.most, self.older = compute, most, {}
 

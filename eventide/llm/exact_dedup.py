@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import id_and_text, read_table, written
+from eventide.llm.tables import id_and_text, only_known, read_table, written
 from eventide.session import work_dir
 
 STATE = "spark.sql.streaming.stateStore"
@@ -87,13 +87,13 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, earlier: DataFr
     found = rows.drop("locator").join(update_known(spark, folder), "key")
 
     texts = docs if earlier is None else docs.unionByName(id_and_text(earlier, id_col, text_col))
-    texts = texts.select("doc_id", normalised(F.col("text")).alias("text"))
     hits = found.where("group_size > 1")
-    named = hits.select("key", "doc_id").unionByName(hits.select("key", F.col("keep_id").alias("doc_id"))).distinct()
-    collided = written(texts.join(named, "doc_id").groupBy("key").agg(F.min("text").alias("a"), F.max("text").alias("b"))
-                       .where("a <> b").select("key"), "digest-collisions")
+    named = written(hits.select("key", "doc_id").unionByName(hits.select("key", F.col("keep_id").alias("doc_id"))).distinct(), "equal-digests")
+    text = normalised(F.col("text")).alias("text")
+    collided = written(only_known(texts, named, "doc_id").select("doc_id", text).join(named, "doc_id")
+                       .groupBy("key").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("key"), "digest-collisions")
     if not collided.isEmpty():
-        found = _apart(found, texts.withColumn("key", key(F.sha2("text", 256))).join(collided, "key"))
+        found = _apart(found, texts.select("doc_id", text).withColumn("key", key(F.sha2("text", 256))).join(collided, "key"))
     return found.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"),
                         "text_sha256", "keep_file")
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_table, written
+from eventide.llm.tables import marked_known, read_table, written
 
 # Kind, pattern, the group that holds the value, and the value's least length.
 BASE_KINDS = [
@@ -154,8 +154,11 @@ def hide_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     judged = judged_spans(written(find_spans(docs, id_col, text_col, owner_col), "secret-spans"))
     live = (judged.where(F.size("live") > 0).select(F.col("doc_id").alias("live_id"), F.col("text_key").alias("live_key"),
                                                     F.col("live").alias("spans")).dropDuplicates(["live_id", "live_key"]))
+    live = written(live, "live-secrets")
     # The whole row is one column until the end, so that no column of the caller's can clash.
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("id", F.col("row")[id_col].cast("long"))
+    rows = marked_known(rows, live.select(F.col("live_id").alias("id")), "id")
+    clean, rows = rows.where("NOT may_be_known").select("row"), rows.where("may_be_known").select("row")
     text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))
     same = F.col("row")[id_col].cast("long").eqNullSafe(F.col("live_id")) & (F.xxhash64(text) == F.col("live_key"))
     found = F.col("spans").isNotNull()
@@ -178,7 +181,7 @@ def hide_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if length_col in docs.columns:
         row = row.withField(length_col, F.when(F.col("hidden").isNull(), F.col("row")[length_col])
                             .otherwise(F.length("hidden").cast(docs.schema[length_col].dataType)))
-    return rows.select(row.alias("row")).select("row.*")
+    return clean.select("row.*").union(rows.select(row.alias("row")).select("row.*"))
 
 
 def run_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

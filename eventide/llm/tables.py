@@ -39,19 +39,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def only_known(rows: DataFrame, known: DataFrame, key: str, bits: int = 26) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``known``: less to shuffle in a join.
+def marked_known(rows: DataFrame, known: DataFrame, key: str, bits: int = 26) -> DataFrame:
+    """``rows`` with ``may_be_known``: false only where ``key`` is not in ``known``.
 
-    Every task gets a bitmap of the hashes of known keys, at most ``2 ** bits`` bits (8 MB), however
-    many there are. A row stays if its hash is marked, so a few rows too many may stay.
+    A join then has to shuffle only the marked rows. Every task gets a bitmap of the hashes of known
+    keys, at most ``2 ** bits`` bits (8 MB), however many there are; a few rows too many may be marked.
     """
     place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
     bucket, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
     marks = known.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
     byte = F.conv(F.hex(F.expr(f"substring(_marks, CAST(shiftright(_place & {(1 << 15) - 1}, 3) AS INT) + 1, 1)")), 16, 10).cast("int")
-    marked = F.expr("shiftright(_byte, CAST(_place & 7 AS INT)) & 1 = 1")
-    return (rows.withColumn("_place", place).withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket")
-            .withColumn("_byte", byte).where(marked).select(*rows.columns))
+    marked = F.coalesce(F.expr("shiftright(_byte, CAST(_place & 7 AS INT)) & 1 = 1"), F.lit(False))
+    return (rows.withColumn("_place", place).withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", "left")
+            .withColumn("_byte", byte).select(*rows.columns, marked.alias("may_be_known")))
+
+
+def only_known(rows: DataFrame, known: DataFrame, key: str, bits: int = 26) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``known`` (see ``marked_known``)."""
+    return marked_known(rows, known, key, bits).where("may_be_known").drop("may_be_known")
 
 
 def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size_col: str, broadcast: int = 10_000) -> DataFrame:
@@ -75,7 +80,7 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % F.lit(divisor)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int, most: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Each batch in runs of rows whose ``column`` holds about ``most`` bytes of text at most.
 
     A row with a longer text stands alone. This bounds the memory of work on whole batches.
