@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import exact_dedup, ngram_join, packing, quality, secrets
-from eventide.llm.tables import read_table, written
+from eventide.llm.tables import marked_known, read_table, written
 
 
 def as_one_column(docs: DataFrame) -> DataFrame:
@@ -34,12 +34,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     found = written(exact_dedup.exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
                     .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
     several = written(found.where("_kept"), "repeated-rows")
+    rows = marked_known(as_one_column(docs).withColumn("id", F.col("row.doc_id").cast("long")), found.select(F.col("_id").alias("id")), "id")
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    judged = as_one_column(docs).withColumns({"id": F.col("row.doc_id").cast("long"), "digest": F.sha2(exact_dedup.normalised(text), 256)})
+    judged = rows.where("may_be_known").withColumn("digest", F.sha2(exact_dedup.normalised(text), 256))
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_sha256"))
     single = judged.join(found, same, "left_anti")
     repeated = judged.join(several, same, "left_semi").dropDuplicates(["id", "digest"])
-    return single.unionByName(repeated).select("row.*")
+    unique = rows.where("NOT may_be_known").select("row")
+    return unique.unionByName(single.select("row")).unionByName(repeated.select("row")).select("row.*")
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,8 +57,11 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
     first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
     others = linked.join(first, "component_id").where("row_key <> first").select("row_key")
-    judged = as_one_column(docs).withColumn("row_key", F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")))
-    return judged.join(others, "row_key", "left_anti").select("row.*")
+    others = written(others, "other-versions")
+    rows = as_one_column(docs).withColumn("row_key", F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")))
+    rows = marked_known(rows, others, "row_key")
+    kept = rows.where("may_be_known").join(others, "row_key", "left_anti").select("row")
+    return rows.where("NOT may_be_known").select("row").unionByName(kept).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
