@@ -16,8 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventide.plans import (affinity, audits, items, landing, logins, orders, recommendations, streams, topic, urls,
-                            users)
+from eventide.plans import (affinity, audits, items, landing, logins, orders, recommendations, refunds, searches,
+                            streams, topic, urls, users)
 from eventide.session import build_session
 from eventide.sources.text import print_reports, print_rows
 
@@ -49,6 +49,8 @@ JOBS = {
     "session_conversion": urls.run_session_conversion,
     "user_retention": users.run_user_retention,
     "item_purchase_funnel": users.run_item_purchase_funnel,
+    "abandoned_carts": users.run_abandoned_carts,
+    "search_clicks": searches.run_search_clicks,
     "items_viewed_together": affinity.run_items_viewed_together,
     "item_recommendations": recommendations.run_item_recommendations,
     "login_bursts": logins.run_login_bursts,
@@ -66,6 +68,7 @@ JOBS = {
     "late_paid_orders": orders.run_late_paid_orders,
     "order_timeout_rate": orders.run_order_timeout_rate,
     "unmatched_pays": orders.run_unmatched_pays,
+    "refunds_due": refunds.run_refunds_due,
     "pay_latency_quantiles": orders.run_pay_latency_quantiles,
     "order_status_upsert": landing.run_order_status_upsert,
     "behavior_lines_to_table": landing.run_behavior_lines_to_table,
@@ -75,6 +78,7 @@ JOBS = {
     "event_type_profile": audits.run_event_type_profile,
     "repeated_events": audits.run_repeated_events,
     "topic_redelivered_values": audits.run_topic_redelivered_values,
+    "topic_lateness": topic.run_topic_lateness,
     "hot_items_stream": streams.run_hot_items_stream,
     "hot_items_stream_restart": streams.run_hot_items_stream_restart,
     "hot_urls_stream": streams.run_hot_urls_stream,

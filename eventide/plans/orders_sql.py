@@ -64,3 +64,20 @@ ORDER_STATUS_HISTORY_SQL = """WITH known AS (
 SELECT order_id, seq, status, event_time AS valid_from, lead(event_time) OVER later AS valid_to,
        lead(event_time) OVER later IS NULL AS is_current
 FROM starts WINDOW later AS (PARTITION BY order_id ORDER BY event_time, seq)"""
+
+REFUNDS_DUE_SQL = """WITH known AS (
+  SELECT DISTINCT order_id, seq, event_type AS kind, event_time AS t FROM order_events
+  WHERE event_type IN ('create', 'pay', 'cancel')
+), pays AS (
+  SELECT p.order_id, p.seq, p.t,
+         (SELECT max({'t': e.t, 'seq': e.seq, 'kind': e.kind}) FROM known e
+          WHERE e.order_id = p.order_id AND (e.t, e.seq) < (p.t, p.seq)) AS before,
+         (SELECT min({'t': e.t, 'seq': e.seq, 'kind': e.kind}) FROM known e
+          WHERE e.order_id = p.order_id AND (e.t, e.seq) > (p.t, p.seq) AND e.kind <> 'pay') AS after
+  FROM known p WHERE p.kind = 'pay'
+)
+SELECT order_id, seq, t AS pay_time,
+       CASE WHEN before IS NULL THEN 'unknown' WHEN before.kind = 'pay' THEN 'repeated' WHEN before.kind = 'cancel' THEN 'cancelled'
+            WHEN t - before.t >= 900 THEN 'late' ELSE 'cancelled' END AS reason
+FROM pays
+WHERE NOT coalesce(before.kind = 'create' AND t - before.t < 900 AND coalesce(after.kind <> 'cancel', TRUE), FALSE)"""

@@ -38,3 +38,12 @@ SELECT user_id, item_id, category_id, behavior, ts, CAST(ts AS DATE) AS event_da
 
 ACCESS_LOG_TO_TABLE_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT ip, user_id, ts, method, url, CAST(ts AS DATE) AS event_date FROM log_rows"""
+
+TOPIC_LATENESS_SQL = f"""WITH {TOPIC_ROWS_CTE},
+late AS (
+  SELECT greatest(0, coalesce(max(epoch_s) OVER (
+    ORDER BY epoch_us(msg_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_s, 0)) AS late_s
+  FROM behavior_rows
+)
+SELECT late_s, count(*) AS records, (SELECT count(*) FROM late l WHERE l.late_s > late.late_s) AS lost
+FROM late GROUP BY late_s"""

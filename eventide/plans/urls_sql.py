@@ -89,9 +89,11 @@ SELECT ip, CAST(session_no AS BIGINT) AS session_no, make_timestamp(min(us)) AS
        arg_min(url, (us, url)) AS first_url, arg_max(url, (us, url)) AS last_url
 FROM numbered GROUP BY ip, session_no"""
 
+BOTH_LOGS_CTE = LOG_ROWS_CTE.replace(
+    "FROM access_log_lines", "FROM (SELECT line FROM access_log_lines UNION ALL SELECT line FROM shop_log_lines)")
+
 # The same session rule over the lines of both web servers, with the pages split one by one.
-SESSION_CONVERSION_SQL = f"""WITH {LOG_ROWS_CTE.replace(
-    "FROM access_log_lines", "FROM (SELECT line FROM access_log_lines UNION ALL SELECT line FROM shop_log_lines)")},
+SESSION_CONVERSION_SQL = f"""WITH {BOTH_LOGS_CTE},
 ordered AS (
   SELECT ip, url, epoch_us(ts) AS us, lag(epoch_us(ts)) OVER (PARTITION BY ip ORDER BY epoch_us(ts)) AS prev_us
   FROM log_rows
@@ -103,3 +105,17 @@ ordered AS (
 SELECT ip, make_timestamp(min(us)) AS session_start, arg_min(url, (us, url)) AS entry_url,
        bool_or(list_has_any(string_split(string_split(url, '?')[1], '/'), ['cart', 'order'])) AS converted
 FROM numbered GROUP BY ip, session_no"""
+
+# Every search with every item opened within its time, less those with another search in between.
+SEARCH_CLICKS_SQL = f"""WITH {BOTH_LOGS_CTE},
+pages AS (SELECT DISTINCT ip, url, epoch_s AS t FROM log_rows WHERE method = 'GET'),
+searches AS (
+  SELECT DISTINCT ip, t, regexp_extract(url, '^/search\\?(?:[^&]*&)*?q=([^&]*)', 1) AS term
+  FROM pages WHERE regexp_matches(url, '^/search\\?(?:[^&]*&)*?q=')
+), clicks AS (
+  SELECT DISTINCT s.ip, s.t, s.term FROM searches s JOIN pages c ON c.ip = s.ip AND c.t >= s.t AND c.t < s.t + 1800
+  WHERE c.url LIKE '/item/%' AND NOT EXISTS (
+    SELECT 1 FROM searches o WHERE o.ip = s.ip AND o.term <> s.term AND o.t > s.t AND o.t <= c.t)
+)
+SELECT term, count(*) AS searches, count(c.t) AS clicked
+FROM searches s LEFT JOIN clicks c USING (ip, t, term) GROUP BY term"""

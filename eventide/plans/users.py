@@ -1,4 +1,4 @@
-"""What users do over time: who comes back, and where buyers are lost."""
+"""What users do over time: who comes back, where buyers are lost, and what they left in the cart."""
 
 from __future__ import annotations
 
@@ -47,9 +47,27 @@ def item_purchase_funnel(rows: DataFrame) -> DataFrame:
                                         F.count_if(F.col("last_buy") >= F.col("carted")).alias("bought"))
 
 
+def abandoned_carts(rows: DataFrame) -> DataFrame:
+    """What users put in the cart and have not bought since: ``user_id, item_id, carted_at``.
+
+    ``carted_at`` is the latest time that the user put the item in the cart; a purchase at that time or later
+    takes it off the list. Only two times per user and item go through the shuffle.
+    """
+    def latest(behavior: str):
+        return F.max(F.when(F.col("behavior") == behavior, F.col("ts")))
+
+    return (rows.where(F.col("behavior").isin("cart", "buy")).groupBy("user_id", "item_id")
+            .agg(latest("cart").alias("carted_at"), latest("buy").alias("bought_at"))
+            .where("carted_at IS NOT NULL AND (bought_at IS NULL OR bought_at < carted_at)").drop("bought_at"))
+
+
 def run_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_retention(behaviors(spark, tables_dir))
 
 
 def run_item_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_purchase_funnel(behaviors(spark, tables_dir))
+
+
+def run_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return abandoned_carts(behaviors(spark, tables_dir))

@@ -19,3 +19,10 @@ SELECT item_id, count(*) AS viewers,
        count(*) FILTER (WHERE (item_id, user_id) IN (SELECT (item_id, user_id) FROM carts)) AS carted,
        count(*) FILTER (WHERE (item_id, user_id) IN (SELECT (item_id, user_id) FROM buys)) AS bought
 FROM views GROUP BY item_id"""
+
+ABANDONED_CARTS_SQL = f"""WITH {BEHAVIOR_ROWS_CTE}
+SELECT user_id, item_id, max(ts) AS carted_at FROM behavior_rows c WHERE behavior = 'cart' AND NOT EXISTS (
+  SELECT 1 FROM behavior_rows b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+    AND b.ts >= (SELECT max(l.ts) FROM behavior_rows l
+                 WHERE l.behavior = 'cart' AND l.user_id = b.user_id AND l.item_id = b.item_id))
+GROUP BY user_id, item_id"""

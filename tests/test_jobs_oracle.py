@@ -10,7 +10,7 @@ import os
 import pytest
 
 from eventide.plans import (affinity, audits, audits_sql, items, items_sql, landing, logins, logins_sql, orders, orders_sql,
-                            streams, topic, topic_sql, urls, urls_sql, users, users_sql)
+                            refunds, searches, streams, topic, topic_sql, urls, urls_sql, users, users_sql)
 from tests.oracle import assert_same, duck
 
 BATCH = [
@@ -39,6 +39,10 @@ BATCH = [
     (affinity.run_items_viewed_together, items_sql.ITEMS_VIEWED_TOGETHER_SQL),
     (users.run_user_retention, users_sql.USER_RETENTION_SQL),
     (users.run_item_purchase_funnel, users_sql.ITEM_PURCHASE_FUNNEL_SQL),
+    (users.run_abandoned_carts, users_sql.ABANDONED_CARTS_SQL),
+    (searches.run_search_clicks, urls_sql.SEARCH_CLICKS_SQL),
+    (refunds.run_refunds_due, orders_sql.REFUNDS_DUE_SQL),
+    (topic.run_topic_lateness, topic_sql.TOPIC_LATENESS_SQL),
     (logins.run_login_bursts, logins_sql.LOGIN_BURSTS_SQL),
     (logins.run_login_repeat_failures, logins_sql.LOGIN_REPEAT_FAILURES_SQL),
     (logins.run_login_bursts_wide, logins_sql.LOGIN_BURSTS_WIDE_SQL),
