@@ -40,10 +40,12 @@ def status_periods(events: DataFrame) -> DataFrame:
     rows = rows.join(last, ["order_id", "day"]).withColumn("starts", ~F.coalesce("before", "day_before").eqNullSafe(F.col("status")))
 
     start = F.when(F.col("starts"), F.col("valid_from"))
-    rows = rows.withColumn("next", F.first(start, ignorenulls=True).over(own.rowsBetween(1, Window.unboundedFollowing)))
-    later = days.rowsBetween(1, Window.unboundedFollowing)
+    # What comes later is read backwards, as a frame that only grows takes linear time.
+    back = Window.partitionBy("order_id", "day").orderBy(F.desc("valid_from"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("next", F.last(start, ignorenulls=True).over(back))
+    later = Window.partitionBy("order_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     first = (rows.groupBy("order_id", "day").agg(F.min(start).alias("first"))
-             .select("order_id", "day", F.first("first", ignorenulls=True).over(later).alias("day_after")))
+             .select("order_id", "day", F.last("first", ignorenulls=True).over(later).alias("day_after")))
     return rows.join(first, ["order_id", "day"]).select(*EVENT, "starts", F.coalesce("next", "day_after").alias("valid_to"))
 
 
