@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_memories: weakref.WeakValueDictionary[int, Memory] = weakref.WeakValueDictionary()
+
 
 class Memory(dict):
     """Results of ``compute`` by key, for about the last ``most`` keys or more, at most twice as many."""
@@ -13,6 +17,7 @@ class Memory(dict):
     def __init__(self, compute, most: int = 250_000):
         super().__init__()
         self.compute, self.most, self.older = compute, most, {}
+        _memories[id(self)] = self
 
     def __missing__(self, key):
         value = self.older.get(key)
@@ -25,6 +30,17 @@ class Memory(dict):
         return value
 
 
+def forget() -> None:
+    """Empty every ``Memory`` of this Python worker.
+
+    Spark uses workers again for other jobs. One that needs no ``Memory`` but much room calls this first.
+    """
+    for memory in list(_memories.values()):
+        memory.clear()
+        memory.older = {}
+    pa.default_memory_pool().release_unused()
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of other than ASCII white space of every text in turn, and each text's end in them."""
     trimmed = pc.ascii_trim(texts, " \t\n\v\f\r")

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.chunks import words_of
+from eventide.llm.chunks import forget, words_of
 from eventide.llm.components import components
 from eventide.llm.tables import id_and_text, only_known, read_table, slices, written
 
@@ -184,6 +184,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     docs = id_and_text(docs, id_col, text_col)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         parts = Parts(percent)
         seen = set()  # of equal sets in a partition, one gives the signatures
         for batch in slices(batches, 1):
@@ -219,6 +220,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     grouped = grouped.join(blocks, "hub", "left")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for ids, found in _runs(batches, n):
             links = list(search_links(ids, found, percent))
             if links:

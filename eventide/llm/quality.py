@@ -1,16 +1,14 @@
 """Quality scores by the votes of the nearest labelled documents.
 
-Documents are compared by how they are written, not by topic or language. Their terms are
-the shapes of words (``Xx``, ``x,``, ``X!!``, ``9-9``) and marks for words repeated at a
-short distance. A truncated singular value decomposition of the labelled documents gives a
+The terms of a document are its words in lower case, the shapes of its words (``Xx``, ``x,``,
+``X!!``, ``9-9``) and marks for words repeated at a short distance. A truncated singular value decomposition of the labelled documents gives a
 latent space; their vectors there, a bounded set, go to every task. Each document's cosine to
 all labelled vectors is computed exactly, in blocks of matrix products, and the nearest ones
-vote with their similarity as weight.
+vote with their similarity as weight; all that are as near as the last of them vote too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.chunks import words_of
-from eventide.llm.tables import id_and_text, id_remainder, read_table, slices
+from eventide.llm.tables import id_and_text, id_remainder, read_table, slices, written
 
 LABELLED = 6000  # labelled documents that are learned from, at most
 TERMS = 800  # in the latent space, unless the caller sets another number
@@ -29,6 +27,7 @@ DIMENSIONS = 32
 NEIGHBOURS = 15
 REPEATS = 4  # a word equal to one of so many words before it is a repeat
 BLOCK = 512  # documents compared at once
+ROUNDING = 1e-6  # similarities that differ by less are equal
 
 
 def term_counts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -43,7 +42,9 @@ def term_counts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     terms = shapes.indices.to_numpy()[which].astype(np.int64)
     names = shapes.dictionary.to_pylist()
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    all_terms, owners = [terms], [owner]
+    words = pc.utf8_lower(pc.utf8_trim(coded.dictionary, ".,;:!?\"'()")).dictionary_encode()
+    all_terms, owners = [terms, words.indices.to_numpy()[which].astype(np.int64) + len(names)], [owner, owner]
+    names += [f"word {w}" for w in words.dictionary.to_pylist()]
     for distance in range(1, REPEATS + 1):
         again = np.flatnonzero((which[distance:] == which[:-distance]) & (owner[distance:] == owner[:-distance]))
         all_terms.append(np.full(len(again), len(names)))
@@ -76,10 +77,9 @@ class Model:
         scores, k = [], min(NEIGHBOURS, len(self.labels))
         for start in range(0, len(found), BLOCK):
             alike = found[start:start + BLOCK] @ self.vectors.T
-            nearest = np.argpartition(alike, -k, axis=1)[:, -k:]
-            weights = np.maximum(np.take_along_axis(alike, nearest, 1), 0) ** 4
-            total = weights.sum(1)
-            votes = (weights * self.labels[nearest]).sum(1)
+            least = np.partition(alike, -k, axis=1)[:, -k:-k + 1 or None]
+            weights = np.where(alike >= least - ROUNDING, np.maximum(alike, 0), 0) ** 4
+            total, votes = weights.sum(1), weights @ self.labels
             scores.append(np.where(total > 0, votes / np.where(total > 0, total, 1), usual))
         return np.clip(np.concatenate(scores), 0, 1) if scores else np.zeros(0)
 
@@ -112,19 +112,21 @@ def learn(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, most_ter
                  pa.array(names, pa.string()).take(pa.array(keys % len(names))), pa.array(times)],
                 ["quality", "doc_id", "term", "times"])
 
-    # At most ``labelled`` rows are broadcast, and their term counts come to the driver.
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("quality").cast("int"))
-            .mapInArrow(counts, "quality int, doc_id long, term string, times long").toArrow())
-    doc_ids, owners = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-    names = rows["term"].to_pylist()
-    common = [t for t, _ in sorted(Counter(names).items(), key=lambda x: (-x[1], x[0]))[:most_terms]]
+    # At most ``labelled`` rows are broadcast and learned from; of rows that share an id, one counts.
+    rows = (docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").cast("int").alias("quality"))
+            .select("doc_id", "text", "quality").mapInArrow(counts, "quality int, doc_id long, term string, times long"))
+    rows = written(rows, "quality-terms")
+    common = rows.groupBy("term").count().orderBy(F.desc("count"), "term").limit(most_terms).toArrow()["term"].to_pylist()
     terms = {t: i for i, t in enumerate(common)}
-    columns = len(terms) + 1
-    counts_of = np.zeros((len(doc_ids), columns))
-    np.add.at(counts_of, (owners, [terms.get(n, len(terms)) for n in names]), rows["times"].to_numpy())
-    shares = np.sqrt(counts_of / np.maximum(counts_of.sum(1, keepdims=True), 1))
+    places = docs.sparkSession.createDataFrame(list(terms.items()), "term string, place int")
+    rows = (rows.join(F.broadcast(places), "term", "left").groupBy("doc_id", F.coalesce("place", F.lit(len(terms))).alias("place"))
+            .agg(F.sum("times").alias("times"), F.first("quality").alias("quality")).toArrow())
+    doc_ids, owners = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+    counts_of = np.zeros((len(doc_ids), len(terms) + 1))
+    counts_of[owners, rows["place"].to_numpy()] = rows["times"].to_numpy()
     quality = np.zeros(len(doc_ids), np.float32)
     quality[owners] = rows["quality"].to_numpy()
+    shares = np.sqrt(counts_of / np.maximum(counts_of.sum(1, keepdims=True), 1))
     _, axes = np.linalg.eigh(shares.T @ shares)
     projection = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
     return Model(terms, projection, unit(shares @ projection), quality)

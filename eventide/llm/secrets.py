@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import marked_known, read_table, written
+from eventide.llm.tables import interim_tables, marked_known, read_table, written
 
 # Kind, pattern, the group that holds the value, and the value's least length.
 BASE_KINDS = [
@@ -151,10 +151,11 @@ def hide_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Where a column ``length_col`` exists, it follows the text. Texts without live credentials,
     null ones included, stay as they are.
     """
-    judged = judged_spans(written(find_spans(docs, id_col, text_col, owner_col), "secret-spans"))
-    live = (judged.where(F.size("live") > 0).select(F.col("doc_id").alias("live_id"), F.col("text_key").alias("live_key"),
-                                                    F.col("live").alias("spans")).dropDuplicates(["live_id", "live_key"]))
-    live = written(live, "live-secrets")
+    with interim_tables(docs.sparkSession):
+        judged = judged_spans(written(find_spans(docs, id_col, text_col, owner_col), "secret-spans"))
+        live = (judged.where(F.size("live") > 0).select(F.col("doc_id").alias("live_id"), F.col("text_key").alias("live_key"),
+                                                        F.col("live").alias("spans")).dropDuplicates(["live_id", "live_key"]))
+        live = written(live, "live-secrets", keep=True)
     # The whole row is one column until the end, so that no column of the caller's can clash.
     rows = docs.select(F.struct("*").alias("row")).withColumn("id", F.col("row")[id_col].cast("long"))
     rows = marked_known(rows, live.select(F.col("live_id").alias("id")), "id")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,10 @@ from pyspark.sql import functions as F
 
 from eventide.session import work_dir
 
+# The folders that an ``interim_tables`` block has made so far, if one is open.
+_interim: ContextVar[list[str] | None] = ContextVar("interim", default=None)
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a tables folder, on any file system that Spark reads."""
@@ -27,16 +33,44 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """The rows of ``df``, written once to the shared working folder and read back.
 
     Later steps reread the files instead of computing the rows again, and a lost executor
-    costs only its own tasks.
+    costs only its own tasks. Shuffle files of the write are freed at its end. Inside an
+    ``interim_tables`` block, ``keep`` lets the table outlive the block.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = work_dir(spark, name)
+    if not keep and _interim.get() is not None:
+        _interim.get().append(folder)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(f"{folder}/rows")
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end the tables that ``written`` made inside, but for those it was told to keep.
+
+    What is used after the block must not read the others any more.
+    """
+    made: list[str] = []
+    token = _interim.set(made)
+    try:
+        yield
+    finally:
+        _interim.reset(token)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def marked_known(rows: DataFrame, known: DataFrame, key: str, bits: int = 26) -> DataFrame:

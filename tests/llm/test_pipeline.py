@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventide.llm.chunks import Memory, forget
+from eventide.llm.tables import interim_tables, written
 
 
 def test_decisions_of_all_stages_take_effect(spark, make_docs, tmp_path):
@@ -48,3 +51,22 @@ def test_stages_keep_clashing_columns_and_take_empty_tables(spark, make_docs, tm
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 6
     make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_interim_tables_are_deleted_but_for_those_kept(spark):
+    def files(table):
+        return [os.path.exists(f.removeprefix("file://")) for f in table]
+
+    with interim_tables(spark):
+        passing = written(spark.range(9).repartition(3), "passing").inputFiles()
+        lasting = written(spark.range(9), "lasting", keep=True)
+        assert all(files(passing))
+    outside = written(spark.range(4), "outside")
+    assert passing and not any(files(passing)) and lasting.count() == 9 and outside.count() == 4
+
+
+def test_workers_forget_on_request():
+    memory = Memory(lambda x: x + 1, 2)
+    assert [memory[i] for i in range(5)] == [1, 2, 3, 4, 5] and len(memory) and memory.older
+    forget()
+    assert not memory and not memory.older and memory[7] == 8
