@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import exact_dedup, ngram_join, packing, quality, secrets
-from eventide.llm.tables import marked_known, read_table, written
+from eventide.llm.tables import interim_tables, marked_known, read_table, written
 
 
 def as_one_column(docs: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     repeat both, one stays. Rows without an id stay only where no equal text has one, and then
     one of them does.
     """
-    found = written(exact_dedup.exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
-                    .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
+    with interim_tables(spark):
+        found = written(exact_dedup.exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+                        .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies", keep=True)
     several = written(found.where("_kept"), "repeated-rows")
     rows = marked_known(as_one_column(docs).withColumn("id", F.col("row.doc_id").cast("long")), found.select(F.col("_id").alias("id")), "id")
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
@@ -50,14 +51,14 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Each row is judged by its id and text, as above; rows without an id come after all others.
     """
     row_key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    groups = ngram_join.near_duplicates(docs.select(row_key.alias("row_key"), "text"), id_col="row_key")
-    # Only rows of groups with several members can go.
-    linked = groups.where("component_id <> doc_id").select("component_id", F.col("doc_id").alias("row_key")).distinct()
-    linked = written(linked.unionByName(linked.select("component_id", F.col("component_id").alias("row_key")).distinct()), "versions")
-    ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
-    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
-    others = linked.join(first, "component_id").where("row_key <> first").select("row_key")
-    others = written(others, "other-versions")
+    with interim_tables(spark):
+        groups = ngram_join.near_duplicates(docs.select(row_key.alias("row_key"), "text"), id_col="row_key")
+        # Only rows of groups with several members can go.
+        linked = groups.where("component_id <> doc_id").select("component_id", F.col("doc_id").alias("row_key")).distinct()
+        linked = written(linked.unionByName(linked.select("component_id", F.col("component_id").alias("row_key")).distinct()), "versions")
+        ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
+        first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
+        others = written(linked.join(first, "component_id").where("row_key <> first").select("row_key"), "other-versions", keep=True)
     rows = as_one_column(docs).withColumn("row_key", F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")))
     rows = marked_known(rows, others, "row_key")
     kept = rows.where("may_be_known").join(others, "row_key", "left_anti").select("row")
