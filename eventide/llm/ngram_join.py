@@ -183,29 +183,33 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     spark = docs.sparkSession
     docs = id_and_text(docs, id_col, text_col)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
-        parts = Parts(percent)
-        seen = set()  # of equal sets in a partition, one gives the signatures
         for batch in slices(batches, 1):
-            keys, signatures = [], []
-            sets = ngram_sets(batch.column(1), n)
-            for doc_id, found in zip(batch.column(0).to_pylist(), sets, strict=True):
-                key = np.array([found.sum(), mixed(found).sum()], np.uint64).tobytes()
-                new = len(found) > 0 and doc_id is not None and key not in seen
-                seen.add(key)
-                keys.append(key)
-                signatures.append(parts.signatures(found).view(np.int64) if new else np.zeros(0, np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in signatures])]).astype(np.int32)
+            found = ngram_sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(signatures))],
-                ["doc_id", "n_shingles", "set_key", "signatures"])
-
-    sets = written(docs.mapInArrow(
-        features, "doc_id long, n_shingles long, set_key binary, signatures array<long>"), "ngram-sets")
+                [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array(map(_set_key, found), pa.binary())],
+                ["doc_id", "n_shingles", "set_key"])
 
-    shared = sets.select("doc_id", F.explode("signatures").alias("signature"))
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
+        parts = Parts(percent)
+        seen = set()  # of equal sets in a partition, one gives the signatures
+        for batch in slices(batches, 1):
+            owners, names = [], [np.zeros(0, np.uint64)]
+            for doc_id, found in zip(batch.column(0).to_pylist(), ngram_sets(batch.column(1), n), strict=True):
+                key = _set_key(found)
+                if len(found) and doc_id is not None and key not in seen:
+                    seen.add(key)
+                    names.append(parts.signatures(found))
+                    owners.append(np.full(len(names[-1]), doc_id))
+            if owners:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(owners)), pa.array(np.concatenate(names).view(np.int64))], ["doc_id", "signature"])
+
+    # Signatures take about as much room as the texts, so they are only shuffled, never written to a table.
+    sets = written(docs.mapInArrow(sizes, "doc_id long, n_shingles long, set_key binary"), "ngram-sets")
+    shared = docs.mapInArrow(signatures, "doc_id long, signature long")
     shared.createOrReplaceTempView("shared_signatures")
     hubs = spark.sql("""
         SELECT doc_id, collect_set(hub) AS hubs FROM (
@@ -263,6 +267,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
 
 
+def _set_key(found: np.ndarray) -> bytes:
+    """A 128-bit name of a set."""
+    return np.array([found.sum(), mixed(found).sum()], np.uint64).tobytes()
+
+
 def _runs(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Ids and n-gram sets of each cell, from texts in order of cells."""
     cell, ids, sets = None, [], []
