@@ -50,17 +50,25 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Each row is judged by its id and text, as above; rows without an id come after all others.
     """
-    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("id")).count()
+    unclear = written(ids.where("count > 1 OR id IS NULL").select("id"), "unclear-ids")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        """``rows`` with ``row_key``: the id where only one row has it, which takes less room in shuffles than a hash."""
+        rows = marked_known(rows.withColumn("id", F.col("row.doc_id").cast("long")), unclear, "id")
+        hashed = F.xxhash64("id", F.col("row.text").cast("string"))
+        return rows.select("row", F.when(F.col("may_be_known"), hashed).otherwise(F.col("id")).alias("row_key"))
+
     with interim_tables(spark):
-        groups = ngram_join.near_duplicates(docs.select(row_key.alias("row_key"), "text"), id_col="row_key")
+        texts = keyed(docs.select(F.struct("doc_id", "text").alias("row"))).select("row_key", "row.doc_id", "row.text")
+        groups = ngram_join.near_duplicates(texts, id_col="row_key")
         # Only rows of groups with several members can go.
         linked = groups.where("component_id <> doc_id").select("component_id", F.col("doc_id").alias("row_key")).distinct()
         linked = written(linked.unionByName(linked.select("component_id", F.col("component_id").alias("row_key")).distinct()), "versions")
-        ids = docs.select("doc_id", row_key.alias("row_key")).join(linked, "row_key")
+        ids = texts.select("doc_id", "row_key").join(linked, "row_key")
         first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("first"))
         others = written(linked.join(first, "component_id").where("row_key <> first").select("row_key"), "other-versions", keep=True)
-    rows = as_one_column(docs).withColumn("row_key", F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string")))
-    rows = marked_known(rows, others, "row_key")
+    rows = marked_known(keyed(as_one_column(docs)), others, "row_key")
     kept = rows.where("may_be_known").join(others, "row_key", "left_anti").select("row")
     return rows.where("NOT may_be_known").select("row").unionByName(kept).select("row.*")
 
