@@ -8,7 +8,8 @@ multiple of the slide, rows are first counted per key and slide-long pane, with
 map-side partial aggregate, and only those pane counts are fanned out to the
 ``size / slide`` windows that contain them. The per-row work is one hash-aggregate update
 instead of one per window, and a hot key collapses to one row per pane before any
-shuffle. Streams use ``window`` plus a watermark, where Spark keeps the state.
+shuffle. Streams keep pane counts too (see :mod:`eventide.streaming.panes`);
+:func:`streaming_window_counts` leaves the counts to Spark's state instead.
 """
 
 from __future__ import annotations
@@ -43,8 +44,27 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts",
                 .select(F.col("w.end").alias("window_end"), *keys, "cnt"))
     pane = floor_to(F.unix_micros(F.col(ts)), slide_us)
     panes = src.groupBy(*keys, pane.alias("pane_us")).agg(F.count(F.lit(1)).alias("n"))
-    ends = F.sequence(F.col("pane_us") + F.lit(slide_us), F.col("pane_us") + F.lit(size_us), F.lit(slide_us))
-    fanned = panes.select(*keys, F.explode(ends).alias("end_us"), "n")
+    return windows_of_panes(panes, keys, size_us, slide_us)
+
+
+def window_ends(us: Column, size_us: int, slide_us: int) -> tuple[Column, Column]:
+    """The ends of the first and of the last window that hold a time."""
+    last = floor_to(us, slide_us) + F.lit(size_us)
+    return last - floor_to(last - us - 1, slide_us), last
+
+
+def windows_of_panes(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int,
+                     after: int | None = None, until: int | None = None) -> DataFrame:
+    """Counts per window, ``window_end, <keys>, cnt``, from pane counts, which may name a pane several times.
+
+    With ``after`` and ``until``, only windows that end after the one and not after the other.
+    """
+    first, last = window_ends(F.col("pane_us"), size_us, slide_us)
+    fanned = panes.select(*keys, F.explode(F.sequence(first, last, F.lit(slide_us))).alias("end_us"), "n")
+    if after is not None:
+        fanned = fanned.where(F.col("end_us") > after)
+    if until is not None:
+        fanned = fanned.where(F.col("end_us") <= until)
     return (fanned.groupBy("end_us", *keys).agg(F.sum("n").alias("cnt"))
             .select(F.timestamp_micros("end_us").alias("window_end"), *keys, "cnt"))
 

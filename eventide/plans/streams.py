@@ -9,10 +9,9 @@ per-batch sinks into the job's folder.
 The ``*_stream`` functions run these jobs over a whole input table in a new folder, then
 signal end of input so that the last windows and timers close, and return the results.
 
-Window rankings are two steps: the streaming aggregate emits each (window, key) count
-once, when the watermark closes the window (append mode, state evicted), and each
-micro-batch then ranks the windows it closed with the batch top-N operator. No state
-holds a list of all keys of a window.
+Window rankings are two steps: the counts of a window are put together once, from pane
+counts in the job's folder, when event time passes its end, and each micro-batch then ranks
+the windows it closed with the batch top-N operator.
 
 ``restart=True`` stops a job after its first micro-batch and resumes it from the
 checkpoint, which is how a job survives a driver restart or a redeploy.
@@ -42,6 +41,7 @@ from eventide.sources.text import print_reports
 from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, StreamJob, run_to_end, streamable_path
 from eventide.streaming.late import late_rows_sink
+from eventide.streaming.panes import closed_windows
 from eventide.streaming.settled import settled_results
 from eventide.streaming.sinks import (batch_folder, changes_per_batch, per_batch, read_batches, read_newest,
                                       split_per_batch)
@@ -84,7 +84,6 @@ def ranked_windows(job: StreamJob, key: str) -> DataFrame:
 def ranked_window_job(job: StreamJob, rows: DataFrame, key: str, where, n: int, size: str, slide: str,
                       delay: str, style: ReportStyle | None = None, **start) -> StreamJob:
     """Rank the windows of a stream of typed rows as they close; with a ``style``, print their reports."""
-    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
     out, schema = job.output("ranked"), RANKED[key]
     write = per_batch(out, lambda b: top_n(b, "window_end", key, n).select(*schema.fieldNames()))
 
@@ -94,7 +93,7 @@ def ranked_window_job(job: StreamJob, rows: DataFrame, key: str, where, n: int,
             ranked = job.spark.read.schema(schema).parquet(batch_folder(out, batch_id))
             print_reports(ranking_report(ranked, key, style))
 
-    job.start(counts, sink, **start)
+    job.start(rows, closed_windows(job.spark, job.root, key, where, size, slide, delay, sink), **start)
     return job
 
 
