@@ -27,7 +27,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("key, restart", [("item_id", False), ("item_id", True), ("url", False)])
+@pytest.mark.parametrize("key, restart", [("item_id", False), ("item_id", True), ("url", False), ("url", True)])
 def test_rankings_over_many_micro_batches_need_no_operator_state(spark, tmp_path, key, restart):
     table, lines, job, parse, ranked, end_row = JOBS[key]
     source = streams.table_stream(spark, write_parts(str(tmp_path), table, chunks(lines, 11)), table, 1)
