@@ -44,7 +44,7 @@ from eventide.streaming.late import late_rows_sink
 from eventide.streaming.panes import closed_windows
 from eventide.streaming.settled import settled_results
 from eventide.streaming.sinks import (batch_folder, changes_per_batch, per_batch, read_batches, read_newest,
-                                      split_per_batch)
+                                      split_per_batch, write_batch)
 
 # End-of-input rows: valid events with the far-future time, of a type no job counts.
 BEHAVIOR_END_LINE = f"0,0,0,end-of-input,{END_OF_INPUT_S}"
@@ -178,25 +178,32 @@ def behavior_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_window_counts_job(lines: DataFrame, folder: str, lateness: str | None = None, **start) -> StreamJob:
     """Page views per item and window, upserted into a table after every micro-batch.
 
-    The table is a log of changed counts, read with :func:`live_window_counts`. Without a ``lateness`` limit no window is ever closed, so the state keeps every
-    window; set one to bound it (rows later than that are then dropped).
+    The table is a log of what each micro-batch added, read with :func:`live_window_counts`, so
+    counts take no memory while the job runs. With a ``lateness`` limit, rows no longer count in
+    windows that ended so long before the largest time seen.
     """
     job = StreamJob(lines.sparkSession, folder)
-    rows = behavior_events(lines, on_error="drop")
-    if lateness:
-        rows = rows.withWatermark("ts", lateness)
-    counts = (rows.where(F.col("behavior") == "pv")
-              .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id").count()
-              .select(F.col("w.end").alias("window_end"), "item_id", F.col("count").alias("cnt")))
-
-    upsert = changes_per_batch(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA)
-    job.start(counts, upsert, mode="update", **start)
+    upsert = changes_per_batch(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA, summed="cnt")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = sliding_counts(batch, "item_id", size="1 hour", slide="5 minutes", where=F.col("behavior") == "pv")
+        if lateness:
+            # As with Spark's watermarks, the rows of the micro-batch before do not yet close windows for this one.
+            times = job.output("latest")
+            write_batch(batch.agg(F.max(F.unix_micros("ts")).alias("latest")), times, batch_id)
+            earlier = read_batches(job.spark, times, "latest long", with_id=True).where(F.col("batch_id") < batch_id - 1)
+            latest = earlier.agg(F.max("latest")).first()[0]
+            if latest is not None:
+                counts = counts.where(F.unix_micros("window_end") > latest - duration_us(lateness))
+        upsert(counts, batch_id)
+
+    job.start(behavior_events(lines, on_error="drop"), sink, **start)
     return job
 
 
 def live_window_counts(job: StreamJob) -> DataFrame:
     """The current count of every window and item seen so far."""
-    return read_newest(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA)
+    return read_newest(job.spark, job.output("item_window_counts"), ["window_end", "item_id"], COUNT_SCHEMA, summed="cnt")
 
 
 def item_window_counts_live(spark: SparkSession, tables_dir: str, lateness: str | None = None,

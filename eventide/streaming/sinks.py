@@ -63,10 +63,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, wit
     return rows if with_id else rows.drop("batch_id")
 
 
-def changes_per_batch(spark: SparkSession, root: str, keys: list[str], schema: str):
+def changes_per_batch(spark: SparkSession, root: str, keys: list[str], schema: str, summed: str | None = None):
     """A ``foreachBatch`` function that upserts rows by key: each micro-batch adds its changed rows.
 
-    Known rows are not rewritten. After 16, 32, 64, ... micro-batches the newest row of every
+    With ``summed``, rows hold what a micro-batch adds to that column, not its new value. Known rows are not rewritten. After 16, 32, 64, ... micro-batches the newest row of every
     key is also written as a *base*, so readers need only the last base and what came after it,
     and all bases together cost about as much as the changes themselves.
     """
@@ -74,12 +74,13 @@ def changes_per_batch(spark: SparkSession, root: str, keys: list[str], schema: s
         write_batch(batch, os.path.join(root, "changes"), batch_id)
         batches = batch_id + 1
         if batches >= 16 and batches & (batches - 1) == 0:
-            write_batch(read_newest(spark, root, keys, schema, batch_id), os.path.join(root, "base"), batch_id)
+            write_batch(read_newest(spark, root, keys, schema, batch_id, summed), os.path.join(root, "base"), batch_id)
     return sink
 
 
-def read_newest(spark: SparkSession, root: str, keys: list[str], schema: str, new_base: int | None = None) -> DataFrame:
-    """The newest row of every key that :func:`changes_per_batch` has written.
+def read_newest(spark: SparkSession, root: str, keys: list[str], schema: str, new_base: int | None = None,
+                summed: str | None = None) -> DataFrame:
+    """The newest row, or the sum of ``summed``, of every key that :func:`changes_per_batch` has written.
 
     ``new_base`` is the micro-batch for which a base is being made; it is not read itself.
     """
@@ -90,6 +91,8 @@ def read_newest(spark: SparkSession, root: str, keys: list[str], schema: str, ne
     if bases:
         base = spark.read.schema(schema).parquet(batch_folder(os.path.join(root, "base"), last))
         rows = rows.unionByName(base.withColumn("batch_id", F.lit(last).cast("long")))
+    if summed:
+        return rows.groupBy(*keys).agg(F.sum(summed).alias(summed))
     columns = [c for c in rows.columns if c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
     return newest.select("row.*")

@@ -9,7 +9,7 @@ import pytest
 
 from eventide.operators import ingest
 from eventide.plans import streams
-from eventide.plans.items import hot_items
+from eventide.plans.items import hot_items, window_counts
 from eventide.plans.urls import hot_urls
 from tests.test_streaming import bag, behavior_lines, chunks, write_parts
 
@@ -35,3 +35,12 @@ def test_rankings_over_many_micro_batches_need_no_operator_state(spark, tmp_path
     assert not os.path.exists(tmp_path / "job" / "checkpoint" / "state")
     want = ranked(parse(spark.createDataFrame(lines, "line string"), on_error="drop"))
     assert bag(streams.ranked_windows(done, key).collect()) == bag(want.collect())
+
+
+def test_live_counts_need_no_operator_state(spark, tmp_path):
+    lines = behavior_lines(22)
+    source = streams.table_stream(spark, write_parts(str(tmp_path), "behavior_lines", chunks(lines, 17)), "behavior_lines", 1)
+    job = streams.item_window_counts_job(source, str(tmp_path / "job"))
+    assert not os.path.exists(tmp_path / "job" / "checkpoint" / "state")
+    want = window_counts(ingest.behavior_events(spark.createDataFrame(lines, "line string"), on_error="drop"))
+    assert bag(streams.live_window_counts(job).collect()) == bag(want.select("window_end", "item_id", "cnt").collect())
