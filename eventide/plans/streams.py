@@ -30,7 +30,7 @@ from eventide.functions.report import ReportStyle
 from eventide.functions.timefmt import duration_ms, duration_us, floor_to
 from eventide.operators.ingest import (access_log_events, behavior_events, topic_behavior_events,
                                        topic_rejects)
-from eventide.operators.windows import ranking_report, sliding_counts, streaming_window_counts, top_n
+from eventide.operators.windows import ranking_report, sliding_counts, top_n
 from eventide.operators.patterns import bursts
 from eventide.plans.landing import merge_by_key
 from eventide.plans.logins import ALERT_COLUMNS, is_failure, login_fail_sequences
@@ -40,7 +40,6 @@ from eventide.sources.tables import SCHEMAS, read_table, table_path
 from eventide.sources.text import print_reports
 from eventide.sources.topic import DEFAULT_TOPIC, from_exported_records
 from eventide.streaming.bounded import END_OF_INPUT_MS, END_OF_INPUT_S, StreamJob, run_to_end, streamable_path
-from eventide.streaming.late import late_rows_sink
 from eventide.streaming.panes import closed_windows
 from eventide.streaming.settled import settled_results
 from eventide.streaming.sinks import (batch_folder, changes_per_batch, per_batch, read_batches, read_newest,
@@ -303,21 +302,24 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str, restart: bool =
 
 def _window_job_with_late_rows(job: StreamJob, source: DataFrame, parse, key: str, where, size: str, slide: str,
                                delay: str, end_row: dict):
-    """Run a windowed count stream and, on the same micro-batches, its late-row tracker."""
+    """The counts of a window job and the rows that came too late for some of their windows.
+
+    A window that event time has passed still takes the rows of the next micro-batch.
+    """
     rows = parse(job.with_control(source), on_error="drop")
-    counts = streaming_window_counts(rows, key, size=size, slide=slide, where=where, delay=delay)
     counted, late = job.output("counts"), job.output("late")
-    tracker = late_rows_sink(job.spark, late, size=size, slide=slide, delay=delay)
+    step = closed_windows(job.spark, job.root, key, where, size, slide, delay, per_batch(counted), patience=1, late_rows=late)
 
     def start() -> StreamJob:
-        job.part("count-job").start(counts, per_batch(counted))
-        job.part("late-job").start(rows, tracker)
+        job.start(rows, step)
         return job
 
-    run_to_end(start, source, end_row)
-    late_rows = read_batches(job.spark, os.path.join(late, "rows"), rows.schema.add("lost_windows", T.LongType())
-                             .add("batch", T.LongType()))
-    return read_batches(job.spark, counted, counts.schema), late_rows.where(where)
+    # The first end row passes the last windows, the second closes them.
+    run_to_end(start, source, end_row).end_input(source, end_row)
+    start()
+    counts = T.StructType([T.StructField("window_end", T.TimestampType()), rows.schema[key], T.StructField("cnt", T.LongType())])
+    late_rows = rows.schema.add("lost_windows", T.LongType()).add("batch", T.LongType())
+    return read_batches(job.spark, counted, counts), read_batches(job.spark, late, late_rows)
 
 
 def late_window_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1,

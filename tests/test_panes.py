@@ -44,3 +44,13 @@ def test_live_counts_need_no_operator_state(spark, tmp_path):
     assert not os.path.exists(tmp_path / "job" / "checkpoint" / "state")
     want = window_counts(ingest.behavior_events(spark.createDataFrame(lines, "line string"), on_error="drop"))
     assert bag(streams.live_window_counts(job).collect()) == bag(want.select("window_end", "item_id", "cnt").collect())
+
+
+def test_late_rows_are_found_in_the_pass_that_counts(spark, tmp_path):
+    # Four micro-batches; the third brings a view that is over an hour late for 7 of its 12 windows.
+    lines = [[("1,1,1,pv,7200",)], [("1,1,1,pv,7210",)], [("1,2,1,pv,5100",)], [("1,1,1,pv,7220",)]]
+    folder = write_parts(str(tmp_path), "behavior_lines", lines)
+    rows = {(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp(), r.item_id): (r.cnt, r.lost, r.late_rows)
+            for r in streams.late_window_counts(spark, folder).collect()}
+    assert {end: counts for (end, item), counts in rows.items() if item == 2} == {
+        end: (0, 1, 1) if end <= 7200 else (1, 0, 0) for end in range(5400, 8701, 300)}
