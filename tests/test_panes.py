@@ -47,7 +47,7 @@ def test_live_counts_need_no_operator_state(spark, tmp_path):
 
 
 def test_late_rows_are_found_in_the_pass_that_counts(spark, tmp_path):
-    # Four micro-batches; the third brings a view that is over an hour late for 7 of its 12 windows.
+    # Four micro-batches; the third brings a view that is too late for 7 of its 12 windows.
     lines = [[("1,1,1,pv,7200",)], [("1,1,1,pv,7210",)], [("1,2,1,pv,5100",)], [("1,1,1,pv,7220",)]]
     folder = write_parts(str(tmp_path), "behavior_lines", lines)
     rows = {(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp(), r.item_id): (r.cnt, r.lost, r.late_rows)
