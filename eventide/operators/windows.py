@@ -8,13 +8,15 @@ multiple of the slide, rows are first counted per key and slide-long pane, with
 map-side partial aggregate, and only those pane counts are fanned out to the
 ``size / slide`` windows that contain them. The per-row work is one hash-aggregate update
 instead of one per window, and a hot key collapses to one row per pane before any
-shuffle. Streams keep pane counts too (see :mod:`eventide.streaming.panes`);
+shuffle. Where only the most frequent keys of each window are wanted, panes of keys that cannot
+be among them are left out before that (:func:`contenders`). Streams keep pane counts too (see :mod:`eventide.streaming.panes`);
 :func:`streaming_window_counts` leaves the counts to Spark's state instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +31,13 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts",
                    size: str = "1 hour", slide: str = "5 minutes", where: Column | None = None,
-                   method: str = "panes") -> DataFrame:
+                   method: str = "panes", best: int | None = None) -> DataFrame:
     """Rows per key and sliding window: ``window_end, <keys>, cnt`` (batch frames).
 
     ``where`` selects the rows that count. ``method="window"`` uses Spark's ``window``
-    fan-out instead of panes; both give the same rows.
+    fan-out instead of panes; both give the same rows. With ``best``, only the counts of each
+    window's ``best`` most frequent keys, and of keys level with the last of them, are sure to be
+    there and whole.
     """
     keys = _as_list(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
@@ -44,9 +48,35 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts",
                 .select(F.col("w.end").alias("window_end"), *keys, "cnt"))
     pane = floor_to(F.unix_micros(F.col(ts)), slide_us)
     panes = src.groupBy(*keys, pane.alias("pane_us")).agg(F.count(F.lit(1)).alias("n"))
+    if best is not None:
+        panes = contenders(panes, keys, size_us, slide_us, best)
     return windows_of_panes(panes, keys, size_us, slide_us)
 
 
+def contenders(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int, n: int) -> DataFrame:
+    """The pane counts without those of keys that cannot be among the ``n`` most frequent of a window.
+
+    Every window holds a whole *block* of about half its length, so its ``n``-th largest count is
+    at least that of the block. A key whose panes within a window's length come to less cannot
+    rank there. Ranks found from what is left are exact, ties included.
+    """
+    length = gcd(size_us, slide_us)
+    if size_us == length:
+        return panes
+    width = size_us // length
+    block_us = (width + 1) // 2 * length
+    block = floor_to(F.col("pane_us"), block_us)
+    before = (size_us - length) // block_us  # a pane's windows hold a block from so many before its own to one after it
+    counts = panes.groupBy(block.alias("block"), *keys).agg(F.sum("n").alias("cnt"))
+    reached = top_n(counts, "block", keys, n).where(F.col("rank") == n)
+    near = F.sequence(F.col("block") - block_us, F.col("block") + before * block_us, F.lit(block_us))
+    needed = (reached.select(F.explode(near).alias("block"), "cnt").groupBy("block")
+              .agg(F.min("cnt").alias("needed"), F.count(F.lit(1)).alias("blocks")).where(F.col("blocks") == before + 2))
+    around = Window.partitionBy(*keys).orderBy("pane_us").rangeBetween(length - size_us, size_us - length)
+    return (panes.withColumn("around", F.sum("n").over(around)).withColumn("block", block)
+            .join(needed, "block", "left").where(F.col("around") >= F.coalesce("needed", F.lit(0))).select(panes.columns))
+
+
 def window_ends(us: Column, size_us: int, slide_us: int) -> tuple[Column, Column]:
     """The ends of the first and of the last window that hold a time."""
     last = floor_to(us, slide_us) + F.lit(size_us)

@@ -32,7 +32,7 @@ def url_window_counts(rows: DataFrame, method: str | None = GET, size: str = "1
 def hot_urls(rows: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
              method: str = GET) -> DataFrame:
     """Every ``slide``, the ``n`` URLs requested most by ``method`` in the past ``size``."""
-    counts = url_window_counts(rows, method, size, slide)
+    counts = sliding_counts(rows, "url", size=size, slide=slide, where=F.col("method") == method, best=n)
     return top_n(counts, "window_end", "url", n).select("window_end", "rank", "url", "cnt")
 
 
@@ -44,7 +44,7 @@ def hot_urls_report(rows: DataFrame, n: int = 5, style: ReportStyle = URLS,
 
 def hot_ips(rows: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
     """Every ``slide``, the ``n`` client IPs with most requests of any method."""
-    counts = sliding_counts(rows, "ip", size=size, slide=slide)
+    counts = sliding_counts(rows, "ip", size=size, slide=slide, best=n)
     return top_n(counts, "window_end", "ip", n).select("window_end", "rank", "ip", "cnt")
 
 

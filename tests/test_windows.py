@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.report import ITEMS, ITEMS_FROM_TOPIC, URLS
@@ -139,3 +141,15 @@ def test_plan_prunes_columns_and_limits_before_shuffle(spark, sf_dir):
 def test_only_exact_behaviour_counts(spark):
     rows = behaviors(spark, ["1,10,100,PV,1511658000", "1,10,100,pv ,1511658000", "1,10,100,pv,1511658000"])
     assert window_counts(rows, "item_id").agg(F.sum("cnt")).first()[0] == 12
+
+
+@pytest.mark.parametrize("size, slide, n", [(60, 5, 3), (50, 10, 1), (10, 5, 2), (25, 10, 3), (7, 7, 2)])
+def test_keys_that_cannot_rank_are_left_out_before_windows_are_counted(spark, size, slide, n):
+    # Made-up views: a few items come often, most once or twice, and some minutes have none.
+    rng = random.Random(size)
+    views = [(int(min(rng.paretovariate(0.4), 10 ** 6)), int((rng.choice([0, 0, 400]) + rng.random() * 300) * 10 ** 6)) for _ in range(4000)]
+    rows = spark.createDataFrame(views, "item_id long, us long").withColumn("ts", F.timestamp_micros("us"))
+    every, best = (sliding_counts(rows, "item_id", size=f"{size} seconds", slide=f"{slide} seconds", best=b) for b in (None, n))
+    ranked = [sorted(map(tuple, top_n(counts, "window_end", "item_id", n).collect())) for counts in (every, best)]
+    assert ranked[0] == ranked[1]
+    assert size % slide or size == slide or best.count() < every.count() / 2
