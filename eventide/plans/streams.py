@@ -92,7 +92,7 @@ def ranked_window_job(job: StreamJob, rows: DataFrame, key: str, where, n: int,
             ranked = job.spark.read.schema(schema).parquet(batch_folder(out, batch_id))
             print_reports(ranking_report(ranked, key, style))
 
-    job.start(rows, closed_windows(job.spark, job.root, key, where, size, slide, delay, sink), **start)
+    job.start(rows, closed_windows(job.spark, job.root, key, where, size, slide, delay, sink, best=n), **start)
     return job
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import duration_us, floor_to
-from eventide.operators.windows import window_ends, windows_of_panes
+from eventide.operators.windows import contenders, window_ends, windows_of_panes
 from eventide.streaming.sinks import batch_folder, write_batch
 
 log = logging.getLogger(__name__)
@@ -37,12 +37,14 @@ NONE_CLOSED = -(2 ** 63)
 
 
 def closed_windows(spark: SparkSession, root: str, key: str, used: Column, size: str, slide: str, delay: str,
-                   sink: Callable[[DataFrame, int], None], patience: int = 0, ts: str = "ts", late_rows: str | None = None):
+                   sink: Callable[[DataFrame, int], None], patience: int = 0, ts: str = "ts", late_rows: str | None = None,
+                   best: int | None = None):
     """A ``foreachBatch`` function that passes each window's counts to ``sink`` once, when it closes.
 
     Every row moves event time, but only rows for which ``used`` holds count. A window closes once
     the largest time seen, less ``delay``, reaches its end. ``sink`` gets ``window_end, <key>, cnt``.
-    Late rows, with ``lost_windows`` (how many had closed) and ``batch``, go to the folder
+    With ``best``, counts may leave out keys that are not among a window's ``best`` most frequent
+    (see :func:`eventide.operators.windows.sliding_counts`). Late rows, with ``lost_windows`` (how many had closed) and ``batch``, go to the folder
     ``late_rows`` if one is given.
     """
     if patience not in (0, 1):
@@ -80,7 +82,11 @@ def closed_windows(spark: SparkSession, root: str, key: str, used: Column, size:
         slices.append((batch_folder("panes", batch_id), NONE_CLOSED if last_end is None else last_end))
         panes = (spark.read.schema(counts.schema).parquet(*[os.path.join(root, folder) for folder, _ in slices])
                  .select(key, "pane_us", "n").where(F.col("pane_us").isNotNull()))
-        due = panes.limit(0) if closing in (closed, NONE_CLOSED) else panes
+        if closing in (closed, NONE_CLOSED):
+            due = panes.limit(0)
+        else:
+            due = panes if closed is None else panes.where(ends > closed)
+            due = due if best is None else contenders(due, [key], size_us, slide_us, best)
         sink(windows_of_panes(due, [key], size_us, slide_us, after=closed, until=closing), batch_id)
 
         slices = [(folder, end) for folder, end in slices if end > closing]

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import ingest
 from eventide.plans import streams
 from eventide.plans.items import hot_items, window_counts
 from eventide.plans.urls import hot_urls
+from eventide.streaming.panes import closed_windows
 from tests.test_streaming import bag, behavior_lines, chunks, write_parts
 
 
@@ -54,3 +56,14 @@ def test_late_rows_are_found_in_the_pass_that_counts(spark, tmp_path):
             for r in streams.late_window_counts(spark, folder).collect()}
     assert {end: counts for (end, item), counts in rows.items() if item == 2} == {
         end: (0, 1, 1) if end <= 7200 else (1, 0, 0) for end in range(5400, 8701, 300)}
+
+
+def test_a_ranking_job_passes_on_only_keys_that_can_rank(spark, tmp_path):
+    # Made-up views of 20 minutes: item 0 every second, the others once.
+    rows = spark.createDataFrame([(i % 2 * i, i * 500_000) for i in range(2400)], "item_id long, us long").withColumn("ts", F.timestamp_micros("us"))
+    passed = {}
+    for best in (None, 1):
+        closed_windows(spark, str(tmp_path / str(best)), "item_id", F.lit(True), "60 seconds", "5 seconds", "0 seconds",
+                       lambda counts, _, best=best: passed.update({best: counts.collect()}), best=best)(rows, 0)
+    assert bag(r for r in passed[None] if r.item_id == 0 and r.cnt == 60) == bag(r for r in passed[1] if r.cnt == 60)
+    assert len(passed[1]) < len(passed[None]) / 5
