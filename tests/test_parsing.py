@@ -92,3 +92,22 @@ def test_times_after_the_year_9999_are_valid(spark):
     lines = spark.createDataFrame([("1,2,3,pv,1772409600000",), ("1,2,3,pv,9300000000000",)], "line string")
     rows = ingest.behavior_events(lines, on_error="drop").select(F.unix_micros("ts")).collect()
     assert [r[0] for r in rows] == [1772409600000 * 1_000_000]
+
+
+def test_fields_that_nobody_reads_are_not_parsed(spark):
+    lines = spark.createDataFrame([("1,2,3,pv,4",)], "line string")
+    plan = ingest.behavior_events(lines, on_error="drop").select("item_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "item_id" in plan and "category_id" not in plan
+
+
+def test_log_times_are_real_dates_in_any_session_time_zone(spark):
+    good = {"29/2/2024:23:59:59": 1709251199, "1/01/1970:0:00:1": 1, "31/12/1969:23:59:59": -1}
+    bad = ["29/2/2026:0:0:0", "1/13/2026:0:0:0", "1/1/2026:24:0:0", "1/1/2026:0:60:0", "1/1/2026:0:0:60", "1/1/26:0:0:0", "1/1/2026:0:0", "+1/1/2026:0:0:0"]
+    lines = spark.createDataFrame([(f"10.0.0.1 - - {time} +0100 GET /a",) for time in [*good, *bad]], "line string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = ingest.access_log_events(lines, on_error="drop").select(F.unix_seconds("ts")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r[0] for r in found) == sorted(good.values())
