@@ -35,9 +35,8 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts",
     """Rows per key and sliding window: ``window_end, <keys>, cnt`` (batch frames).
 
     ``where`` selects the rows that count. ``method="window"`` uses Spark's ``window``
-    fan-out instead of panes; both give the same rows. With ``best``, only the counts of each
-    window's ``best`` most frequent keys, and of keys level with the last of them, are sure to be
-    there and whole.
+    fan-out instead of panes; both give the same rows. With ``best``, only the counts of the
+    ``best`` keys that :func:`top_n` ranks in each window are sure to be there and whole.
     """
     keys = _as_list(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
@@ -54,11 +53,12 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts",
 
 
 def contenders(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int, n: int) -> DataFrame:
-    """The pane counts without those of keys that cannot be among the ``n`` most frequent of a window.
+    """The pane counts without those of keys that cannot be among the ``n`` that :func:`top_n` ranks in a window.
 
-    Every window holds a whole *block* of about half its length, so its ``n``-th largest count is
-    at least that of the block. A key whose panes within a window's length come to less cannot
-    rank there. Ranks found from what is left are exact, ties included.
+    Every window holds a whole *block* of about half its length, and the block's ``n`` first keys count
+    at least as much in the window. A key whose panes within a window's length come to less than the
+    last of them, or to as much with a key that sorts after it, cannot rank there. So quiet times, when most keys
+    come once, leave few keys too. Ranks found from what is left are exact, ties included.
     """
     length = gcd(size_us, slide_us)
     if size_us == length:
@@ -70,11 +70,13 @@ def contenders(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: in
     counts = panes.groupBy(block.alias("block"), *keys).agg(F.sum("n").alias("cnt"))
     reached = top_n(counts, "block", keys, n).where(F.col("rank") == n)
     near = F.sequence(F.col("block") - block_us, F.col("block") + before * block_us, F.lit(block_us))
-    needed = (reached.select(F.explode(near).alias("block"), "cnt").groupBy("block")
-              .agg(F.min("cnt").alias("needed"), F.count(F.lit(1)).alias("blocks")).where(F.col("blocks") == before + 2))
+    last = F.struct((-F.col("cnt")).alias("less"), *keys)  # ascending in the order of ranks
+    needed = (reached.select(F.explode(near).alias("block"), last.alias("last")).groupBy("block")
+              .agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("blocks")).where(F.col("blocks") == before + 2))
+    ahead = F.struct((-F.col("around")).alias("less"), *keys) <= F.col("last")
     around = Window.partitionBy(*keys).orderBy("pane_us").rangeBetween(length - size_us, size_us - length)
     return (panes.withColumn("around", F.sum("n").over(around)).withColumn("block", block)
-            .join(needed, "block", "left").where(F.col("around") >= F.coalesce("needed", F.lit(0))).select(panes.columns))
+            .join(needed, "block", "left").where(F.coalesce(ahead, F.lit(True))).select(panes.columns))
 
 
 def window_ends(us: Column, size_us: int, slide_us: int) -> tuple[Column, Column]:

@@ -153,3 +153,12 @@ def test_keys_that_cannot_rank_are_left_out_before_windows_are_counted(spark, si
     ranked = [sorted(map(tuple, top_n(counts, "window_end", "item_id", n).collect())) for counts in (every, best)]
     assert ranked[0] == ranked[1]
     assert size % slide or size == slide or best.count() < every.count() / 2
+
+
+def test_keys_level_with_others_that_sort_before_them_are_left_out(spark):
+    # Made-up views: every item comes once, so each window's first items are those with the smallest ids.
+    rows = spark.createDataFrame([(i * 7919 % 3000, i * 100_000) for i in range(3000)], "item_id long, us long").withColumn("ts", F.timestamp_micros("us"))
+    every, best = (sliding_counts(rows, "item_id", size="60 seconds", slide="5 seconds", best=b) for b in (None, 3))
+    ranked = [sorted(map(tuple, top_n(counts, "window_end", "item_id", 3).collect())) for counts in (every, best)]
+    assert ranked[0] == ranked[1]
+    assert best.count() < every.count() / 4  # the first and last minute have no windows to compare with
