@@ -72,7 +72,7 @@ def closed_windows(spark: SparkSession, root: str, key: str, used: Column, size:
         latest, last_end, late = written.agg(F.max("latest"), F.max(ends), F.coalesce(F.sum("late"), F.lit(0))).first()
         if late:
             log.warning("rows dropped from closed windows in micro-batch %d: %d", batch_id, late)
-        if late_rows:
+        if late_rows and late:
             lost_some = batch.withColumn("lost_windows", lost).where("lost_windows > 0")
             write_batch(lost_some.withColumn("batch", F.lit(batch_id).cast("long")), late_rows, batch_id)
 

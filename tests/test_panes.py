@@ -67,3 +67,13 @@ def test_a_ranking_job_passes_on_only_keys_that_can_rank(spark, tmp_path):
                        lambda counts, _, best=best: passed.update({best: counts.collect()}), best=best)(rows, 0)
     assert bag(r for r in passed[None] if r.item_id == 0 and r.cnt == 60) == bag(r for r in passed[1] if r.cnt == 60)
     assert len(passed[1]) < len(passed[None]) / 5
+
+
+def test_rows_are_not_read_again_for_late_ones_where_none_is_late(spark, tmp_path):
+    # Made-up views: the second micro-batch is in time, the third an hour late.
+    late = str(tmp_path / "late")
+    step = closed_windows(spark, str(tmp_path / "job"), "item_id", F.lit(True), "60 seconds", "5 seconds", "0 seconds",
+                          lambda counts, _: counts.count(), late_rows=late)
+    for i, second in enumerate([7200, 7260, 3600]):
+        step(spark.createDataFrame([(1, second)], "item_id long, s long").select("item_id", F.timestamp_seconds("s").alias("ts")), i)
+    assert [name for name in os.listdir(late) if name.startswith("batch_id")] == ["batch_id=2"]
