@@ -6,7 +6,12 @@ import datetime as dt
 import random
 from collections import Counter
 
-from eventide.plans.recommendations import item_recommendations, numbered
+import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
+
+from eventide.plans import recommendations
+from eventide.plans.recommendations import best_new_items, best_of_longest, item_recommendations, numbered
 from eventide.session import checkpoint_root
 
 SCHEMA = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -41,3 +46,36 @@ def test_values_are_numbered_once_and_without_gaps(spark):
     rows = spark.createDataFrame([(i % 500 * 10 ** 12,) for i in range(900)], "k long").repartition(7)
     found = numbered(rows, "k", "n").collect()
     assert len(found) == 500 and sorted(r.n for r in found) == list(range(500))
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """A model of a made-up shop with 60 users and 400 items, of which the first are seen far more often, and what was bought."""
+    checkpoint_root(spark)
+    rng = random.Random(5)
+    seen = {(user, int(400 * rng.random() ** 4)): rng.random() < 0.2 for user in range(60) for _ in range(40)}
+    seen |= {(7, item): item % 10 > 0 for item in range(400)}
+    rows = spark.createDataFrame([(u, i, 1.0, b) for (u, i), b in seen.items()], "user int, item int, weight float, bought boolean")
+    model = ALS(userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=6, maxIter=3, seed=1).fit(rows)
+    return model, {pair for pair, bought in seen.items() if bought}
+
+
+@pytest.mark.parametrize("heads", [(2, 4), (16, 64), (16, 512), recommendations.HEADS])
+def test_best_items_are_those_of_scoring_every_item(spark, fitted, monkeypatch, heads):
+    model, bought = fitted
+    monkeypatch.setattr(recommendations, "HEADS", heads)
+    every = model.recommendForAllUsers(400).select("user", F.inline("recommendations")).collect()
+    expected = {}
+    for user, item, score in sorted(every, key=lambda r: (r.user, -r.rating, r.item)):
+        if (user, item) not in bought and len(expected.setdefault(user, [])) < 10:
+            expected[user].append((item, pytest.approx(score, rel=1e-5)))
+    found = best_new_items(model, spark.createDataFrame(sorted(bought), "user int, item int"), 10).orderBy("user", "rank").collect()
+    assert {u: [(r.item, r.score) for r in found if r.user == u] for u in range(60)} == expected
+
+
+def test_most_users_are_done_without_scoring_every_item(fitted, monkeypatch):
+    model, _ = fitted
+    monkeypatch.setattr(recommendations, "HEADS", (16, 128))
+    users = model.userFactors.select(F.col("id").alias("user"), "features", F.lit(5).alias("wanted"))
+    found = Counter(r.user for r in best_of_longest(model, users).collect() if r.item >= 0)
+    assert len(found) > 50 and set(found.values()) == {5}
